@@ -66,11 +66,13 @@ def affinity(transactions: DataFrame, cards: DataFrame, min_shared: int = 10) ->
         pairs = lookup(pairs, popular.toDF(f"name_{side}", f"customers_{side}", side), side, "inner")
 
     all_customers = uses.agg(F.count_distinct("customer_id")).scalar()
+    observed = F.col("shared").cast("double") * all_customers
+    by_chance = F.col("customers_a").cast("double") * F.col("customers_b")
     return pairs.select(
         F.least("name_a", "name_b").alias("merchant_a"),
         F.greatest("name_a", "name_b").alias("merchant_b"),
         F.col("shared").alias("shared_customers"),
-        (ratio("shared", "customers_a") * ratio(all_customers, "customers_b")).alias("lift"),
+        (observed / by_chance).alias("lift"),
     )
 
 

@@ -8,8 +8,9 @@ aside with a reason.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def screen(
 
     Their results are ``large_amount`` and ``location_ok``. No row is lost.
     """
-    return _with_rules(lookup(transactions, _marked(accounts), "card_id"), policy)
+    return _screen(transactions, accounts, partial(lookup, on="card_id"), policy)
 
 
 def screen_in_segments(
@@ -61,7 +62,7 @@ def screen_in_segments(
     policy: AuthorizationPolicy = STANDARD_AUTHORIZATION,
 ) -> DataFrame:
     """Like ``screen``, but the rows can go on to a replay without another shuffle."""
-    return _with_rules(segments.attach(transactions, _marked(accounts)), policy)
+    return _screen(transactions, accounts, segments.attach, policy)
 
 
 def set_aside_reason() -> Column:
@@ -144,7 +145,7 @@ def explain_declines(
     policy: AuthorizationPolicy = STANDARD_AUTHORIZATION,
 ) -> DataFrame:
     """Each declined transaction with every rule it broke; ``reason`` names the first of them."""
-    judged = authorize(needed_columns(transactions), accounts, policy=policy)
+    judged = authorize(transactions, accounts, policy=policy)
     first_broken = (
         F.when(F.col("large_amount"), "amount").when(F.col("far_away"), "location").otherwise("limit")
     )
@@ -159,16 +160,13 @@ def explain_declines(
     )
 
 
-def needed_columns(transactions: DataFrame) -> DataFrame:
-    """Just the columns that decisions depend on. Spark cannot prune through ``authorize``."""
-    return transactions.select("transaction_id", "card_id", "timestamp", "amount", "location")
-
-
-def _marked(accounts: DataFrame) -> DataFrame:
-    return accounts.withColumn("card_known", F.lit(True))
-
-
-def _with_rules(rows: DataFrame, policy: AuthorizationPolicy) -> DataFrame:
-    return rows.withColumn("merchant_zip", zip_code("location")).withColumns(
+def _screen(
+    transactions: DataFrame,
+    accounts: DataFrame,
+    join: Callable[[DataFrame, DataFrame], DataFrame],
+    policy: AuthorizationPolicy,
+) -> DataFrame:
+    located = transactions.withColumn("merchant_zip", zip_code("location"))
+    return join(located, accounts.withColumn("card_known", F.lit(True))).withColumns(
         {"large_amount": rules.is_large_amount(policy), "location_ok": rules.is_near_home(policy)}
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cardflow.functions.parsing import is_invalid, is_missing, is_overlong, parse, parse_id
 from cardflow.operators.joins import lookup
 from cardflow.schemas import TEXT, Field, Table
+from cardflow.sources.csv_files import RAGGED
 
 
 def typed_columns(rows: DataFrame, table: Table) -> list[Column]:
@@ -21,9 +22,9 @@ def typed_columns(rows: DataFrame, table: Table) -> list[Column]:
 
 
 def has_bad_value(rows: DataFrame, table: Table, *, check_lengths: bool = True) -> Column:
-    """Whether one of a row's fields is invalid or overlong. Never null."""
+    """Whether a field is invalid or overlong, or a CSV record has too many or few. Never null."""
     checks = [_is_bad(f) for f in _text_fields(rows, table) if check_lengths or f.type != TEXT]
-    return reduce(or_, checks, F.lit(False))
+    return reduce(or_, checks, F.col(RAGGED) if RAGGED in rows.columns else F.lit(False))
 
 
 def id_column(rows: DataFrame, column: str) -> Column:

@@ -37,7 +37,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def map_concurrently(action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run a Spark action for each of a few items at once, so that small jobs fill idle cores."""
-    items = list(items)
+    spark, items = SparkSession.active(), list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(action), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

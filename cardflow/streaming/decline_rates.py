@@ -10,7 +10,7 @@ from cardflow.functions.money import ratio, total
 from cardflow.operators.joins import lookup
 from cardflow.schemas import TOTAL
 from cardflow.sources.sinks import UpsertSink
-from cardflow.streaming.job import StreamJob, cached
+from cardflow.streaming.job import StreamJob, kept
 
 _KEYS = ("hour_start", "card_type_id")
 _SUMS = ("decisions", "declined", "accepted_amount")
@@ -34,7 +34,7 @@ class DeclineRates(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         hour_start = F.window("timestamp", "1 hour")["start"]
-        by_card = (
+        totals = (
             batch.where(rules.is_decided())
             .groupBy("card_id", hour_start.alias("hour_start"))
             .agg(
@@ -43,7 +43,7 @@ class DeclineRates(StreamJob):
                 total(F.when(rules.is_accepted(), F.col("amount"))).alias("accepted_amount"),
             )
         )
-        with cached(by_card):
+        with kept(totals) as by_card:
             card_types = self._card_types.join(by_card.select("card_id").distinct(), "card_id")
             stored = self._rates.read(before=batch_id, only=by_card.select("hour_start").distinct())
             rates = (

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cardflow.sources.scratch import Scratch
+
 
 class StreamJob(ABC):
     """A stream consumer that keeps its position, state and output under one shared ``folder``.
@@ -41,9 +43,7 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that is used several times. Lost parts are read from the source again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a batch uses several times in scratch space, until the batch is done."""
+    with Scratch(rows.sparkSession) as scratch:
+        yield scratch.materialize(rows)

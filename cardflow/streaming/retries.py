@@ -11,7 +11,7 @@ from cardflow.functions.times import MINUTE, epoch_seconds
 from cardflow.operators.joins import lookup
 from cardflow.operators.segments import Segments
 from cardflow.sources.sinks import AppendSink
-from cardflow.streaming.job import StreamJob, cached
+from cardflow.streaming.job import StreamJob, kept
 
 _PLACE = ("card_id", "merchant")
 _ATTEMPTS = "card_id bigint, merchant string, second bigint, accepted boolean, transaction_id bigint"
@@ -45,9 +45,9 @@ class DeclineRetries(StreamJob):
         touched = new.select(*_PLACE, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
         stored = self._attempts.read(before=batch_id).withColumn("slot", slot)
         nearby = lookup(stored, touched.distinct(), [*_PLACE, "slot"], "left_semi").drop("slot")
-        with cached(new.unionByName(nearby)) as candidates:
-            pairs = next_retries(candidates).where(F.col("gap_seconds") <= self._max_gap)
-            self._pairs.append(batch_id, pairs)
+        with kept(nearby) as old:
+            pairs = next_retries(new.unionByName(old))
+            self._pairs.append(batch_id, pairs.where(F.col("gap_seconds") <= self._max_gap))
 
     def pairs(self) -> DataFrame:
         """The best pair of each decline. A late row can bring a closer retry than the first found."""

@@ -9,7 +9,7 @@ from cardflow.functions.money import total
 from cardflow.functions.times import MINUTE, epoch_seconds
 from cardflow.schemas import TOTAL
 from cardflow.sources.sinks import UpsertSink
-from cardflow.streaming.job import StreamJob, cached
+from cardflow.streaming.job import StreamJob, kept
 
 _SCHEMA = (
     "card_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,"
@@ -39,8 +39,7 @@ class CardSessions(StreamJob):
         start, end = epoch_seconds("session_start"), epoch_seconds("session_end")
         # Rows within one pause length always share a session. Merging those first leaves even the
         # busiest card only a few dozen rows per day.
-        slots = _merge(singles.withColumn("group", F.floor(start / self._max_pause)))
-        with cached(slots):
+        with kept(_merge(singles.withColumn("group", F.floor(start / self._max_pause)))) as slots:
             reach = slots.groupBy("card_id").agg(
                 (F.min(start) - self._max_pause).alias("earliest"),
                 (F.max(end) + self._max_pause).alias("latest"),
