@@ -132,7 +132,7 @@ def decline_streaks(log: DataFrame, min_length: int = 3) -> DataFrame:
 def amount_outliers(transactions: DataFrame, deviations: int = 30, min_charges: int = 10) -> DataFrame:
     """Charges above their card's median by more than ``deviations`` median absolute deviations."""
     rows = charges(transactions).select("transaction_id", "card_id", "amount")
-    counts = rows.groupBy("card_id").count().where(F.col("count") >= min_charges)
+    counts = materialize(rows.groupBy("card_id").count().where(F.col("count") >= min_charges))
     medians = materialize(_with_median(counts, "median_amount", rows, F.col("amount")))
     deviation = F.abs(F.col("amount") - F.col("median_amount"))
     medians = _with_median(medians, "median_deviation", rows, deviation)
@@ -145,12 +145,11 @@ def amount_outliers(transactions: DataFrame, deviations: int = 30, min_charges:
 
 def _with_median(cards: DataFrame, name: str, rows: DataFrame, value: Column) -> DataFrame:
     """Add the exact lower median of ``value`` to ``cards``, which hold their ``count`` of rows."""
-
-    def valued(sample: DataFrame) -> DataFrame:
-        return lookup(sample, cards, "card_id", "inner").withColumn(name, value.cast(MONEY))
-
-    ascending = Segments.sample(rows, ["card_id"], [name, "transaction_id"], valued)
-    numbered = ascending.with_row_number(valued(rows), "position")
+    valued = {name: value.cast(MONEY)}
+    ascending = Segments.sample(
+        rows, ["card_id"], [name, "transaction_id"], lambda sample: sample.join(cards, "card_id").withColumns(valued)
+    )
+    numbered = ascending.with_row_number(ascending.attach(rows, cards, "inner").withColumns(valued), "position")
     return numbered.where("position = (count + 1) DIV 2").select(*cards.columns, name)
 
 

@@ -34,7 +34,7 @@ def settle_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = {DECISIONS: data.decision_log, CARDS: data.cards, CUSTOMERS: data.customers}
     with Scratch(spark) as scratch:
         files = export_csv(inputs, scratch)
-        settlement.settle_to_files(*map(files.read, inputs), results)
+        settlement.settle_files(files, files, results)
     return results.read(CARDS_UPDATED)
 
 

@@ -31,8 +31,9 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives to a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks that the session gives to a shuffle, before it merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def map_concurrently(action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
