@@ -9,6 +9,7 @@ from cardflow.functions import rules
 from cardflow.functions.money import or_zero, ratio, total
 from cardflow.functions.times import month_start
 from cardflow.operators.authorization import screen
+from cardflow.operators.joins import lookup
 from cardflow.policy import STANDARD_AUTHORIZATION, AuthorizationPolicy
 from cardflow.schemas import TOTAL
 
@@ -70,7 +71,24 @@ def double_postings(log: DataFrame) -> DataFrame:
     )
 
 
-def review_sample(log: DataFrame, per_stratum: int = 200, seed: int = 0) -> DataFrame:
+def control_totals(log: DataFrame, cards: DataFrame, customers: DataFrame) -> DataFrame:
+    """Account for every row and cent of the log: ``posted`` to a settled card, or why not."""
+    unaccepted = F.when(rules.is_declined(), "declined").when(rules.is_accepted(), None).otherwise("unknown_status")
+    by_card = log.groupBy("card_id", unaccepted.alias("unaccepted")).agg(
+        F.count("*").alias("rows"), F.sum("amount").alias("amount")
+    )
+    owned = lookup(cards, customers.selectExpr("customer_id", "true AS owned"), "customer_id")
+    card_fate = (
+        F.when(F.isnull("owned"), "no_owner").when(F.isnull("current_balance"), "no_balance").otherwise("posted")
+    )
+    return (
+        by_card.join(owned.select("card_id", card_fate.alias("card_fate")), "card_id", "left")
+        .groupBy(F.coalesce("unaccepted", "card_fate", F.lit("unknown_card")).alias("fate"))
+        .agg(F.sum("rows").alias("row_count"), total("amount").alias("total_amount"))
+    )
+
+
+def stratified_sample(log: DataFrame, per_stratum: int = 200, seed: int = 0) -> DataFrame:
     """A random sample of transaction ids from each month and status, with sampling weights.
 
     The draw goes by a hash of the id, so it is repeatable and a resent row gets no second chance.

@@ -19,7 +19,7 @@ from cardflow.sources.scratch import materialize
 
 
 def match_refunds(transactions: DataFrame) -> DataFrame:
-    """Judge each credit that names another transaction against the charge that it would reverse.
+    """Check each credit that names another transaction against the charge that it would reverse.
 
     ``refunded_so_far`` adds up a charge's plausible credits in order of arrival. A credit that
     takes it beyond the charge is an ``excess``.

@@ -29,6 +29,7 @@ from cardflow.policy import (
     AuthorizationPolicy,
     SettlementPolicy,
 )
+from cardflow.schemas import TOTAL
 from cardflow.session import map_concurrently
 from cardflow.sources.scratch import Scratch, materialize
 
@@ -79,11 +80,8 @@ def arrival_order_effects(
 ) -> DataFrame:
     """The transactions that are accepted in only one of arrival order and event-time order."""
     # Only the limit depends on the order, so rows that fail another rule need no replay.
-    contenders = materialize(
-        screen(transactions, accounts, policy)
-        .where(set_aside_reason().isNull() & _passes_screening(policy))
-        .select("card_id", *EVENT_ORDER, "amount", opening_headroom().alias("opening"))
-    )
+    needed = ("card_id", *EVENT_ORDER, "amount", opening_headroom().alias("opening"))
+    contenders = materialize(_contenders(screen(transactions, accounts), policy).select(*needed))
     identity = ["transaction_id", "card_id", "amount"]
 
     def declines(named_order: tuple[str, Sequence[str]]) -> DataFrame:
@@ -97,6 +95,27 @@ def arrival_order_effects(
     return both.where("arrival_status <> event_status")
 
 
+def limit_shortfalls(
+    transactions: DataFrame, accounts: DataFrame, policy: AuthorizationPolicy = STANDARD_AUTHORIZATION
+) -> DataFrame:
+    """The cards that run into their limit, when they first do, and the limit they would have needed.
+
+    ``needed_limit`` is the highest balance reached if only the amount and location rules declined.
+    """
+    segments = Segments.sample(transactions, ["card_id"], EVENT_ORDER)
+    contenders = _contenders(screen_in_segments(transactions, accounts, segments), policy)
+    return (
+        segments.with_running_sum(contenders, "spent", F.col("amount"))
+        .withColumn("balance", F.col("current_balance") + F.col("spent"))
+        .where("balance > credit_limit")
+        .groupBy("card_id", "credit_limit")
+        .agg(
+            F.max("balance").cast(TOTAL).alias("needed_limit"),
+            F.min_by("transaction_id", F.struct(*EVENT_ORDER)).alias("first_declined_id"),
+        )
+    )
+
+
 def monthly_cycles(
     transactions: DataFrame,
     cards: DataFrame,
@@ -143,6 +162,11 @@ def _passes_screening(policy: AuthorizationPolicy) -> Column:
     return ~rules.is_large_amount(policy) & rules.is_near_home(policy)
 
 
+def _contenders(screened: DataFrame, policy: AuthorizationPolicy) -> DataFrame:
+    """The transactions that only their card's limit can still decline."""
+    return screened.where(set_aside_reason().isNull() & _passes_screening(policy))
+
+
 def _with_fit(rows: DataFrame, segments: Segments) -> DataFrame:
     """Add ``fits``: whether the amount stays within the limit, starting from ``opening``."""
     replayed = with_headroom(rows, segments, F.col("opening"), {"headroom": to_cents("amount")})

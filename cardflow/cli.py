@@ -76,7 +76,10 @@ _STAGES: dict[str, _Stage] = {
     **_STAGES_WITH_DELIVERY,
     "reset": ("drop the serving tables and create them empty", lambda w: w.cycle.store.reset()),
     "produce": ("send the stored transactions to the topic", lambda w: w.cycle.produce(w.topic)),
-    "consume": ("decide the topic's backlog to the decision file", lambda w: w.cycle.consume(w.topic, w.consumer_folder)),
+    "consume": (
+        "decide the topic's backlog to the decision file",
+        lambda w: w.cycle.consume(w.topic, w.consumer_folder),
+    ),
     "authorize": ("decide the stored transactions to the decision table", lambda w: w.cycle.authorize_in_store()),
     "load-decisions": ("load the decision file into the decision table", lambda w: w.cycle.load_decisions()),
     "settle-tables": ("settle the decision table to result files", lambda w: w.cycle.settle_tables()),

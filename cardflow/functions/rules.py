@@ -1,4 +1,4 @@
-"""The business rules that judge one row on its own."""
+"""The business rules that look at one row on its own."""
 
 from __future__ import annotations
 

@@ -15,6 +15,8 @@ DAY = 24 * HOUR
 # How times are written in files and messages.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 @dataclass(frozen=True)
 class Period:
@@ -38,7 +40,12 @@ class Period:
 
 def epoch_seconds(time: str) -> Column:
     """Whole seconds since 1970, counted as if clocks never changed for daylight saving."""
-    return F.expr(f"CAST(`{time}` - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS bigint)")
+    return F.expr(f"CAST(`{time}` - {_EPOCH} AS bigint)")
+
+
+def time_at(seconds: Column) -> Column:
+    """The inverse of ``epoch_seconds``."""
+    return F.expr(_EPOCH) + seconds.cast("interval second")
 
 
 def day_of(time: str) -> Column:

@@ -9,10 +9,10 @@ from cardflow.functions.text import comparable, region
 from cardflow.operators.joins import lookup
 from cardflow.operators.segments import Segments
 from cardflow.operators.selection import charges
-from cardflow.session import map_concurrently
 from cardflow.sources.scratch import Scratch, materialize
 
 _HABITS = ("time", "place", "merchant")
+_SURPRISES = {aspect: f"{aspect}_surprise" for aspect in ("amount", *_HABITS)}
 _HOURS_PER_DAYPART = 4
 # A card's own history counts as much as its peers' once it has this many other charges.
 _PRIOR_CHARGES = 10
@@ -23,81 +23,93 @@ _TAIL_DEGREES = 8
 
 
 def score_unusual_charges(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Score every charge that has a card, and number them in ``review_rank``, most unusual first.
+    """Score every charge that has a card, and number them in ``rank_no``, most unusual first.
 
     The amount, the part of the day, the region and the merchant each get a surprise: the negative
     logarithm of how likely the value is, given the card's other charges. A card with few leans on
     its peers, the cards of the same home region. ``score`` is the sum of the four, and
     ``main_reason`` the one that is furthest above its average over all charges.
     """
-    homes = accounts.select("card_id", "customer_id", region("home_zip").alias("peers"))
-    rows = lookup(charges(transactions).where("card_id IS NOT NULL"), homes, "card_id").select(
+    rows = charges(transactions.where("card_id IS NOT NULL")).select(
         "transaction_id",
         "card_id",
-        "customer_id",
         "amount",
-        F.coalesce("peers", F.lit("")).alias("peers"),
-        F.log("amount").alias("size"),
-        F.floor(F.hour("timestamp") / _HOURS_PER_DAYPART).alias("time"),
+        F.floor(F.hour("timestamp") / _HOURS_PER_DAYPART).cast("string").alias("time"),
         region("location").alias("place"),
         comparable("merchant_name").alias("merchant"),
     )
-    surprises = {aspect: f"{aspect}_surprise" for aspect in ("amount", *_HABITS)}
     with Scratch(rows.sparkSession) as scratch:
         rows = scratch.materialize(rows)
-        profiles = scratch.materialize(_card_profiles(rows))
-        tables = map_concurrently(lambda habit: scratch.materialize(_habit_surprises(rows, profiles, habit)), _HABITS)
-        scored = lookup(rows.drop("peers"), profiles, "card_id").withColumn("amount_surprise", _amount_surprise())
-        for habit, table in zip(_HABITS, tables):
-            scored = lookup(scored, table, ["card_id", habit])
-        scored = materialize(
-            scored.select("transaction_id", "card_id", "customer_id", "amount", *surprises.values())
-            .fillna(0.0, list(surprises.values()))
-            .withColumn("score", sum(map(F.col, surprises.values())))
-        )
-
-    averages = scored.agg(*map(F.avg, surprises.values())).first()
+        profiles = scratch.materialize(_card_profiles(rows, accounts))
+        habits = scratch.materialize(_habit_surprises(rows, profiles))
+        scored = materialize(_with_surprises(rows, profiles, habits))
+
+    averages = scored.agg(*map(F.avg, _SURPRISES.values())).first()
     excesses = (
         F.struct((F.col(column) - (average or 0.0)).alias("excess"), F.lit(aspect).alias("aspect"))
-        for (aspect, column), average in zip(surprises.items(), averages)
+        for (aspect, column), average in zip(_SURPRISES.items(), averages)
     )
-    scored = scored.withColumns({"main_reason": F.greatest(*excesses)["aspect"], "_order": -F.col("score")})
+    score = sum(map(F.col, _SURPRISES.values()))
+    scored = scored.withColumns({"score": score, "main_reason": F.greatest(*excesses)["aspect"], "_order": -score})
     ranking = Segments.sample(scored, [], ["_order", "transaction_id"])
-    return ranking.with_row_number(scored, "review_rank").drop("_order")
+    return ranking.with_row_number(scored, "rank_no").drop("_order")
+
+
+def _card_profiles(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per card, the count, sum and sum of squares of its log amounts, and the same for its peers."""
+    size = F.log("amount")
+    sums = {"charges": F.count("*"), "sizes": F.sum(size), "squares": F.sum(size * size)}
+    cards = (
+        rows.groupBy("card_id")
+        .agg(*(value.alias(name) for name, value in sums.items()))
+        .join(accounts, "card_id", "left")
+        .select("card_id", "customer_id", F.coalesce(region("home_zip"), F.lit("")).alias("peers"), *sums)
+    )
+    peers = cards.groupBy("peers").agg(*(F.sum(name).alias(f"peer_{name}") for name in sums))
+    return lookup(cards, peers, "peers")
 
 
-def _card_profiles(rows: DataFrame) -> DataFrame:
-    """Per card, the count, sum and sum of squares of its log amounts, and its peers' figures."""
-    cards = rows.groupBy("card_id", "peers").agg(
-        F.count("*").alias("charges"), F.sum("size").alias("sizes"), F.sum(F.pow("size", 2)).alias("squares")
+def _habit_surprises(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The ``surprise`` of each ``value`` that a card has shown for a ``habit``."""
+    own = rows.unpivot("card_id", list(_HABITS), "habit", "value").dropna().groupBy("card_id", "habit", "value").count()
+    own = lookup(own, profiles, "card_id", "inner")
+    common = own.groupBy("value", "habit", "peers").agg(F.sum("count").alias("peer_count"))
+    chance = _blend(F.col("count") - 1, "peer_count")
+    return lookup(own, common, ["value", "habit", "peers"]).select(
+        "card_id", "habit", "value", (-F.log(chance)).alias("surprise")
     )
-    peers = rows.groupBy("peers").agg(
-        F.count("*").alias("peer_charges"),
-        F.avg("size").alias("peer_size"),
-        F.avg(F.pow("size", 2)).alias("peer_square"),
+
+
+def _with_surprises(rows: DataFrame, profiles: DataFrame, habits: DataFrame) -> DataFrame:
+    # There are few parts of the day and few regions, so they ride along with the card's profile.
+    entries = F.collect_list(F.struct(F.concat("habit", "value"), "surprise"))
+    routines = habits.where("habit <> 'merchant'").groupBy("card_id").agg(F.map_from_entries(entries).alias("routine"))
+    merchants = habits.where("habit = 'merchant'").selectExpr("card_id", "value AS merchant", "surprise")
+    profiled = lookup(rows, profiles.join(routines, "card_id", "left"), "card_id").select(
+        *rows.columns,
+        "customer_id",
+        _amount_surprise().alias("amount_surprise"),
+        F.expr("zeroifnull(routine['time' || time]) AS time_surprise"),
+        F.expr("zeroifnull(routine['place' || place]) AS place_surprise"),
+    )
+    return (
+        lookup(profiled, merchants, ["card_id", "merchant"])
+        .withColumn("merchant_surprise", F.zeroifnull("surprise"))
+        .select("transaction_id", "card_id", "customer_id", "amount", *_SURPRISES.values())
     )
-    return lookup(cards, peers, "peers")
 
 
-def _blend(own_sum: Column, peer_mean: Column) -> Column:
+def _blend(own_sum: Column, peer_sum: str) -> Column:
     """A mean over the card's other charges, filled up with some of its peers'."""
+    peer_mean = F.col(peer_sum) / F.col("peer_charges")
     return (own_sum + _PRIOR_CHARGES * peer_mean) / (F.col("charges") - 1 + _PRIOR_CHARGES)
 
 
 def _amount_surprise() -> Column:
     """How far the log amount is above the usual, on a Student's t scale. Small ones get 0."""
-    size = F.col("size")
-    mean = _blend(F.col("sizes") - size, F.col("peer_size"))
-    square = _blend(F.col("squares") - size**2, F.col("peer_square"))
-    variance = F.greatest(square - mean**2, F.lit(_MIN_LOG_VARIANCE))
+    size = F.log("amount")
+    mean = _blend(F.col("sizes") - size, "peer_sizes")
+    square = _blend(F.col("squares") - size * size, "peer_squares")
+    variance = F.greatest(square - mean * mean, F.lit(_MIN_LOG_VARIANCE))
     excess = F.greatest(size - mean, F.lit(0.0))
-    return (_TAIL_DEGREES + 1) / 2 * F.log1p(excess**2 / variance / _TAIL_DEGREES)
-
-
-def _habit_surprises(rows: DataFrame, profiles: DataFrame, habit: str) -> DataFrame:
-    """The surprise of each value of a habit that a card has shown."""
-    own = rows.dropna(subset=habit).groupBy("card_id", "peers", habit).agg(F.count("*").alias("uses"))
-    common = own.groupBy("peers", habit).agg(F.sum("uses").alias("peer_uses"))
-    known = lookup(lookup(own, common, [habit, "peers"]), profiles.drop("peers"), "card_id")
-    chance = _blend(F.col("uses") - 1, F.col("peer_uses") / F.col("peer_charges"))
-    return known.select("card_id", habit, (-F.log(chance)).alias(f"{habit}_surprise"))
+    return (_TAIL_DEGREES + 1) / 2 * F.log1p(excess * excess / variance / _TAIL_DEGREES)

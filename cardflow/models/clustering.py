@@ -22,9 +22,10 @@ def segment_customers(
     The features are the logarithms of their number and sum of charges, and their score, each scaled
     to mean 0 and variance 1.
     """
-    by_card = charges(transactions).groupBy("card_id").agg(F.count("*").alias("charges"), F.sum("amount").alias("amount"))
+    by_card = charges(transactions).groupBy("card_id")
+    spending = by_card.agg(F.count("*").alias("charges"), F.sum("amount").alias("amount"))
     spenders = materialize(
-        with_owner(by_card, cards)
+        with_owner(spending, cards)
         .groupBy("customer_id")
         .agg(F.sum("charges").alias("charge_count"), total("amount").alias("charge_total"))
         .join(customers.select("customer_id", "credit_score").dropna(), "customer_id")

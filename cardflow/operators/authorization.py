@@ -48,7 +48,7 @@ def screen(
     accounts: DataFrame,
     policy: AuthorizationPolicy = STANDARD_AUTHORIZATION,
 ) -> DataFrame:
-    """Add the account's columns and ``merchant_zip``, and judge the rules that need no balance.
+    """Add the account's columns and ``merchant_zip``, and apply the rules that need no balance.
 
     Their results are ``large_amount`` and ``location_ok``. No row is lost.
     """

@@ -18,11 +18,10 @@ def lookup(
 
     Spark broadcasts ``table`` if it measures it as small. Otherwise adaptive execution splits the
     partitions of hot keys, but only in a join that shares its shuffle with no aggregation or
-    window before or after it. Joining on one more column ensures that. It is always 0,
-    written so that the optimizer does not fold it away.
+    window before or after it. Joining on the key's hash as well ensures that.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    tag = F.hash(keys[0]) * 0
+    tag = F.hash(F.col(keys[0]).try_cast(rows.schema[keys[0]].dataType.simpleString()))
     joined = rows.withColumn(_TAG, tag).join(table.withColumn(_TAG, tag), [*keys, _TAG], how)
     return joined.drop(_TAG)
 

@@ -26,6 +26,12 @@ def double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.double_postings(Dataset(spark, data_dir).decision_log)
 
 
+def settlement_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's rows and amounts by what settlement does with them, so that none vanish unseen."""
+    data = Dataset(spark, data_dir)
+    return audits.control_totals(data.decision_log, data.cards, data.customers)
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted sample of 200 decisions per month and status, for manual checks."""
-    return audits.review_sample(Dataset(spark, data_dir).decision_log)
+    return audits.stratified_sample(Dataset(spark, data_dir).decision_log)

@@ -1,6 +1,6 @@
 """The audits of the decision log, in DuckDB SQL."""
 
-from cardflow.plans.common_sql import ACCEPTED, near, screened, total
+from cardflow.plans.common_sql import ACCEPTED, near, screened, settled, total
 
 SUSPECT_DECISIONS = f"""
 SELECT transaction_id, card_id, amount,
@@ -40,3 +40,15 @@ FROM (
 )
 WHERE copy > 1 GROUP BY card_id
 """
+
+CONTROL_TOTALS = f"""
+WITH {settled()}
+SELECT CASE WHEN status = 'declined' THEN 'declined'
+            WHEN status IS NULL OR NOT {ACCEPTED} THEN 'unknown_status'
+            WHEN card_id IN (SELECT card_id FROM cut WHERE new_balance IS NOT NULL) THEN 'posted'
+            WHEN card_id IN (SELECT card_id FROM cut) THEN 'no_balance'
+            WHEN card_id IN (SELECT card_id FROM cards) THEN 'no_owner'
+            ELSE 'unknown_card' END AS fate,
+       count(*) AS row_count, {total("amount")} AS total_amount
+FROM stream_transactions GROUP BY fate
+"""

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from cardflow.functions import rules
 from cardflow.operators import authorization
 from cardflow.operators.authorization import card_accounts
-from cardflow.schemas import MESSAGES
+from cardflow.schemas import MESSAGES, TRANSACTIONS
 from cardflow.sources.dataset import Dataset
 from cardflow.sources.scratch import scratch_path
 from cardflow.streaming.authorizer import Authorizer, DeadLetterRouter
 from cardflow.streaming.replay import replay, replay_with_restarts
+from cardflow.streaming.resends import ResendFilter
+
+_MESSAGE_DECISION = ("message_offset", "transaction_id", "card_id", "amount", "status", "pending_balance")
 
 
 def screen_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +32,14 @@ def authorize_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return authorization.write_outcome(judged, scratch_path(spark, "outcome")).decisions
 
 
+def set_aside_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored transactions that cannot be decided, with the reason."""
+    data = Dataset(spark, data_dir)
+    screened = authorization.screen(data.transactions, card_accounts(data.cards, data.customers))
+    reasons = screened.select(*TRANSACTIONS.columns, authorization.set_aside_reason().alias("reason"))
+    return reasons.where("reason IS NOT NULL")
+
+
 def explain_declines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each declined transaction with the rules that it broke, and the credit that was left."""
     data = Dataset(spark, data_dir)
@@ -39,8 +50,15 @@ def authorize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic's messages in offset order. Returns the decisions in the sink."""
     data = Dataset(spark, data_dir)
     consumer = Authorizer(spark, scratch_path(spark, "consumer"), card_accounts(data.cards, data.customers))
-    decisions = replay(data.messages, "message_offset", consumer).decisions()
-    return decisions.select("message_offset", "transaction_id", "card_id", "amount", "status", "pending_balance")
+    return replay(data.messages, "message_offset", consumer).decisions().select(*_MESSAGE_DECISION)
+
+
+def authorize_stream_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the topic with resends filtered out first, so that no transaction is applied twice."""
+    data = Dataset(spark, data_dir)
+    consumer = Authorizer(spark, scratch_path(spark, "consumer"), card_accounts(data.cards, data.customers))
+    replay(data.messages, "message_offset", ResendFilter(spark, scratch_path(spark, "resends"), then=consumer))
+    return consumer.decisions().select(*_MESSAGE_DECISION)
 
 
 def authorize_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from cardflow.plans.common_sql import decided, near, screened
 from cardflow.plans.messaging_sql import DECODED_MESSAGES
-from cardflow.schemas import DECISIONS
+from cardflow.plans.monitoring_sql import MESSAGES_WITHOUT_RESENDS
+from cardflow.schemas import DECISIONS, TRANSACTIONS
 
 _TABLE = f"WITH RECURSIVE {decided('decisions', 'card_transactions')}"
 _TOPIC = f"WITH RECURSIVE {decided('decisions', f'({DECODED_MESSAGES})', 'message_offset')}"
@@ -38,16 +39,29 @@ SELECT card_id,
 FROM decisions GROUP BY card_id
 """
 
+FIRST_MESSAGE_DECISIONS = f"""
+WITH RECURSIVE firsts AS (
+    SELECT * FROM ({DECODED_MESSAGES}) SEMI JOIN ({MESSAGES_WITHOUT_RESENDS}) USING (message_offset)
+),
+{decided("decisions", "firsts", "message_offset")}
+SELECT message_offset, transaction_id, card_id, amount, status, pending_balance FROM decisions
+"""
+
+_REASON = """CASE
+    WHEN card_id IS NULL THEN 'bad_card_id'
+    WHEN amount IS NULL THEN 'bad_amount'
+    WHEN NOT known THEN 'unknown_card'
+    WHEN credit_limit IS NULL OR current_balance IS NULL THEN 'incomplete_card'
+    WHEN home_zip IS NULL THEN 'no_home_zip'
+    WHEN merchant_zip IS NULL THEN 'no_location' END"""
+
+SET_ASIDE_TRANSACTIONS = f"""
+SELECT {", ".join(TRANSACTIONS.columns)}, {_REASON} AS reason
+FROM ({screened("card_transactions")}) WHERE reason IS NOT NULL
+"""
+
 REJECTED_MESSAGES = f"""
-SELECT message_offset,
-       CASE WHEN NOT is_object THEN 'malformed'
-            WHEN card_id IS NULL THEN 'bad_card_id'
-            WHEN amount IS NULL THEN 'bad_amount'
-            WHEN NOT known THEN 'unknown_card'
-            WHEN credit_limit IS NULL OR current_balance IS NULL THEN 'incomplete_card'
-            WHEN home_zip IS NULL THEN 'no_home_zip'
-            WHEN merchant_zip IS NULL THEN 'no_location' END AS reason,
-       payload
+SELECT message_offset, if(is_object, {_REASON}, 'malformed') AS reason, payload
 FROM ({screened(f"({DECODED_MESSAGES})")}) JOIN topic_messages USING (message_offset)
 WHERE reason IS NOT NULL
 """

@@ -27,6 +27,12 @@ def arrival_order_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.arrival_order_effects(data.transactions, card_accounts(data.cards, data.customers))
 
 
+def limit_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards that run into their limit, with the limit that would have spared them that."""
+    data = Dataset(spark, data_dir)
+    return scenarios.limit_shortfalls(data.transactions, card_accounts(data.cards, data.customers))
+
+
 def monthly_settlement_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's limit, balance and owner's score after a full cycle in every month."""
     data = Dataset(spark, data_dir)

@@ -44,6 +44,17 @@ FROM arrival JOIN event USING (transaction_id, card_id, amount)
 WHERE arrival.status <> event.status
 """
 
+LIMIT_SHORTFALLS = f"""
+WITH RECURSIVE {decided("decisions", "card_transactions")}
+SELECT card_id, credit_limit, max(unlimited_balance)::DECIMAL(18, 2) AS needed_limit,
+       arg_min(transaction_id, step) FILTER (over_limit) AS first_declined_id
+FROM (
+    SELECT *, current_balance + sum(amount) OVER (PARTITION BY card_id ORDER BY step) AS unlimited_balance
+    FROM decisions WHERE NOT large_amount AND NOT far_away
+)
+GROUP BY ALL HAVING bool_or(over_limit)
+"""
+
 
 def _cycle(month: int) -> str:
     transactions = f"(SELECT * FROM card_transactions WHERE {MONTH} = make_date(2025, {month}, 1))"

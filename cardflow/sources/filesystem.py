@@ -61,6 +61,7 @@ class OwnFolder(FileSystem):
 
     def remove(self) -> None:
         self._fs.delete(self._path(self.path), True)
+        self._fs.cancelDeleteOnExit(self._path(self.path))
 
     def remove_on_exit(self) -> None:
         """Create the folder, and keep it until the application ends."""

@@ -17,13 +17,13 @@ from tests.support import arrow_table
 PLACES = [
     *["1 Elm Row, Ash, XB 11513"] * 12,
     "2 Oak Way, Yew, XB 19999-0001 \t",
-    '3 "Fir", Bay\\, XB 1ABCD',
-    "4 Ivy\nLane,\r\nXC　21513",
+    '3 "Fir", Bay\\, XB\u00a01ABCD',
+    "4 Ivy\nLane,\r\nXC\u300021513",
     "5 Box Close, XC 22222",
     "6 Short St 1151",
     "7 Cart Rd \U0001f6d2\U0001f6d2123",
     "8 Few Rd \U0001f6d2\U0001f6d21",
-    "  ",
+    "\u00a0 ",
     "",
 ]
 MERCHANTS = [
@@ -51,7 +51,7 @@ TIMES = [
 ]
 DELAYS = [0, 0, 0, 1, 120, 121, 300, 900, 901, 1800, 1801, 3600, 3601, 86399, 86400]
 STATUSES = [*["pending"] * 6, *["declined"] * 6, "approved", "PENDING", "pending ", ""]
-BAD_TEXT = ["", " ", "n/a", "12,5", "$4.0", "NaN", "1e3", "+7", "7.", "7\n", "٣", "9" * 20, "x" * 501]
+BAD_TEXT = ["", " ", "n/a", "12,5", "$4.0", "NaN", "1e3", "+7", "7.", "7\n", "\u0663", "9" * 20, "x" * 501]
 BAD_TEXT += ["2025-02-30 10:00:00", "2025-01-01T10:00:00", "0000-01-01 00:00:00", "2025-01-01 24:00:00"]
 
 

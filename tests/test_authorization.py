@@ -68,7 +68,8 @@ def test_narrowing_the_result_hides_no_earlier_transaction_from_the_balance(edge
 
 def test_missing_times_come_first_and_ids_break_ties(spark, accounts):
     rows = transactions(spark, [{"timestamp": time, "amount": 400} for time in (at(5), at(5), None)])
-    assert rows_of(authorize(rows, accounts), *DECISION) == [(0, "pending", 800), (1, "declined", 800), (2, "pending", 400)]
+    expected = [(0, "pending", 800), (1, "declined", 800), (2, "pending", 400)]
+    assert rows_of(authorize(rows, accounts), *DECISION) == expected
 
 
 def test_a_card_over_its_limit_takes_only_a_credit_that_brings_it_back(spark, accounts):
@@ -90,7 +91,7 @@ def test_every_row_is_written_as_decided_or_as_set_aside(spark, accounts, tmp_pa
         "unknown_card": {"card_id": 99},
         "incomplete_card": {"card_id": 3},
         "no_home_zip": {"card_id": 4},
-        "no_location": {"location": " "},
+        "no_location": {"location": "\u00a0"},
     }
     judged = authorize(transactions(spark, [*flaws.values(), {}]), accounts)
     outcome = write_outcome(judged, str(tmp_path / "outcome"))

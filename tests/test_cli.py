@@ -8,7 +8,15 @@ import pytest
 from cardflow.cli import main
 from cardflow.cycle import SET_ASIDE
 from cardflow.plans.catalog import all_jobs
-from cardflow.schemas import BATCH_TRANSACTIONS, CARD_TYPES, CARDS, CARDS_UPDATED, CUSTOMERS, CUSTOMERS_UPDATED, TRANSACTIONS
+from cardflow.schemas import (
+    BATCH_TRANSACTIONS,
+    CARD_TYPES,
+    CARDS,
+    CARDS_UPDATED,
+    CUSTOMERS,
+    CUSTOMERS_UPDATED,
+    TRANSACTIONS,
+)
 from cardflow.sources.csv_files import CsvFolder
 from cardflow.sources.store import CatalogStore
 from tests.support import rows_of

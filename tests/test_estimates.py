@@ -86,8 +86,8 @@ def test_the_audit_sample_is_full_even_and_repeatable(spark, data_dir):
         SELECT {MONTH}, status, list_sort(list(DISTINCT transaction_id)) FROM stream_transactions
         WHERE {DECIDED} AND timestamp IS NOT NULL AND transaction_id IS NOT NULL GROUP BY ALL"""
     log = Dataset(spark, data_dir).decision_log
-    sample = rows_of(audits.review_sample(log))
-    assert sample == rows_of(audits.review_sample(log.union(log).repartition(5)))
+    sample = rows_of(audits.stratified_sample(log))
+    assert sample == rows_of(audits.stratified_sample(log.union(log).repartition(5)))
 
     strata = run_sql(data_dir, exact).fetchall()
     assert len(sample) == sum(min(len(members), 200) for _, _, members in strata)

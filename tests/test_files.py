@@ -22,7 +22,7 @@ NOTES = Table("notes", (Field("id", ID), Field("left", TEXT), Field("right", TEX
 
 @settings(max_examples=5)
 @given(st.lists(st.none() | st.text(',"\\\n\r\t #é\U0001f6d2a', max_size=6), min_size=150))
-@example(['"', '""', "\\", '\\"', " a ", "\r\n", "a\rb", "#", "\x00", "﻿", "null", "x" * 30_000])
+@example(['"', '""', "\\", '\\"', " a ", "\r\n", "a\rb", "#", "\x00", "\ufeff", "null", "x" * 30_000])
 def test_any_text_survives_csv(spark, tmp_path_factory, texts):
     files = CsvFolder(spark, str(tmp_path_factory.mktemp("csv")))
     files.write(NOTES, frame(spark, NOTES, [{"id": n, "left": t, "right": t} for n, t in enumerate(texts)]))
@@ -33,7 +33,8 @@ def test_any_text_survives_csv(spark, tmp_path_factory, texts):
 def test_columns_are_found_by_name_and_ragged_records_are_flagged(spark, tmp_path, line_breaks):
     (tmp_path / "memo.csv").write_bytes(b'right,extra,id,left\r\n"a, ""b""",x,1,c\r\nd,x,2\r\ne,x,3,f,g\r\n')
     files = CsvFolder(spark, str(tmp_path), line_breaks, {"notes": "memo.csv"})
-    assert rows_of(files.read_text(NOTES), "id", "right", RAGGED) == [("1", 'a, "b"', False), ("2", "d", True), ("3", "e", True)]
+    records = rows_of(files.read_text(NOTES), "id", "right", RAGGED)
+    assert records == [("1", 'a, "b"', False), ("2", "d", True), ("3", "e", True)]
 
 
 def test_a_missing_column_is_an_error(spark, tmp_path):

@@ -22,11 +22,11 @@ def test_a_zip_is_the_last_token_between_unicode_spaces(spark):
     expected = {
         "1 Elm Row, XB 11513": "11513",
         "XB 11513 \t\n": "11513",
-        "XB 11513-0001": "11513-0001",
-        "a\nb　c": "c",
+        "XB\u00a011513-0001": "11513-0001",
+        "a\nb\u3000c": "c",
         "alone": "alone",
-        "zero​width": "zero​width",
-        "  ": None,
+        "zero\u200bwidth": "zero\u200bwidth",
+        " \u00a0": None,
         "": None,
         None: None,
     }
@@ -45,7 +45,7 @@ def test_a_region_needs_five_code_points(spark):
         (
             ID,
             {"007": 7, " -5 ": -5, "-0": 0, str(2**63 - 1): 2**63 - 1, "0" * 40 + "1": 1},
-            ["+7", "7.0", "7\n", "\t7", "1e3", "٣", str(2**63), " "],
+            ["+7", "7.0", "7\n", "\t7", "1e3", "\u0663", str(2**63), " "],
         ),
         ("int", {"2147483647": 2**31 - 1}, ["2147483648"]),
         (

@@ -48,8 +48,10 @@ SPECIFIED_JOBS = [
     (messaging.decode_messages, messaging_sql.DECODED_MESSAGES),
     (authorization.screen_transactions, authorization_sql.SCREENED_TRANSACTIONS),
     (authorization.authorize_table, authorization_sql.TABLE_DECISIONS),
+    (authorization.set_aside_transactions, authorization_sql.SET_ASIDE_TRANSACTIONS),
     (authorization.explain_declines, authorization_sql.EXPLAINED_DECLINES),
     (authorization.authorize_stream, authorization_sql.MESSAGE_DECISIONS),
+    (authorization.authorize_stream_once, authorization_sql.FIRST_MESSAGE_DECISIONS),
     (authorization.authorize_stream_restart, authorization_sql.MESSAGE_DECISIONS_PER_CARD),
     (authorization.rejected_messages, authorization_sql.REJECTED_MESSAGES),
     (settlement.approve_pending, settlement_sql.APPROVED_TRANSACTIONS),
@@ -79,6 +81,7 @@ SPECIFIED_JOBS = [
     (audits.audit_decision_log, audits_sql.SUSPECT_DECISIONS),
     (audits.reconcile_pending_balances, audits_sql.BALANCE_MISMATCHES),
     (audits.double_postings, audits_sql.DOUBLE_POSTINGS),
+    (audits.settlement_control_totals, audits_sql.CONTROL_TOTALS),
     (fraud.match_refunds, fraud_sql.MATCHED_REFUNDS),
     (fraud.out_of_validity_use, fraud_sql.USE_OUTSIDE_VALIDITY),
     (fraud.double_charges, fraud_sql.DOUBLE_CHARGES),
@@ -92,6 +95,7 @@ SPECIFIED_JOBS = [
     (fraud.decline_risk_spread, fraud_sql.MERCHANT_RISK),
     (scenarios.policy_backtest, scenarios_sql.POLICY_OUTCOMES),
     (scenarios.arrival_order_effects, scenarios_sql.ORDER_DEPENDENT_DECISIONS),
+    (scenarios.limit_shortfalls, scenarios_sql.LIMIT_SHORTFALLS),
     (scenarios.monthly_settlement_cycles, scenarios_sql.CARDS_AFTER_MONTHLY_CYCLES),
     (scenarios.limit_cut_projection, scenarios_sql.PROJECTED_LIMITS),
 ]

@@ -24,7 +24,8 @@ def sample_dir(data_root):
 
 
 def test_decline_chances_beat_the_average_rate(spark, sample_dir):
-    (rate,) = run_sql(sample_dir, f"SELECT avg(declined::INT) FROM ({LABELED}) WHERE timestamp < '2025-06-01'").fetchall()[0]
+    past_rate = f"SELECT avg(declined::INT) FROM ({LABELED}) WHERE timestamp < '2025-06-01'"
+    [(rate,)] = run_sql(sample_dir, past_rate).fetchall()
     scored = learning.predict_declines(spark, sample_dir).toPandas()
     assert ((scored.probability - scored.declined) ** 2).mean() <= 0.7 * ((rate - scored.declined) ** 2).mean()
 
@@ -38,7 +39,8 @@ def test_later_decisions_and_balances_move_no_chance(spark, awkward_dir):
         }
     )
     accounts = card_accounts(data.cards, data.customers)
-    first, second = (declines.predict_declines(log, accounts, HOLDOUT_PERIOD.first_day) for log in (data.decision_log, flipped))
+    logs = (data.decision_log, flipped)
+    first, second = (declines.predict_declines(log, accounts, HOLDOUT_PERIOD.first_day) for log in logs)
     expected_rows = f"SELECT transaction_id, declined FROM ({LABELED}) WHERE timestamp >= '2025-06-01'"
     assert_matches_sql(first.drop("probability"), awkward_dir, expected_rows)
     chances = dict(rows_of(first, "transaction_id", "probability"))
@@ -57,7 +59,7 @@ def test_fitted_limits_equal_least_squares(spark, income):
     fitted = limits.fit_credit_limits(frame(spark, CARDS, cards), frame(spark, CUSTOMERS, owners))
 
     usable = {owner["customer_id"]: owner for owner in owners if owner["annual_income"] is not None}
-    used = [card | usable[card["customer_id"]] for card in cards if card["credit_limit"] and card["customer_id"] in usable]
+    used = [c | usable[c["customer_id"]] for c in cards if c["credit_limit"] and c["customer_id"] in usable]
     predictors = np.array([[row["credit_score"], row["annual_income"]] for row in used], dtype=float)
     design = np.column_stack([np.ones(len(used)), predictors - predictors[0]])
     expected = design @ np.linalg.lstsq(design, [row["credit_limit"] for row in used], rcond=1e-12)[0]
@@ -142,7 +144,8 @@ def test_the_forecast_beats_each_regions_mean(spark, data_root):
 def test_the_forecast_covers_every_region_and_day_and_ignores_the_future(spark, awkward_dir):
     counts, transactions = daily_counts(awkward_dir), Dataset(spark, awkward_dir).transactions
     past_only = transactions.where("timestamp < TIMESTAMP_NTZ '2025-06-01'")
-    full, blind = (forecast.forecast_daily_volume(rows, TRAINING_PERIOD, HOLDOUT_PERIOD) for rows in (transactions, past_only))
+    full = forecast.forecast_daily_volume(transactions, TRAINING_PERIOD, HOLDOUT_PERIOD)
+    blind = forecast.forecast_daily_volume(past_only, TRAINING_PERIOD, HOLDOUT_PERIOD)
     regions = sorted({region for region, day in counts if day in TRAINING_PERIOD.days})
     expected = [(region, day, counts[region, day]) for region in regions for day in HOLDOUT_PERIOD.days]
     assert rows_of(full.where("forecast_count BETWEEN 0 AND 1e6").drop("forecast_count")) == expected
@@ -167,6 +170,6 @@ def test_charges_that_break_a_cards_habits_rank_first(spark):
     accounts = card_accounts(frame(spark, CARDS, [{"card_id": 0}]), frame(spark, CUSTOMERS, []))
     scored = anomalies.score_unusual_charges(frame(spark, TRANSACTIONS, rows), accounts)
 
-    ranked = rows_of(scored.where("score >= 0"), "review_rank", "transaction_id", "main_reason")
+    ranked = rows_of(scored.where("score >= 0"), "rank_no", "transaction_id", "main_reason")
     assert [rank for rank, _, _ in ranked] == list(range(1, len(rows)))
     assert {key: reason for _, key, reason in ranked[:4]} == {n * 100 + 99: name for n, name in enumerate(departures)}

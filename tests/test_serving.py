@@ -1,7 +1,6 @@
 """Serving tables: stores, checked loads, merges and postings. The bad rows are made up for the tests."""
 
 from datetime import date
-from pathlib import Path
 from uuid import uuid4
 
 import pytest
@@ -172,7 +171,8 @@ def test_merging_a_card_delivery_again_changes_nothing(spark, store, awkward_dir
 def test_history_grows_only_when_a_tracked_value_changes(spark, store):
     merging.start_customer_history(store, frame(spark, CUSTOMERS, [{"customer_id": 1, "address": ""}]))
     for score in ("", "700", "0700", None):
-        merging.merge_customer_history(store, text_frame(spark, CUSTOMERS, [{"customer_id": "1", "credit_score": score}]))
+        delivered = text_frame(spark, CUSTOMERS, [{"customer_id": "1", "credit_score": score}])
+        merging.merge_customer_history(store, delivered)
     history = rows_of(store.read(merging.CUSTOMER_HISTORY), "version", "credit_score", "is_current")
     assert history == [(1, None, False), (2, 700, False), (3, None, True)]
 
@@ -188,13 +188,13 @@ def test_a_batch_is_posted_once_despite_a_stop_and_a_repeat(spark, any_store, mo
 
 
 def test_a_late_row_is_archived_once_and_touches_no_other_day(spark, tmp_path):
-    times = [at(0), None, at(86_400), at(60)]
-    flagged = flag_late(frame(spark, TRANSACTIONS, [{"transaction_id": n, "timestamp": t} for n, t in enumerate(times)]))
+    rows = [{"transaction_id": n, "timestamp": time} for n, time in enumerate([at(0), None, at(86_400), at(60)])]
+    flagged = flag_late(frame(spark, TRANSACTIONS, rows))
     archive = DayArchive(spark, str(tmp_path))
     archive.merge(flagged.where("NOT is_late"))
     before = set(tmp_path.rglob("*.parquet"))
     archive.merge(flagged.where("is_late"))
     archive.merge(flagged)
-    assert [path.parent for path in set(tmp_path.rglob("*.parquet")) ^ before] == [Path(tmp_path, "event_day=2025-03-09")]
+    assert [path.parent.name for path in set(tmp_path.rglob("*.parquet")) ^ before] == ["event_day=2025-03-09"]
     totals = rows_of(archive.daily_totals(), "event_day", "row_count", "late_rows")
     assert totals == [(None, 1, 0), (date(2025, 3, 9), 2, 1), (date(2025, 3, 10), 1, 0)]

@@ -61,7 +61,7 @@ def test_evenly_spread_groups_are_not_cut(spark):
     assert not Segments.sample(rows, ["key"], ORDER).cuts
 
 
-@pytest.mark.parametrize("key", ["if(id % 3 = 0, 0, id)", "if(id % 3 = 0, 0, nullif(id, 1))"], ids=["never null", "nullable"])
+@pytest.mark.parametrize("key", ["id", "nullif(id, 1)"], ids=["never null", "nullable"])
 def test_a_lookup_between_aggregations_still_splits_its_hot_key(spark, configure, key):
     configure(
         {
@@ -71,7 +71,7 @@ def test_a_lookup_between_aggregations_still_splits_its_hot_key(spark, configure
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         }
     )
-    rows = spark.range(90_000, numPartitions=6).selectExpr(f"{key} AS key", "xxhash64(id) AS noise")
+    rows = spark.range(90_000, numPartitions=6).selectExpr(f"if(id % 3 = 0, 0, {key}) AS key", "xxhash64(id) AS noise")
     joined = lookup(rows, rows.groupBy("key").count(), "key", "inner")
     result = joined.groupBy("key").agg(F.max(F.col("noise") % F.col("count")).alias("x")).agg(F.sum("x"))
     assert "skew=true" in final_plan(result)

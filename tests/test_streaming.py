@@ -68,6 +68,14 @@ def test_velocity_alerts_ignore_the_order_of_arrival(data, run_roughly):
     assert_matches_sql(alerts, data.folder, monitoring_sql.VELOCITY_ALERTS)
 
 
+def test_a_watermark_forgets_only_windows_beyond_it(spark, tmp_path):
+    arrivals = [0, 7200, 7200, 7200, 7200, 0]
+    rows = [{"transaction_id": n, "card_id": 1, "timestamp": at(second)} for n, second in enumerate(arrivals)]
+    monitor = VelocityMonitor(spark, str(tmp_path), threshold=2, max_lateness="1 hour")
+    replay(frame(spark, TRANSACTIONS, rows), "transaction_id", monitor, waves=3)
+    assert rows_of(monitor.figures(), "window_start", "transaction_count") == [(at(6900), 4), (at(7200), 4)]
+
+
 def test_decline_rates_ignore_the_order_of_arrival(data, run_roughly):
     rates = run_roughly(DeclineRates, data.decision_log, data.cards).rates()
     assert_matches_sql(rates, data.folder, monitoring_sql.HOURLY_DECLINE_RATES)
