@@ -7,35 +7,31 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.functions.text import region
 from cardflow.functions.times import day_of
+from cardflow.models.tastes import peer_groups
 from cardflow.operators.joins import lookup
 from cardflow.operators.segments import Segments
 from cardflow.operators.selection import charges, with_merchant, with_owner
 from cardflow.sources.scratch import materialize
 
-# Regions are single characters, so no region has this name.
-_EVERYONE = "all"
+_EVERYONE = -1
 
 
 def recommend_merchants(transactions: DataFrame, cards: DataFrame, cutoff: date, count: int = 5) -> DataFrame:
     """Suggest merchants that a customer has not used before ``cutoff``, best first.
 
-    A customer's peers are those who do most of their shopping in the same region. The suggestions
-    are the unused merchants with the most peers as customers. If the peers know too few others,
-    everyone counts as a peer.
+    A customer's peers are those with similar tastes. The suggestions are the unused merchants with
+    the most peers as customers. If the peers know too few others, everyone counts as a peer.
     """
     visits = with_owner(with_merchant(charges(transactions)), cards).where(day_of("timestamp") < cutoff)
-    places = materialize(visits.select("customer_id", "merchant", region("location").alias("region")).distinct())
-    uses = places.select("customer_id", "merchant").distinct()
-    main_regions = places.groupBy("customer_id").agg(F.mode("region", deterministic=True).alias("region"))
-    uses = materialize(lookup(uses, main_regions, "customer_id", "inner"))
+    uses = materialize(visits.select("customer_id", "merchant").distinct())
+    groups = peer_groups(uses)
 
-    charts = _charts(uses)
-    chart_lengths = charts.groupBy(F.col("peers").alias("region")).agg(F.count("*").alias("length"))
+    charts = _charts(lookup(uses, groups, "customer_id", "inner"))
+    chart_lengths = charts.groupBy("peers").agg(F.count("*").alias("length"))
     enough_unused = F.col("length") - F.col("count") >= count
-    readers = lookup(uses.groupBy("customer_id", "region").count(), chart_lengths, "region").select(
-        "customer_id", F.when(enough_unused, F.col("region")).otherwise(_EVERYONE).alias("peers")
+    readers = lookup(uses.groupBy("customer_id").count().join(groups, "customer_id"), chart_lengths, "peers").select(
+        "customer_id", F.when(enough_unused, F.col("peers")).otherwise(_EVERYONE).alias("peers")
     )
     used = lookup(lookup(uses, readers, "customer_id", "inner"), charts, ["merchant", "peers"], "inner")
     picks = _first_free_places(materialize(used.select("customer_id", "peers", "place")), count)
@@ -45,7 +41,7 @@ def recommend_merchants(transactions: DataFrame, cards: DataFrame, cutoff: date,
 def _charts(uses: DataFrame) -> DataFrame:
     """The ``place`` of each merchant among each group of ``peers``, by how many of them use it."""
     popularity = materialize(
-        uses.withColumn("peers", F.explode(F.array_compact(F.array("region", F.lit(_EVERYONE)))))
+        uses.withColumn("peers", F.explode(F.array("peers", F.lit(_EVERYONE))))
         .groupBy("peers", "merchant")
         .agg((-F.count("*")).alias("most_used_first"))
     )

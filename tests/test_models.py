@@ -18,9 +18,9 @@ from tests.support import assert_matches_sql, at, frame, rows_of, run_sql
 LABELED = f"SELECT *, status = 'declined' AS declined FROM ({KEYED_LOG}) WHERE {DECIDED}"
 
 
-@pytest.fixture
-def sample_dir(data_root):
-    return str(data_root / "sf0.01")
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def sample_dir(request, data_root):
+    return str(data_root / request.param)
 
 
 def test_decline_chances_beat_the_average_rate(spark, sample_dir):
