@@ -145,11 +145,12 @@ def amount_outliers(transactions: DataFrame, deviations: int = 30, min_charges:
 
 def _with_median(cards: DataFrame, name: str, rows: DataFrame, value: Column) -> DataFrame:
     """Add the exact lower median of ``value`` to ``cards``, which hold their ``count`` of rows."""
-    valued = {name: value.cast(MONEY)}
-    ascending = Segments.sample(
-        rows, ["card_id"], [name, "transaction_id"], lambda sample: sample.join(cards, "card_id").withColumns(valued)
-    )
-    numbered = ascending.with_row_number(ascending.attach(rows, cards, "inner").withColumns(valued), "position")
+
+    def valued(charged: DataFrame) -> DataFrame:
+        return lookup(charged, cards, "card_id", "inner").withColumn(name, value.cast(MONEY))
+
+    ascending = Segments.sample(rows, ["card_id"], [name, "transaction_id"], valued)
+    numbered = ascending.with_row_number(valued(rows), "position")
     return numbered.where("position = (count + 1) DIV 2").select(*cards.columns, name)
 
 

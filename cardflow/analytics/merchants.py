@@ -83,19 +83,14 @@ def name_variants(transactions: DataFrame) -> DataFrame:
     are neighbors exactly if they share a pattern. So it is enough to find each pattern's most common
     name, and no two names are ever compared.
     """
-    names = materialize(with_merchant(transactions).groupBy("merchant").agg(F.count("*").alias("row_count")))
-    patterns = names.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("merchant")))).selectExpr(
-        "*",
-        "explode(array(merchant, concat(left(merchant, gap), substring(merchant, gap + 2)))) AS rest",
-    )
-    candidate = F.struct((-F.col("row_count")).alias("rarity"), "merchant")
-    leaders = (
-        patterns.groupBy("gap", "rest")
-        .agg(F.min(candidate).alias("leader"), F.min("row_count").alias("fewest"))
-        .where("-leader.rarity > fewest")
-    )
+    names = with_merchant(transactions).groupBy("merchant").agg(F.count("*").alias("row_count"))
+    without_one = F.expr("concat(left(merchant, gap), substring(merchant, gap + 2))")
+    # A pattern has at most one name per character that can fill its gap, so no group is large.
+    pattern = Window.partitionBy("rest", "gap")
     return (
-        patterns.join(leaders, ["gap", "rest"])
+        names.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("merchant"))))
+        .withColumn("rest", F.explode(F.array("merchant", without_one)))
+        .withColumn("leader", F.min(F.struct((-F.col("row_count")).alias("rarity"), "merchant")).over(pattern))
         .where("-leader.rarity > row_count")
         .groupBy("merchant", "row_count")
         .agg(F.min("leader").alias("usual"))

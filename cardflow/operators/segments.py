@@ -12,7 +12,7 @@ task that is run again after an executor is lost puts every row in the same stre
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -71,6 +71,7 @@ class Segments:
         if row_count < 2 * segment_rows:
             return uncut
 
+        # Every stride-th sampled row of a large group starts a segment. Ties count once.
         stride = min(_SAMPLES_PER_SEGMENT, segment_rows)
         group = Window.partitionBy("key").orderBy("cut")
         whole_group = group.rowsBetween(_START, Window.unboundedFollowing)
@@ -86,9 +87,7 @@ class Segments:
             .select(F.to_json("cut").alias("cut"), "key")
             .collect()
         )
-        return cls(
-            uncut.keys, uncut.order, tuple(r.cut for r in cuts), frozenset(r.key for r in cuts)
-        )
+        return replace(uncut, cuts=tuple(row.cut for row in cuts), hot_keys=frozenset(row.key for row in cuts))
 
     @property
     def partition_columns(self) -> list[str]:
@@ -143,9 +142,7 @@ class Segments:
     def _key_hash(self) -> Column:
         return F.xxhash64(F.lit(0), *self.keys)
 
-    def _count_cuts(
-        self, rows: DataFrame, name: str, columns: Sequence[str], *, inclusive: bool
-    ) -> DataFrame:
+    def _count_cuts(self, rows: DataFrame, name: str, columns: Sequence[str], *, inclusive: bool) -> DataFrame:
         """Add the number of cuts that sort before each row, or with it, comparing ``columns``.
 
         This is a binary search written as one projection per level, so that Spark compiles it.
@@ -175,6 +172,7 @@ class Segments:
         rows = self.assign(rows)
         segment = F.struct(*self.partition_columns)
         earlier = Window.partitionBy("_key", *self.keys).orderBy(SEGMENT).rowsBetween(_START, -1)
+        # One row per segment of a hot group, so at most twice MAX_CUTS rows.
         carried = (
             rows.where(self.is_hot())
             .groupBy(*self.partition_columns)

@@ -22,10 +22,15 @@ HOLDOUT_PERIOD = Period(date(2025, 6, 1), date(2025, 6, 30))
 def export_csv(contents: Mapping[Table, DataFrame], scratch: Scratch) -> CsvFolder:
     """Write tables unchanged as CSV, for the jobs that take their input from files."""
     folder = CsvFolder(scratch.spark, scratch.new_path("delivery"))
-    folder.write_all(contents)
+    folder.write_all({table: _spread(rows) for table, rows in contents.items()})
     return folder
 
 
 def result_folder(spark: SparkSession) -> CsvFolder:
     """A fresh folder for result files, kept until the application ends."""
     return CsvFolder(spark, scratch_path(spark, "results"))
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """One task has to read all of a CSV file, so a table that is stored as one is exported as several."""
+    return rows.hint("rebalance", rows.columns[0]) if len(rows.inputFiles()) == 1 else rows

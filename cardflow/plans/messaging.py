@@ -29,7 +29,7 @@ def publish_table_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored transactions in time order. Returns the messages as read back."""
     topic = FolderTopic(spark, scratch_path(spark, "topic"))
     with scratch_store(spark) as store:
-        store.replace({TRANSACTIONS: Dataset(spark, data_dir).transactions})
+        store.serve({TRANSACTIONS: Dataset(spark, data_dir).path(TRANSACTIONS)})
         publishing.publish_table(store.read(TRANSACTIONS), topic)
     return _read_back(topic, "transaction_id bigint, card_id bigint")
 

@@ -42,7 +42,7 @@ def settle_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle the keyed decision table to the three result files. Returns the customer file."""
     data, results = Dataset(spark, data_dir), result_folder(spark)
     with scratch_store(spark) as store:
-        store.replace({CUSTOMERS: data.customers, CARDS: data.cards})
+        store.serve({table: data.path(table) for table in (CUSTOMERS, CARDS)})
         # A long merchant name is no reason to leave an amount out of a balance.
         loading.load_decisions(store, data.decision_log, check_lengths=False)
         Cycle(store, results).settle_tables()

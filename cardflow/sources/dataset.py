@@ -17,8 +17,11 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    def path(self, table: Table) -> str:
+        return f"{self.folder}/{table.name}.parquet"
+
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{table.name}.parquet")
+        return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
     def raw(self, table: Table) -> DataFrame:
         """The latest delivery of a table: split into text fields, and not checked yet."""

@@ -8,6 +8,7 @@ from hypothesis import settings
 
 from cardflow.session import build_session
 from tests.awkward_data import write_awkward_tables
+from tests.support import AS_IF_LARGE
 
 settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
 settings.load_profile("repeatable")
@@ -66,11 +67,4 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make tiny tables take the paths of huge ones: cut groups, shuffled joins, many batches."""
-    configure(
-        {
-            "spark.cardflow.minSegmentRows": "2",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-        }
-    )
+    configure(AS_IF_LARGE)

@@ -8,6 +8,13 @@ import duckdb
 import pyarrow as pa
 import pytest
 
+# These make tiny tables take the paths of huge ones: cut groups, shuffled joins and many batches.
+AS_IF_LARGE = {
+    "spark.cardflow.minSegmentRows": "2",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

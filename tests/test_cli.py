@@ -18,6 +18,7 @@ from cardflow.schemas import (
     TRANSACTIONS,
 )
 from cardflow.sources.csv_files import CsvFolder
+from cardflow.sources.jdbc import JdbcStore
 from cardflow.sources.store import CatalogStore
 from tests.support import rows_of
 
@@ -70,6 +71,15 @@ def test_every_way_through_the_cycle_gives_the_same_tables(spark, tmp_path, card
     assert rows_of(output.read(SET_ASIDE), "transaction_id", "reason") == [(4, "no_location")]
 
 
+def test_the_cycle_runs_against_a_database(spark, tmp_path, cardflow):
+    url, options = f"jdbc:derby:memory:{uuid4().hex};create=true", tmp_path / "derby.json"
+    options.write_text('{"pushDownPredicate": "false"}')
+    database = ("--jdbc-url", url, "--jdbc-options", str(options))
+    assert [cardflow(command, *database) for command in ("reset", "run-with-serving")] == [0, 0]
+    cards = JdbcStore(spark, url).read(CARDS_UPDATED)
+    assert rows_of(cards, "credit_limit", "current_balance") == [(1800, Decimal("1807.20"))]
+
+
 def test_an_orphan_stops_the_run_unless_it_is_lenient(tmp_path, cardflow, caplog):
     (tmp_path / "no_types.csv").write_text(",".join(CARD_TYPES.columns))
     without_types = ("--file", "credit_card_types=no_types.csv")

@@ -1,5 +1,7 @@
 """Every job with an exact result against its SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cardflow.plans import (
@@ -26,7 +28,7 @@ from cardflow.plans import (
     settlement,
     settlement_sql,
 )
-from tests.support import assert_matches_sql, rows_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, rows_of
 
 SPECIFIED_JOBS = [
     (cycle.run_full_cycle, cycle_sql.CARDS_AFTER_CYCLE),
@@ -100,21 +102,29 @@ SPECIFIED_JOBS = [
     (scenarios.limit_cut_projection, scenarios_sql.PROJECTED_LIMITS),
 ]
 
-each_specified_job = pytest.mark.parametrize(
-    ("job", "statement"), SPECIFIED_JOBS, ids=[job.__name__ for job, _ in SPECIFIED_JOBS]
-)
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def comparisons(request, spark, data_root, awkward_dir):
+    """Start the selected comparisons, a few at a time, since one small job leaves most cores idle."""
+    session, data_dir = spark.newSession(), str(data_root / "sf0.001")
+    if request.param == "awkward":
+        data_dir = awkward_dir
+        for name, value in AS_IF_LARGE.items():
+            session.conf.set(name, value)
+
+    def compare(job, statement):
+        assert_matches_sql(job(session, data_dir), data_dir, statement)
 
-@each_specified_job
-def test_on_sample_tables(spark, data_root, job, statement):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(job(spark, data_dir), data_dir, statement)
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = {case["job"] for case in cases if case["comparisons"] == request.param}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {job: pool.submit(compare, job, statement) for job, statement in SPECIFIED_JOBS if job in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_specified_job
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_tables(spark, awkward_dir, job, statement):
-    assert_matches_sql(job(spark, awkward_dir), awkward_dir, statement)
+@pytest.mark.parametrize("job", dict(SPECIFIED_JOBS))
+def test_the_result_matches_the_sql(comparisons, job):
+    comparisons[job].result()
 
 
 def test_a_published_file_is_complete_and_in_order(spark, awkward_dir):
