@@ -146,16 +146,18 @@ class Segments:
         """Add the number of cuts that sort before each row, or with it, comparing ``columns``.
 
         This is a binary search written as one projection per level, so that Spark compiles it.
+        Each level adds one bit, since overflow-checked arithmetic would cost more than the comparisons.
+        Rows of groups that are not cut skip the search, and get 0.
         """
         position = F.struct(*columns)
         level_type = ArrayType(rows.select(*columns).schema)
-        rows = rows.withColumn(name, F.lit(0))
+        rows = rows.withColumn(name, F.when(self.is_hot(), 0))
         for level in reversed(range(len(self.cuts).bit_length())):
             pivots = ",".join(self.cuts[2**level - 1 :: 2 ** (level + 1)])
             pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), level_type), name)
             passed = pivot <= position if inclusive else pivot < position
-            rows = rows.withColumn(name, F.col(name) * 2 + F.when(passed, 1).otherwise(0))
-        return rows
+            rows = rows.withColumn(name, F.shiftleft(name, 1).bitwiseOR(F.when(passed, 1).otherwise(0)))
+        return rows.fillna(0, name)
 
     def _scan(
         self,

@@ -7,8 +7,8 @@ computes the same result however often it was interrupted.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +17,17 @@ from pyspark.sql.types import StructType
 
 from cardflow.sources.filesystem import FileSystem, OwnFolder
 
-_COMPLETE = re.compile(r"(?P<path>.*/(?P<kind>batch|snapshot)\.(?P<id>-?\d+)-\w+)/_SUCCESS")
+# The batch number of a table's initial contents. Spark's batches count from 0.
+_SEED = -1
 
 
 class _Part(NamedTuple):
-    batch_id: int
-    is_snapshot: bool
     path: str
+    is_snapshot: bool
 
 
 class _BatchFolders:
-    """The folders of a sink, one per complete batch."""
+    """The folders of a sink: ``<batch number>/<changes or snapshot>-<attempt>``."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.schema = StructType.fromDDL(schema)
@@ -35,28 +35,31 @@ class _BatchFolders:
         self._folder = folder
         self._files = FileSystem(spark, folder)
 
-    def parts(self, before: int | None = None) -> list[_Part]:
-        return [part for part in self._list("*") if before is None or part.batch_id < before]
-
     def find(self, batch_id: int) -> list[_Part]:
-        return self._list(f"*.{batch_id}-*")
-
-    def read(self, parts: Sequence[_Part]) -> DataFrame:
-        if not parts:
+        """The batch's complete attempt, if it has one."""
+        markers = self._files.glob(f"{self._folder}/{batch_id}/*/_SUCCESS")
+        paths = [posixpath.dirname(marker) for marker in markers[:1]]
+        return [_Part(path, posixpath.basename(path).startswith("snapshot")) for path in paths]
+
+    def newest_first(self, before: int | None) -> Iterator[_Part]:
+        """The complete batches, looked up one by one so that a reader can stop early."""
+        if before is None:
+            begun = self._files.glob(f"{self._folder}/[0-9]*")
+            before = max((int(posixpath.basename(path)) for path in begun), default=_SEED) + 1
+        for batch_id in reversed(range(_SEED, before)):
+            yield from self.find(batch_id)
+
+    def read(self, parts: Iterable[_Part]) -> DataFrame:
+        paths = [part.path for part in parts]
+        if not paths:
             return self._spark.createDataFrame([], self.schema).limit(0)
-        return self._spark.read.schema(self.schema).parquet(*(part.path for part in parts))
+        return self._spark.read.schema(self.schema).parquet(*paths)
 
-    def write_once(self, batch_id: int, rows: DataFrame, kind: str = "batch") -> None:
+    def write_once(self, batch_id: int, rows: DataFrame, kind: str = "changes") -> None:
         if not self.find(batch_id):
-            folder = OwnFolder(self._spark, self._folder, f"{kind}.{batch_id}")
+            attempt = OwnFolder(self._spark, f"{self._folder}/{batch_id}", kind)
             writer = rows.to(self.schema).write
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder.path)
-
-    def _list(self, pattern: str) -> list[_Part]:
-        markers = self._files.glob(f"{self._folder}/{pattern}/_SUCCESS")
-        matches = filter(None, map(_COMPLETE.fullmatch, markers))
-        parts = (_Part(int(m["id"]), m["kind"] == "snapshot", m["path"]) for m in matches)
-        return sorted({part.batch_id: part for part in parts}.values())
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(attempt.path)
 
 
 class AppendSink:
@@ -71,7 +74,7 @@ class AppendSink:
         return self._folders.read(self._folders.find(batch_id))
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._folders.read(self._folders.parts(before))
+        return self._folders.read(self._folders.newest_first(before))
 
     def unseen(self, rows: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
         """Those of the rows, which must differ in ``keys``, that no earlier batch holds."""
@@ -105,7 +108,7 @@ class UpsertSink:
 
     def seed(self, rows: DataFrame) -> None:
         """Set the contents before the first batch, unless an earlier run has."""
-        self._folders.write_once(-1, rows.withColumn("_version", F.lit(-1)), "snapshot")
+        self._folders.write_once(_SEED, rows.withColumn("_version", F.lit(2 * _SEED + 1)), "snapshot")
 
     def upsert(self, batch_id: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Remove the keys of ``replacing`` and then set ``rows``, unless this batch already has."""
@@ -130,8 +133,13 @@ class UpsertSink:
         return self._present(latest).select(self._folders.schema.names[:-1])
 
     def _current_parts(self, before: int | None) -> list[_Part]:
-        parts = self._folders.parts(before)
-        return parts[max((i for i, part in enumerate(parts) if part.is_snapshot), default=0) :]
+        """The latest snapshot and the changes since."""
+        parts = []
+        for part in self._folders.newest_first(before):
+            parts.append(part)
+            if part.is_snapshot:
+                break
+        return parts
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = [column for column in versions.columns if column not in self._keys]

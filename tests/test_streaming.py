@@ -137,7 +137,7 @@ def test_a_retry_has_another_id_and_a_later_second_and_may_be_bettered(spark, tm
 def test_an_append_sink_ignores_unfinished_and_repeated_attempts(spark, tmp_path):
     sink = AppendSink(spark, str(tmp_path), "id bigint")
     sink.append(0, spark.range(100))
-    next(tmp_path.glob("*/_SUCCESS")).unlink()
+    next(tmp_path.rglob("_SUCCESS")).unlink()
     assert rows_of(sink.read()) == []
     sink.append(0, spark.range(1))
     assert rows_of(sink.append(0, spark.range(100))) == rows_of(sink.read()) == [(0,)]
