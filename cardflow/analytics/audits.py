@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from cardflow.functions import rules
 from cardflow.functions.money import or_zero, ratio, total
 from cardflow.functions.times import month_start
 from cardflow.operators.authorization import screen
-from cardflow.operators.joins import lookup
+from cardflow.operators.joins import lookup, salted_lookup
 from cardflow.policy import STANDARD_AUTHORIZATION, AuthorizationPolicy
 from cardflow.schemas import TOTAL
 
@@ -25,8 +27,9 @@ def suspect_decisions(
         .when(~F.col("location_ok"), "far_away")
         .when(F.col("pending_balance") > F.col("credit_limit"), "over_limit")
     )
+    not_declined = log.where(F.isnull("status") | ~rules.is_declined())
     return (
-        screen(log.where(F.isnull("status") | ~rules.is_declined()), accounts, policy)
+        screen(not_declined, accounts, policy, partial(salted_lookup, on="card_id"))
         .select("transaction_id", "card_id", "amount", finding.alias("finding"))
         .where("finding IS NOT NULL")
     )

@@ -17,7 +17,6 @@ from cardflow.operators.authorization import (
     card_accounts,
     opening_headroom,
     screen,
-    screen_in_segments,
     set_aside_reason,
 )
 from cardflow.operators.headroom import with_headroom
@@ -46,7 +45,7 @@ def policy_backtest(
     """
     lanes = {policy: f"lane_{n}" for n, policy in enumerate(dict.fromkeys([current, *policies]))}
     segments = Segments.sample(transactions, ["card_id"], EVENT_ORDER)
-    rows = screen_in_segments(transactions, accounts, segments).select(
+    rows = screen(transactions, accounts, join=segments.attach).select(
         *segments.partition_columns,
         *EVENT_ORDER,
         F.when(set_aside_reason().isNull(), to_cents("amount")).alias("cents"),
@@ -103,7 +102,7 @@ def limit_shortfalls(
     ``needed_limit`` is the highest balance reached if only the amount and location rules declined.
     """
     segments = Segments.sample(transactions, ["card_id"], EVENT_ORDER)
-    contenders = _contenders(screen_in_segments(transactions, accounts, segments), policy)
+    contenders = _contenders(screen(transactions, accounts, join=segments.attach), policy)
     return (
         segments.with_running_sum(contenders, "spent", F.col("amount"))
         .withColumn("balance", F.col("current_balance") + F.col("spent"))

@@ -27,6 +27,8 @@ from cardflow.schemas import DECISIONS, TOTAL, TRANSACTIONS
 EVENT_ORDER = ("timestamp", "transaction_id")
 ARRIVAL_ORDER = ("transaction_id",)
 
+_LOOKUP_BY_CARD = partial(lookup, on="card_id")
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -47,22 +49,17 @@ def screen(
     transactions: DataFrame,
     accounts: DataFrame,
     policy: AuthorizationPolicy = STANDARD_AUTHORIZATION,
+    join: Callable[[DataFrame, DataFrame], DataFrame] = _LOOKUP_BY_CARD,
 ) -> DataFrame:
     """Add the account's columns and ``merchant_zip``, and apply the rules that need no balance.
 
-    Their results are ``large_amount`` and ``location_ok``. No row is lost.
+    Their results are ``large_amount`` and ``location_ok``. No row is lost. ``join`` is the left join
+    by card to use; with ``Segments.attach`` the rows can go on to a replay without another shuffle.
     """
-    return _screen(transactions, accounts, partial(lookup, on="card_id"), policy)
-
-
-def screen_in_segments(
-    transactions: DataFrame,
-    accounts: DataFrame,
-    segments: Segments,
-    policy: AuthorizationPolicy = STANDARD_AUTHORIZATION,
-) -> DataFrame:
-    """Like ``screen``, but the rows can go on to a replay without another shuffle."""
-    return _screen(transactions, accounts, segments.attach, policy)
+    located = transactions.withColumn("merchant_zip", zip_code("location"))
+    return join(located, accounts.withColumn("card_known", F.lit(True))).withColumns(
+        {"large_amount": rules.is_large_amount(policy), "location_ok": rules.is_near_home(policy)}
+    )
 
 
 def set_aside_reason() -> Column:
@@ -99,11 +96,8 @@ def authorize(
     * ``status`` and ``pending_balance``: the decision, and the balance just after it.
     """
     segments = Segments.sample(transactions, ["card_id"], order)
-    screened = (
-        screen_in_segments(transactions, accounts, segments, policy)
-        .withColumns({"reason": set_aside_reason(), "_opening": opening_headroom()})
-        .drop("card_known", "current_balance", "home_zip", "merchant_zip")
-    )
+    screened = screen(transactions, accounts, policy, segments.attach)
+    screened = screened.withColumns({"reason": set_aside_reason(), "_opening": opening_headroom()})
     eligible = F.isnull("reason") & ~F.col("large_amount") & F.col("location_ok")
     charge = F.when(eligible, to_cents("amount")).otherwise(0)
     replayed = with_headroom(screened, segments, F.col("_opening"), {"_headroom": charge})
@@ -146,9 +140,7 @@ def explain_declines(
 ) -> DataFrame:
     """Each declined transaction with every rule it broke; ``reason`` names the first of them."""
     judged = authorize(transactions, accounts, policy=policy)
-    first_broken = (
-        F.when(F.col("large_amount"), "amount").when(F.col("far_away"), "location").otherwise("limit")
-    )
+    first_broken = F.when(F.col("large_amount"), "amount").when(F.col("far_away"), "location").otherwise("limit")
     return judged.where(rules.is_declined()).select(
         "transaction_id",
         "card_id",
@@ -158,15 +150,3 @@ def explain_declines(
         "over_limit",
         "available",
     )
-
-
-def _screen(
-    transactions: DataFrame,
-    accounts: DataFrame,
-    join: Callable[[DataFrame, DataFrame], DataFrame],
-    policy: AuthorizationPolicy,
-) -> DataFrame:
-    located = transactions.withColumn("merchant_zip", zip_code("location"))
-    return join(located, accounts.withColumn("card_known", F.lit(True))).withColumns(
-        {"large_amount": rules.is_large_amount(policy), "location_ok": rules.is_near_home(policy)}
-    )

@@ -63,8 +63,9 @@ def key_problems(rows: DataFrame, key: str) -> DataFrame:
 
 def with_unique_key(rows: DataFrame, key: str) -> DataFrame:
     """The typed rows whose key is not null and occurs just once."""
-    repeated = key_problems(rows, key).select(F.col("key_value").alias(key))
-    return lookup(rows.where(F.isnotnull(key)), repeated, key, "left_anti")
+    values = (F.any_value(column).alias(column) for column in rows.columns if column != key)
+    by_key = rows.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("_copies"), *values)
+    return by_key.where("_copies = 1").select(rows.columns)
 
 
 def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -90,27 +91,27 @@ def with_orphan_flag(rows: DataFrame, table: Table, parents: Mapping[str, DataFr
 def count_violations(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
     """One row of counts for typed ``rows`` that carry a ``bad_value`` flag.
 
-    A row counts under each kind of violation that it shows, and once in ``bad_rows``.
+    A row counts once in ``bad_rows``. Foreign keys are checked only for rows with a sound key.
     """
-    by_key = (
-        with_orphan_flag(rows, table, parents)
-        .groupBy(table.key)
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_if("bad_value").alias("bad_values"),
-            F.count_if("is_orphan").alias("orphans"),
-            F.count_if(F.col("bad_value") | F.col("is_orphan")).alias("flawed"),
-        )
-    )
-    with_bad_key = F.when(F.isnull(table.key) | (F.col("rows") > 1), F.col("rows"))
+    foreign_keys = [parent.key for parent in table.parents]
+    has_sound_key = F.isnotnull(table.key) & (F.count("*") == 1)
     counts = {
-        "rows": F.col("rows"),
-        "bad_values": F.col("bad_values"),
-        "bad_keys": with_bad_key,
-        "orphans": F.col("orphans"),
-        "bad_rows": with_bad_key.otherwise(F.col("flawed")),
+        "rows": F.count("*"),
+        "bad_values": F.count_if("bad_value"),
+        "bad_keys": F.when(has_sound_key, 0).otherwise(F.count("*")),
+        "bad_rows": F.when(has_sound_key, F.count_if("bad_value")).otherwise(F.count("*")),
     }
-    return by_key.agg(*(F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items()))
+    by_key = rows.groupBy(table.key).agg(
+        *(count.alias(name) for name, count in counts.items()),
+        *(F.when(has_sound_key, F.max(key)).alias(key) for key in foreign_keys),
+    )
+    by_parents = by_key.groupBy(foreign_keys).agg(*(F.sum(name).alias(name) for name in counts))
+    return (
+        with_orphan_flag(by_parents, table, parents)
+        .withColumn("orphans", F.when(F.col("is_orphan"), F.col("rows")))
+        .withColumn("bad_rows", F.coalesce("orphans", "bad_rows"))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in (*counts, "orphans")))
+    )
 
 
 def _text_fields(rows: DataFrame, table: Table) -> list[Field]:

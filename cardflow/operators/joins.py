@@ -8,7 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.session import shuffle_partitions
+
 _TAG = "_join_tag"
+_SALT = "_join_salt"
+
+# Less frequent keys are joined just the same, only without salt.
+_MAX_SALTED_KEYS = 100
+_MIN_SALTED_ROWS = 100
 
 
 def lookup(
@@ -26,6 +33,28 @@ def lookup(
     return joined.drop(_TAG)
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, on: str, counts: DataFrame | None = None) -> DataFrame:
+    """A left ``lookup`` for rows of which many may be identical copies.
+
+    Copies compress so well that adaptive execution, which goes by bytes, can miss them. So the most
+    frequent keys and the null key are spread by salt.
+
+    Args:
+        counts: the ``row_count`` of at least the repeated keys, if the caller has that anyway.
+    """
+    if counts is None:
+        counts = rows.groupBy(on).agg(F.count("*").alias("row_count"))
+    frequent = counts.where(F.col("row_count") >= _MIN_SALTED_ROWS).orderBy(F.desc("row_count"), on)
+    salted_keys = frequent.limit(_MAX_SALTED_KEYS).agg(F.collect_list(on)).scalar()
+    is_salted = F.isnull(on) | F.array_contains(salted_keys, F.col(on))
+    salts = F.when(is_salted, shuffle_partitions(rows.sparkSession)).otherwise(1)
+
+    # Unlike a random number, the partition's number is the same when a task is run again.
+    spread = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    copied = table.withColumn(_SALT, salts - 1).withColumn(_SALT, F.explode(F.sequence(F.lit(0), _SALT)))
+    return lookup(spread, copied, [on, _SALT]).drop(_SALT)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

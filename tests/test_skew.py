@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cardflow.operators.joins import lookup
+from cardflow.operators.joins import lookup, salted_lookup
 from cardflow.operators.segments import SEGMENT, Segments
 from tests.support import final_plan, numbers, rows_of
 
@@ -75,3 +75,12 @@ def test_a_lookup_between_aggregations_still_splits_its_hot_key(spark, configure
     joined = lookup(rows, rows.groupBy("key").count(), "key", "inner")
     result = joined.groupBy("key").agg(F.max(F.col("noise") % F.col("count")).alias("x")).agg(F.sum("x"))
     assert "skew=true" in final_plan(result)
+
+
+def test_a_salted_lookup_spreads_identical_copies_and_loses_no_match(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(90_000, numPartitions=8).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    joined = salted_lookup(rows, spark.range(60_000).selectExpr("id AS key", "id + 1 AS label"), "key")
+    by_key = joined.withColumn("task", F.spark_partition_id()).groupBy(F.sign("key"))
+    nulls, copies, singles = rows_of(by_key.agg(F.count("*"), F.count("label"), F.count_distinct("task") > 2))
+    assert (nulls[1:], copies[1:], singles[1:]) == ((30_000, 0, True), (30_000, 30_000, True), (30_000, 20_000, True))
