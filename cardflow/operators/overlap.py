@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.operators.joins import lookup
@@ -29,30 +29,37 @@ def overlapping_pairs(memberships: DataFrame, min_shared: int, block_size: int =
     held = scratch.materialize(held.select("member", "item"))
     met = _count_meetings(sized.join(held, ["member", "item"], "left_anti"), block_size)
 
-    held_by_item = held.groupBy("item").agg(F.collect_list("member"))
-    met = lookup(met, held_by_item.toDF("a", "held_a"), "a")
-    met = lookup(met, held_by_item.toDF("b", "held_b"), "b")
-    # An item that holds nobody back has no wide member, so then there is nothing to check.
-    checks = F.concat(
-        F.transform("held_a", lambda member: F.struct(member.alias("member"), F.col("b").alias("item"))),
-        F.transform(
-            F.array_except("held_b", "held_a"),
-            lambda member: F.struct(member.alias("member"), F.col("a").alias("item")),
-        ),
-    )
-    hopeful = met.withColumn("checks", checks).where(
-        F.col("shared") + F.zeroifnull(F.array_size("checks")) >= min_shared
-    )
-    checked = lookup(
-        hopeful.select("a", "b", "shared", F.inline_outer("checks")), wide, ["member", "item"]
-    )
+    hopeful = _with_checks(met, held).where(F.col("shared") + F.size("checks") >= min_shared)
+    hopeful = scratch.materialize(hopeful)
+    confirmed = lookup(hopeful.select("a", "b", F.inline("checks")), wide, ["member", "item"], "left_semi")
     return (
-        checked.groupBy("a", "b")
-        .agg((F.max("shared") + F.count("width")).alias("shared"))
+        hopeful.drop("checks")
+        .unionByName(confirmed.select("a", "b", F.lit(1).alias("shared")))
+        .groupBy("a", "b")
+        .agg(F.sum("shared").alias("shared"))
         .where(F.col("shared") >= min_shared)
     )
 
 
+def _with_checks(met: DataFrame, held: DataFrame) -> DataFrame:
+    """Count the members that both items held back. One that only one did must be checked for the other."""
+    held_by_item = held.groupBy("item").agg(F.collect_list("member"))
+    for side in "ab":
+        met = lookup(met, held_by_item.toDF(side, f"held_{side}"), side)
+    held_a, held_b = F.coalesce("held_a", F.array()), F.coalesce("held_b", F.array())
+
+    def checks(members: Column, item: str) -> Column:
+        return F.transform(members, lambda member: F.struct(member.alias("member"), F.col(item).alias("item")))
+
+    only_a, only_b = F.array_except(held_a, held_b), F.array_except(held_b, held_a)
+    return met.select(
+        "a",
+        "b",
+        (F.col("shared") + F.size(F.array_intersect(held_a, held_b))).alias("shared"),
+        F.concat(checks(only_a, "b"), checks(only_b, "a")).alias("checks"),
+    )
+
+
 def _count_meetings(memberships: DataFrame, block_size: int) -> DataFrame:
     """Count the members in which two items meet. The work is dealt out by small blocks of items."""
     blocks = (

@@ -76,10 +76,18 @@ class AppendSink:
     def read(self, before: int | None = None) -> DataFrame:
         return self._folders.read(self._folders.newest_first(before))
 
+    def read_near(self, rows: DataFrame, column: str, before: int, margin: int = 0) -> DataFrame:
+        """The stored rows within the range that ``rows`` span in a number column.
+
+        If the column rises with time, Parquet's statistics spare the scan all older history.
+        """
+        low, high = rows.agg(F.min(column) - margin, F.max(column) + margin).first()
+        return self.read(before).where(F.col(column).between(low, high))
+
     def unseen(self, rows: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
         """Those of the rows, which must differ in ``keys``, that no earlier batch holds."""
         # With the batch on the right, Spark can broadcast a small one and not shuffle the history.
-        seen = self.read(before).join(rows, list(keys), "left_semi")
+        seen = self.read_near(rows, keys[0], before).join(rows, list(keys), "left_semi")
         return rows.join(seen, list(keys), "left_anti")
 
 

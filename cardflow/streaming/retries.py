@@ -43,9 +43,9 @@ class DeclineRetries(StreamJob):
 
         slot = F.floor(F.col("second") / self._max_gap)
         touched = new.select(*_PLACE, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-        stored = self._attempts.read(before=batch_id).withColumn("slot", slot)
-        nearby = lookup(stored, touched.distinct(), [*_PLACE, "slot"], "left_semi").drop("slot")
-        with kept(nearby) as old:
+        stored = self._attempts.read_near(new, "second", batch_id, margin=self._max_gap)
+        nearby = lookup(stored.withColumn("slot", slot), touched.distinct(), [*_PLACE, "slot"], "left_semi")
+        with kept(nearby.drop("slot")) as old:
             pairs = next_retries(new.unionByName(old))
             self._pairs.append(batch_id, pairs.where(F.col("gap_seconds") <= self._max_gap))
 

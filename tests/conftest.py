@@ -14,22 +14,29 @@ settings.register_profile("repeatable", deadline=None, derandomize=True, databas
 settings.load_profile("repeatable")
 
 
+# Tiny tables are quickest with small buffers, few files and only the JVM's fast compiler.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+_SETTINGS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.leafNodeDefaultParallelism": "2",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+    # A zone with daylight saving shows up any result that depends on the session's zone.
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(folder / "warehouse"),
-            "spark.ui.showConsoleProgress": "false",
-            # A zone with daylight saving shows up any result that depends on the session's zone.
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            f" -Dderby.system.home={folder}",
-        },
-    )
+    folders = {
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.driver.extraJavaOptions": f"{_JVM_OPTIONS} -Dderby.system.home={folder}",
+    }
+    session = build_session("local[*]", _SETTINGS | folders)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
