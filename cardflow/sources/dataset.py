@@ -27,14 +27,10 @@ class Dataset:
         """The latest delivery of a table: split into text fields, and not checked yet."""
         return self.read(table.as_text(raw_name(table)))
 
-    def stream(self, table: Table, max_batch_bytes: int = 64 << 30) -> DataFrame:
-        """The table's files as a stream of bounded batches, in no particular order."""
+    def stream(self, table: Table) -> DataFrame:
+        """The table as a stream. What is stored already forms one batch, the cheapest way to backfill."""
         # The braces make the name a pattern, which a stream accepts for a single file too.
-        return (
-            self.spark.readStream.schema(table.ddl)
-            .option("maxBytesPerTrigger", max_batch_bytes)
-            .parquet(f"{self.folder}/{{{table.name}.parquet}}")
-        )
+        return self.spark.readStream.schema(table.ddl).parquet(f"{self.folder}/{{{table.name}.parquet}}")
 
     @property
     def customers(self) -> DataFrame:

@@ -115,6 +115,17 @@ def test_a_publish_that_stops_after_its_commit_is_completed_on_opening(spark, tm
     assert len(reopened.superseded_folders()) == 1
 
 
+def test_files_served_in_place_outlive_a_replace_and_a_reset(spark, store, tmp_path):
+    path = str(tmp_path / "input")
+    frame(spark, CUSTOMERS, [{"customer_id": 1}]).write.parquet(path)
+    store.serve({CUSTOMERS: path})
+    store.replace({CUSTOMERS: store.read(CUSTOMERS).withColumn("customer_id", F.col("customer_id") + 1)})
+    assert rows_of(store.read(CUSTOMERS), "customer_id") == [(2,)]
+    store.serve({CUSTOMERS: path})
+    store.reset()
+    assert rows_of(spark.read.parquet(path), "customer_id") == [(1,)]
+
+
 def test_a_writer_cannot_undo_a_commit_that_it_has_not_seen(spark, tmp_path):
     first, second = open_catalog(spark, tmp_path), open_catalog(spark, tmp_path)
     first.replace({CUSTOMERS: frame(spark, CUSTOMERS, [{"customer_id": 1}])})
