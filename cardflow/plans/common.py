@@ -33,4 +33,4 @@ def result_folder(spark: SparkSession) -> CsvFolder:
 
 def _spread(rows: DataFrame) -> DataFrame:
     """One task has to read all of a CSV file, so a table that is stored as one is exported as several."""
-    return rows.hint("rebalance", rows.columns[0]) if len(rows.inputFiles()) == 1 else rows
+    return rows.hint("rebalance") if len(rows.inputFiles()) == 1 else rows
