@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from typing import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.llm.arrays import BLOCK_BYTES, Texts
@@ -30,10 +31,22 @@ class Workspace(Scratch):
         finally:
             settings.set(_SHUFFLE_CLEANUP, before)
 
+    def ranked(self, rows: DataFrame, order: Column) -> DataFrame:
+        """Add each row's ``rank`` from 0. The sort is distributed, and only its tasks' counts meet."""
+        placed = self.materialize(rows.orderBy(order).withColumn("rank", F.monotonically_increasing_id()))
+        placed = placed.withColumns({"task": F.shiftright("rank", 33), "rank": F.col("rank") % (1 << 33)})
+        earlier = F.sum("count").over(Window.orderBy("task")) - F.col("count")
+        tasks = placed.groupBy("task").count().select("task", earlier.alias("earlier"))
+        return placed.join(tasks, "task").withColumn("rank", F.expr("rank + earlier")).drop("task", "earlier")
+
 
 def stream_udf(transform: Callable[[Iterator], Iterator[pa.Array]], data_type: str) -> Callable[..., Column]:
-    """A column function that runs ``transform`` once per task, over all its Arrow arrays in order."""
-    return F.arrow_udf(lambda arrays: transform(arrays), data_type, F.ArrowUDFType.SCALAR_ITER)
+    """A function of one column that runs ``transform`` once per task, over all its Arrow arrays in order."""
+
+    def stream(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return transform(arrays)
+
+    return F.arrow_udf(stream, data_type)
 
 
 def map_texts(transform: Callable[[Texts], pa.Array], data_type: str, block_bytes: int = BLOCK_BYTES) -> Column:
@@ -48,7 +61,7 @@ def map_texts(transform: Callable[[Texts], pa.Array], data_type: str, block_byte
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns. It is computed once, however often they are used."""
-    name = _unused_name(rows)
+    name = unused_name(rows)
     rows = rows.withColumn(name, struct)
     return rows.drop(*rows.schema[name].dataType.names).select("*", F.inline(F.array(name))).drop(name)
 
@@ -69,15 +82,16 @@ def attach(rows: DataFrame, key: Column, facts: DataFrame, how: str = "left", di
     Args:
         distinct: keep only one of the rows that share a key.
     """
-    name = _unused_name(rows)
+    name = unused_name(rows, facts)
     keyed = rows.withColumn(name, key).drop(*facts.drop("key").columns)
     if distinct:
         keyed = keyed.dropDuplicates([name])
     return keyed.join(facts.withColumnRenamed("key", name), name, how).drop(name)
 
 
-def _unused_name(rows: DataFrame) -> str:
-    name, taken = "_key", {column.lower() for column in rows.columns}
+def unused_name(*tables: DataFrame) -> str:
+    """A name for a working column."""
+    name, taken = "_key", {column.lower() for table in tables for column in table.columns}
     while name in taken:
         name += "_"
     return name
