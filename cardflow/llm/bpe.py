@@ -12,6 +12,7 @@ import heapq
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -91,9 +92,14 @@ class Vocabulary:
         """The text of a list of ids. Null is empty, unknown ids are skipped, and invalid UTF-8 is replaced."""
         return stream_udf(self.decode_batches, "string")(ids)
 
-    def round_trip(self, ids: Column | str) -> Column:
-        """``n_tokens``, ``ids_sha256`` of the ids as little-endian 32-bit integers, and ``decoded_sha256``."""
-        return stream_udf(self._digest_batches, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")(ids)
+    def round_trip(self, text: Column | str, keep_ids: bool = False) -> Column:
+        """Encode a text and decode it again, in one Python worker.
+
+        The fields are ``n_tokens``, ``ids_sha256`` of the ids as little-endian 32-bit integers,
+        ``decoded_sha256``, and if asked for the ``token_ids`` themselves.
+        """
+        fields = "n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>" * keep_ids
+        return stream_udf(partial(self._digest_batches, keep_ids), fields)(self.encode(text))
 
     def encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
         encoder = _Encoder(self)
@@ -112,13 +118,14 @@ class Vocabulary:
         edges = spelled.offsets[list_offsets(lists)]
         return [str(spelled.data[start:stop], "utf-8", "replace") for start, stop in pairwise(edges)]
 
-    def _digest_batches(self, batches: Iterator[pa.ListArray]) -> Iterator[pa.StructArray]:
+    def _digest_batches(self, keep_ids: bool, batches: Iterator[pa.ListArray]) -> Iterator[pa.StructArray]:
         for lists in _in_blocks(batches):
             ids, offsets = lists.flatten().to_numpy().astype("<u4"), list_offsets(lists)
             yield struct_array(
                 n_tokens=np.diff(offsets),
                 ids_sha256=pa.array([hashlib.sha256(ids[start:stop]).hexdigest() for start, stop in pairwise(offsets)]),
                 decoded_sha256=pa.array([hashlib.sha256(text.encode()).hexdigest() for text in self._decode(lists)]),
+                **({"token_ids": lists} if keep_ids else {}),
             )
 
 
@@ -127,9 +134,9 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.withColumn("token_ids", vocabulary.encode("text"))
 
 
-def audit_round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def audit_round_trip(docs: DataFrame, vocabulary: Vocabulary, keep_ids: bool = False) -> DataFrame:
     """Encode and decode each row's text, and add the fields of ``Vocabulary.round_trip``."""
-    return with_fields(docs, vocabulary.round_trip(vocabulary.encode("text")))
+    return with_fields(docs, vocabulary.round_trip("text", keep_ids))
 
 
 class PairIndex:

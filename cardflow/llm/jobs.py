@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 
 from cardflow.llm import bpe, mixing, near_duplicates, quality, suffix_dedup, token_counts
 from cardflow.llm.corpus import Corpus
+from cardflow.llm.labels import held_out
+from cardflow.llm.language_model import LanguageModel
+from cardflow.llm.neighbors import NeighborGraph
+from cardflow.llm.toxicity import ToxicityModel
 
 SOURCE_WEIGHTS = (5, 2, 1)
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 2048
+LANGUAGE_MODEL_FOLDS = 5
+QUERY_EVERY = 20
+NEIGHBORS = 20
+TOXICITY_FOLDS = 3
+TOXIC_SCORE = 0.7
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +53,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a recurrent model and a unigram model of four fifths of them."""
+    docs = Corpus(spark, data_dir).texts.withColumn("held_out", held_out(LANGUAGE_MODEL_FOLDS))
+    model = LanguageModel.fit(docs.where("NOT held_out"))
+    scored = model.score(docs).withColumn("train_tokens", F.lit(model.tokens).cast("bigint"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every embedding whose id is divisible by 20."""
+    embeddings = Corpus(spark, data_dir).read("embeddings")
+    return NeighborGraph.build(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBORS)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one that stays."""
     return near_duplicates.find_near_duplicates(Corpus(spark, data_dir).texts).drop("text")
@@ -52,3 +75,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
     return bpe.audit_round_trip(Corpus(spark, data_dir).texts, bpe.Vocabulary.load(TRAINING_TOKENIZER)).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of a third of them."""
+    corpus, unseen = Corpus(spark, data_dir), held_out(TOXICITY_FOLDS)
+    scored = ToxicityModel.fit(corpus.texts, corpus.read("labels").where(~unseen)).score(corpus.texts)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scored.select("doc_id", unseen.alias("held_out"), "score", predicted.alias("predicted"))
