@@ -65,7 +65,7 @@ class Chunk:
 
 @dataclass(frozen=True)
 class Encoded:
-    """Where a chunk's pieces start within it, and the number of tokens before each piece and after the last."""
+    """Where a chunk's pieces start within it, and a running count of tokens before each and after the last."""
 
     chunk: Chunk
     starts: np.ndarray
@@ -80,10 +80,8 @@ class Encoded:
             starts = starts[starts <= chunk.stop - guard][:-_UNSURE_PIECES]
         return starts
 
-    def count(self, start: int, stop: int) -> int:
-        """The number of tokens between two boundaries."""
-        first, last = self.starts.searchsorted([start - self.chunk.start, stop - self.chunk.start])
-        return int(self.tokens[last] - self.tokens[first])
+    def tokens_before(self, boundary: int) -> int:
+        return int(self.tokens[self.starts.searchsorted(boundary - self.chunk.start)] - self.tokens[0])
 
 
 class OffsetEncoder:
@@ -181,12 +179,12 @@ def _splice(encoder: OffsetEncoder, chunks: Iterator[Encoded], overlap_bytes: in
             ours = left.stable_boundaries(encoder.guard)
             common = np.intersect1d(ours[ours >= max(position, right.chunk.start)], theirs, assume_unique=True)
             if len(common):
-                total += left.count(position, common[0])
+                total += left.tokens_before(common[0]) - right.tokens_before(common[0])
                 left, position, overlap = right, common[0], overlap_bytes
             else:
                 [left] = encoder.encode([Chunk.cut(left.chunk.text, left.chunk.start, left.chunk.stop + overlap)])
                 overlap *= 2
-    return total + left.count(position, left.chunk.stop)
+    return total + left.tokens_before(left.chunk.stop)
 
 
 def _next_character(text: np.ndarray, position: int) -> int:
