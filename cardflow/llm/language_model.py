@@ -33,6 +33,9 @@ _SHAPES = 8
 _LAST_BYTE_KINDS = (b".!?", b",;:", b"0123456789\"#$%&'()*+-/<=>@[\\]^_`{|}~")
 _END_TOKEN = 0
 
+# This bounds the number of tokens that compete in the one task that picks the most frequent.
+_LEAST_SHIPPED_SHARE = 1e-7
+
 _TOKENIZE_BYTES = 1 << 18
 _GROUP_BYTES = 16 << 20
 
@@ -142,7 +145,8 @@ def tokenize(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def _lexicon(counts: DataFrame, by_shape: np.ndarray, training: Training) -> Lexicon:
     order = (F.col("token") != _END_TOKEN, F.desc("count"), "token")
-    head = counts.orderBy(*order).limit(max(training.shipped_counts, training.shortlist)).toArrow()
+    frequent = counts.where((F.col("count") >= _LEAST_SHIPPED_SHARE * by_shape[:, 0].sum()) | ~order[0])
+    head = frequent.orderBy(*order).limit(max(training.shipped_counts, training.shortlist)).toArrow()
     tokens, frequencies = head["token"].to_numpy(), head["count"].to_numpy()
     totals = by_shape[:, 0] + SMOOTHING * (by_shape[:, 1] + 1)
     np.subtract.at(totals, tokens[: training.shortlist] % _SHAPES, frequencies[: training.shortlist] + SMOOTHING)
@@ -200,7 +204,8 @@ def _score_batches(network: Network, lexicon: Lexicon, batches: Iterator[pa.Arra
     def look_up(block: Texts) -> tuple[np.ndarray, ...]:
         tokens, offsets = tokenize(block)
         ranks = index.get_indexer(tokens)
-        symbols, logs, rare = _symbols(tokens, ranks, lexicon.shortlist), log_counts[ranks], np.flatnonzero(ranks < 0)
+        symbols, logs = _symbols(tokens, ranks, lexicon.shortlist), log_counts[ranks]
+        rare = np.flatnonzero(logs == log_counts[-1])
         within_shapes = run_sums((logs - log_totals[symbols]) * (symbols >= lexicon.shortlist), offsets)
         n_rare = np.diff(np.searchsorted(rare, offsets))
         return symbols, np.diff(offsets), run_sums(logs, offsets), within_shapes, tokens[rare], n_rare
