@@ -1,4 +1,4 @@
-"""Ranking charges by how little they resemble their card's others. It needs no labels."""
+"""Ranking transactions by how little they resemble their card's others. It needs no labels."""
 
 from __future__ import annotations
 
@@ -8,29 +8,31 @@ from pyspark.sql import functions as F
 from cardflow.functions.text import comparable, region
 from cardflow.operators.joins import lookup
 from cardflow.operators.segments import Segments
-from cardflow.operators.selection import charges
 from cardflow.sources.scratch import Scratch, materialize
 
+_SIDES = {"charge": "amount >= 0", "credit": "amount < 0"}
 _HABITS = ("time", "place", "merchant")
 _SURPRISES = {aspect: f"{aspect}_surprise" for aspect in ("amount", *_HABITS)}
 _HOURS_PER_DAYPART = 4
-# A card's own history counts as much as its peers' once it has this many other charges.
-_PRIOR_CHARGES = 10
+# A card's own history counts as much as its peers' once it has this many other transactions.
+_PRIOR_ROWS = 10
 # Keeps a card that is always charged one amount from raising an alarm over a cent.
 _MIN_LOG_VARIANCE = 0.01
 # Degrees of freedom of the heavy-tailed distribution that amounts are measured against.
 _TAIL_DEGREES = 8
 
 
-def score_unusual_charges(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Score every charge that has a card, and number them in ``rank_no``, most unusual first.
+def score_unusual(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Score every transaction that has a card, and number them in ``rank_no``, most unusual first.
 
     The amount, the part of the day, the region and the merchant each get a surprise: the negative
-    logarithm of how likely the value is, given the card's other charges. A card with few leans on
-    its peers, the cards of the same home region. ``score`` is the sum of the four, and
-    ``main_reason`` the one that is furthest above its average over all charges.
+    logarithm of how likely the value is, given the card's other transactions, or 0 for a null.
+    Charges are measured against charges and credits against credits, and both very large and very
+    small amounts surprise. A card with few rows leans on its peers, the cards of the same home
+    region. ``score`` is the sum of the four, and ``main_reason`` the one that is furthest above its
+    average over all rows.
     """
-    rows = charges(transactions.where("card_id IS NOT NULL")).select(
+    rows = transactions.where("card_id IS NOT NULL").select(
         "transaction_id",
         "card_id",
         "amount",
@@ -56,9 +58,12 @@ def score_unusual_charges(transactions: DataFrame, accounts: DataFrame) -> DataF
 
 
 def _card_profiles(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per card, the count, sum and sum of squares of its log amounts, and the same for its peers."""
-    size = F.log("amount")
-    sums = {"charges": F.count("*"), "sizes": F.sum(size), "squares": F.sum(size * size)}
+    """Per card, its rows and each side's count, sum and sum of squares of sizes; the same for its peers."""
+    sums = {"rows": F.count("*")}
+    for side, is_on_side in _SIDES.items():
+        size = F.when(F.expr(is_on_side), _size())
+        moments = {"rows": F.count(size), "sizes": F.sum(size), "squares": F.sum(size * size)}
+        sums |= {f"{side}_{name}": F.zeroifnull(value) for name, value in moments.items()}
     cards = (
         rows.groupBy("card_id")
         .agg(*(value.alias(name) for name, value in sums.items()))
@@ -74,7 +79,7 @@ def _habit_surprises(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     own = rows.unpivot("card_id", list(_HABITS), "habit", "value").dropna().groupBy("card_id", "habit", "value").count()
     own = lookup(own, profiles, "card_id", "inner")
     common = own.groupBy("value", "habit", "peers").agg(F.sum("count").alias("peer_count"))
-    chance = _blend(F.col("count") - 1, "peer_count")
+    chance = _blend(F.col("count") - 1, "peer_count", "rows")
     return lookup(own, common, ["value", "habit", "peers"]).select(
         "card_id", "habit", "value", (-F.log(chance)).alias("surprise")
     )
@@ -88,7 +93,7 @@ def _with_surprises(rows: DataFrame, profiles: DataFrame, habits: DataFrame) ->
     profiled = lookup(rows, profiles.join(routines, "card_id", "left"), "card_id").select(
         *rows.columns,
         "customer_id",
-        _amount_surprise().alias("amount_surprise"),
+        F.coalesce(*map(_amount_surprise, _SIDES), F.lit(0.0)).alias("amount_surprise"),
         F.expr("zeroifnull(routine['time' || time]) AS time_surprise"),
         F.expr("zeroifnull(routine['place' || place]) AS place_surprise"),
     )
@@ -99,17 +104,21 @@ def _with_surprises(rows: DataFrame, profiles: DataFrame, habits: DataFrame) ->
     )
 
 
-def _blend(own_sum: Column, peer_sum: str) -> Column:
-    """A mean over the card's other charges, filled up with some of its peers'."""
-    peer_mean = F.col(peer_sum) / F.col("peer_charges")
-    return (own_sum + _PRIOR_CHARGES * peer_mean) / (F.col("charges") - 1 + _PRIOR_CHARGES)
+def _blend(own_sum: Column, peer_sum: str, rows: str) -> Column:
+    """A mean over the card's other rows, filled up with some of its peers'."""
+    peer_mean = F.try_divide(peer_sum, f"peer_{rows}")
+    return (own_sum + _PRIOR_ROWS * peer_mean) / (F.col(rows) - 1 + _PRIOR_ROWS)
 
 
-def _amount_surprise() -> Column:
-    """How far the log amount is above the usual, on a Student's t scale. Small ones get 0."""
-    size = F.log("amount")
-    mean = _blend(F.col("sizes") - size, "peer_sizes")
-    square = _blend(F.col("squares") - size * size, "peer_squares")
+def _size() -> Column:
+    return F.log1p(F.abs("amount"))
+
+
+def _amount_surprise(side: str) -> Column:
+    """How far the size is from the usual, on a Student's t scale; null unless the amount is on this side."""
+    size = _size()
+    mean = _blend(F.col(f"{side}_sizes") - size, f"peer_{side}_sizes", f"{side}_rows")
+    square = _blend(F.col(f"{side}_squares") - size * size, f"peer_{side}_squares", f"{side}_rows")
     variance = F.greatest(square - mean * mean, F.lit(_MIN_LOG_VARIANCE))
-    excess = F.greatest(size - mean, F.lit(0.0))
-    return (_TAIL_DEGREES + 1) / 2 * F.log1p(excess * excess / variance / _TAIL_DEGREES)
+    surprise = (_TAIL_DEGREES + 1) / 2 * F.log1p((size - mean) ** 2 / variance / _TAIL_DEGREES)
+    return F.when(F.expr(_SIDES[side]), surprise)

@@ -41,6 +41,6 @@ def forecast_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All charges, ranked by how unusual their amount, time, place and merchant are for the card."""
+    """All transactions with a card, ranked by how unusual their amount, time, place and merchant are."""
     data = Dataset(spark, data_dir)
-    return anomalies.score_unusual_charges(data.transactions, card_accounts(data.cards, data.customers))
+    return anomalies.score_unusual(data.transactions, card_accounts(data.cards, data.customers))

@@ -6,8 +6,11 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from cardflow.schemas import DECISION_LOG, DELIVERY_TABLES
+
 # These make tiny tables take the paths of huge ones: cut groups, shuffled joins and many batches.
 AS_IF_LARGE = {
     "spark.cardflow.minSegmentRows": "2",
@@ -39,6 +42,13 @@ def arrow_table(table, rows):
     return pa.table({field.name: column(field) for field in table.fields})
 
 
+def write_tables(folder, contents):
+    """Store rows given as dicts by table, as the jobs expect them. The other tables are empty."""
+    for table in (*DELIVERY_TABLES, DECISION_LOG):
+        pq.write_table(arrow_table(table, contents.get(table, [])), folder / f"{table.name}.parquet")
+    return str(folder)
+
+
 def frame(spark, table, rows):
     return spark.createDataFrame(arrow_table(table, list(rows)), table.ddl)
 

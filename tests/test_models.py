@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from cardflow.plans.common import HOLDOUT_PERIOD, TRAINING_PERIOD
 from cardflow.plans.common_sql import DECIDED, KEYED_LOG, MERCHANT, region_of
 from cardflow.schemas import CARDS, CUSTOMERS, TRANSACTIONS
 from cardflow.sources.dataset import Dataset
-from tests.support import assert_matches_sql, at, frame, rows_of, run_sql
+from tests.support import assert_matches_sql, at, frame, rows_of, run_sql, write_tables
 
 LABELED = f"SELECT *, status = 'declined' AS declined FROM ({KEYED_LOG}) WHERE {DECIDED}"
 
@@ -168,8 +169,23 @@ def test_charges_that_break_a_cards_habits_rank_first(spark):
     rows += [usual(card, 99) | change for card, change in enumerate(departures.values())]
     rows += [{"transaction_id": -1, "card_id": 5, "amount": 25}, {"transaction_id": -2, "amount": 9000}]
     accounts = card_accounts(frame(spark, CARDS, [{"card_id": 0}]), frame(spark, CUSTOMERS, []))
-    scored = anomalies.score_unusual_charges(frame(spark, TRANSACTIONS, rows), accounts)
+    scored = anomalies.score_unusual(frame(spark, TRANSACTIONS, rows), accounts)
 
     ranked = rows_of(scored.where("score >= 0"), "rank_no", "transaction_id", "main_reason")
     assert [rank for rank, _, _ in ranked] == list(range(1, len(rows)))
     assert {key: reason for _, key, reason in ranked[:4]} == {n * 100 + 99: name for n, name in enumerate(departures)}
+
+
+def test_every_row_with_a_card_is_ranked_and_planted_ones_come_early(spark, data_root, tmp_path):
+    tables = {t: pq.read_table(data_root / "sf0.01" / f"{t.name}.parquet").to_pylist() for t in (CARDS, CUSTOMERS)}
+    given = pq.read_table(data_root / "sf0.01" / f"{TRANSACTIONS.name}.parquet").to_pylist()
+    # A card, a refund and a card-testing charge made up for the test.
+    habits = {"card_id": -1, "merchant_name": "Shop", "location": "XB 11513", "timestamp": at(0)}
+    added = [habits | {"transaction_id": -n, "amount": 80 + n % 9} for n in range(10, 400)]
+    added += [habits | {"transaction_id": -1, "amount": -3000, "merchant_name": "Stranger", "location": "XJ 95907"}]
+    added += [habits | {"transaction_id": -2, "amount": "0.01", "merchant_name": "Tester"}]
+    data_dir = write_tables(tmp_path, tables | {TRANSACTIONS: given + added})
+
+    ranks = dict(rows_of(learning.score_unusual_transactions(spark, data_dir), "transaction_id", "rank_no"))
+    assert set(ranks) == {row["transaction_id"] for row in given + added if row["card_id"] is not None}
+    assert max(ranks[-1], ranks[-2]) < len(ranks) / 100
