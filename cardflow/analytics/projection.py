@@ -92,17 +92,18 @@ def _cut_within_rows(holdings: DataFrame, policy: SettlementPolicy) -> DataFrame
         return F.when(old["moving"], new).otherwise(old)
 
     # While anything moves, the largest limit loses at least two thirds of the mildest cut, in spite
-    # of rounding. So it has stopped moving within this many steps.
+    # of rounding. So it has stopped moving within this many steps. That is checked all the same.
     mildest_cut = float(1 - max(factor for _, factor in policy.limit_cuts))
     largest = F.array_max(F.transform("limits", lambda held: F.abs(held["limit"])))
     enough_steps = F.ceil(F.log1p(F.zeroifnull(largest) / 50) * 1.5 / mildest_cut) + 2
 
     start = state(F.col("limits"), F.col("final_limit"), F.col("rounds"), F.lit(True))
     known_limits = F.collect_list(F.when(F.isnotnull("limit"), F.struct("limit", "cards")))
+    rounds = F.when(F.col("end.moving"), F.raise_error("A limit is still being cut")).otherwise(F.col("end.count"))
     return (
         _customer_totals(holdings, known_limits.alias("limits"))
         .withColumn("end", F.aggregate(F.sequence(F.lit(1), enough_steps), start, settle_once))
-        .withColumns({"rounds": F.col("end.count"), "final_limit": F.col("end.total")})
+        .withColumns({"rounds": rounds, "final_limit": F.col("end.total")})
         .select(*_RESULT)
     )
 

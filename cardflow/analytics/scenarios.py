@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from cardflow.operators.authorization import (
     set_aside_reason,
 )
 from cardflow.operators.headroom import with_headroom
-from cardflow.operators.joins import lookup
+from cardflow.operators.joins import lookup, union_all
 from cardflow.operators.segments import Segments
 from cardflow.policy import (
     STANDARD_AUTHORIZATION,
@@ -99,20 +100,36 @@ def limit_shortfalls(
 ) -> DataFrame:
     """The cards that run into their limit, when they first do, and the limit they would have needed.
 
-    ``needed_limit`` is the highest balance reached if only the amount and location rules declined.
+    ``needed_limit`` is the lowest higher limit under which nothing is declined for the limit. A higher
+    limit also admits amounts that were too large before, so it is raised to the peak balance again and
+    again, until the peak stays within it.
     """
     segments = Segments.sample(transactions, ["card_id"], EVENT_ORDER)
-    contenders = _contenders(screen(transactions, accounts, join=segments.attach), policy)
-    return (
-        segments.with_running_sum(contenders, "spent", F.col("amount"))
-        .withColumn("balance", F.col("current_balance") + F.col("spent"))
-        .where("balance > credit_limit")
-        .groupBy("card_id", "credit_limit")
-        .agg(
-            F.max("balance").cast(TOTAL).alias("needed_limit"),
-            F.min_by("transaction_id", F.struct(*EVENT_ORDER)).alias("first_declined_id"),
+    scratch = Scratch(transactions.sparkSession)
+
+    def overruns(rows: DataFrame, terms: DataFrame) -> DataFrame:
+        join = partial(segments.attach, how="inner")
+        contenders = _contenders(screen(rows, terms, join=join), policy)
+        return (
+            segments.with_running_sum(contenders, "spent", F.col("amount"))
+            .withColumn("balance", F.col("current_balance") + F.col("spent"))
+            .where("balance > credit_limit")
+            .groupBy("card_id", "credit_limit", "current_balance", "home_zip")
+            .agg(
+                F.max("balance").cast(TOTAL).alias("needed_limit"),
+                F.min_by("transaction_id", F.struct(*EVENT_ORDER)).alias("first_declined_id"),
+            )
         )
-    )
+
+    passes = [scratch.materialize(overruns(transactions, accounts))]
+    short = lookup(transactions, passes[0], "card_id", "left_semi")
+    short = scratch.materialize(short.select("card_id", *EVENT_ORDER, "amount", "location"))
+    while not passes[-1].isEmpty():
+        raised = passes[-1].selectExpr("card_id", "needed_limit AS credit_limit", "current_balance", "home_zip")
+        passes.append(scratch.materialize(overruns(short, raised)))
+    needed = union_all(passes).groupBy("card_id").agg(F.max("needed_limit").alias("needed_limit"))
+    first = passes[0].drop("needed_limit").join(needed, "card_id")
+    return first.select("card_id", "credit_limit", "needed_limit", "first_declined_id")
 
 
 def monthly_cycles(

@@ -45,14 +45,21 @@ WHERE arrival.status <> event.status
 """
 
 LIMIT_SHORTFALLS = f"""
-WITH RECURSIVE {decided("decisions", "card_transactions")}
-SELECT card_id, credit_limit, max(unlimited_balance)::DECIMAL(18, 2) AS needed_limit,
-       arg_min(transaction_id, step) FILTER (over_limit) AS first_declined_id
-FROM (
-    SELECT *, current_balance + sum(amount) OVER (PARTITION BY card_id ORDER BY step) AS unlimited_balance
-    FROM decisions WHERE NOT large_amount AND NOT far_away
+WITH RECURSIVE {decided("decisions", "card_transactions")},
+tried(card_id, tried_limit) AS (
+    SELECT DISTINCT card_id, credit_limit::DECIMAL(18, 2) FROM decisions
+    UNION ALL
+    SELECT card_id, max(reached)::DECIMAL(18, 2)
+    FROM (
+        SELECT card_id, tried_limit, current_balance + sum(amount) OVER (PARTITION BY card_id ORDER BY step) AS reached
+        FROM decisions JOIN tried USING (card_id) WHERE 2 * abs(amount) < tried_limit AND NOT far_away
+    )
+    WHERE reached > tried_limit GROUP BY card_id
 )
-GROUP BY ALL HAVING bool_or(over_limit)
+SELECT card_id, credit_limit, max(tried_limit) AS needed_limit, arg_min(transaction_id, step) AS first_declined_id
+FROM decisions JOIN tried USING (card_id)
+WHERE over_limit AND NOT large_amount AND NOT far_away
+GROUP BY ALL
 """
 
 
