@@ -4,13 +4,15 @@ import os
 from pathlib import Path
 
 import pytest
-from hypothesis import settings
+from hypothesis import Phase, settings
 
 from cardflow.session import build_session
 from tests.awkward_data import write_awkward_tables
 from tests.support import AS_IF_LARGE
 
-settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
+# Failures are not shrunk, which can take minutes when each example runs a job or a tokenizer.
+_PHASES = (Phase.explicit, Phase.generate)
+settings.register_profile("repeatable", deadline=None, derandomize=True, database=None, phases=_PHASES)
 settings.load_profile("repeatable")
 
 
@@ -44,6 +46,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables, in sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
