@@ -26,6 +26,10 @@ class FileSystem:
         matches = self._fs.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in matches)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
@@ -51,6 +55,13 @@ class FileSystem:
             stream.close()
         self.rename(draft, path)
 
+    def keep_text(self, path: str, text: str) -> str:
+        """Create the file unless it exists, and return what it says."""
+        if self.exists(path):
+            return self.read_text(path)
+        self.create_text(path, text)
+        return text
+
 
 class OwnFolder(FileSystem):
     """A folder made under a fresh name. These are the only folders that the library removes."""

@@ -41,12 +41,14 @@ class _BatchFolders:
         paths = [posixpath.dirname(marker) for marker in markers[:1]]
         return [_Part(path, posixpath.basename(path).startswith("snapshot")) for path in paths]
 
+    def end(self) -> int:
+        """The number after that of the last complete batch."""
+        begun = sorted(int(posixpath.basename(path)) for path in self._files.glob(f"{self._folder}/[0-9]*"))
+        return next(filter(self.find, reversed(begun)), _SEED) + 1
+
     def newest_first(self, before: int | None) -> Iterator[_Part]:
         """The complete batches, looked up one by one so that a reader can stop early."""
-        if before is None:
-            begun = self._files.glob(f"{self._folder}/[0-9]*")
-            before = max((int(posixpath.basename(path)) for path in begun), default=_SEED) + 1
-        for batch_id in reversed(range(_SEED, before)):
+        for batch_id in reversed(range(_SEED, self.end() if before is None else before)):
             yield from self.find(batch_id)
 
     def read(self, parts: Iterable[_Part]) -> DataFrame:
@@ -67,28 +69,22 @@ class AppendSink:
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._folders = _BatchFolders(spark, folder, schema)
+        self.schema = self._folders.schema
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Add the rows unless this batch is there already, and return the batch as stored."""
         self._folders.write_once(batch_id, rows)
-        return self._folders.read(self._folders.find(batch_id))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._folders.read(self._folders.newest_first(before))
+        return self.batches([batch_id])
 
-    def read_near(self, rows: DataFrame, column: str, before: int, margin: int = 0) -> DataFrame:
-        """The stored rows within the range that ``rows`` span in a number column.
+    def batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        return self._folders.read(part for batch_id in batch_ids for part in self._folders.find(batch_id))
 
-        If the column rises with time, Parquet's statistics spare the scan all older history.
-        """
-        low, high = rows.agg(F.min(column) - margin, F.max(column) + margin).first()
-        return self.read(before).where(F.col(column).between(low, high))
+    def end(self) -> int:
+        """The number after that of the last stored batch."""
+        return self._folders.end()
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
-        """Those of the rows, which must differ in ``keys``, that no earlier batch holds."""
-        # With the batch on the right, Spark can broadcast a small one and not shuffle the history.
-        seen = self.read_near(rows, keys[0], before).join(rows, list(keys), "left_semi")
-        return rows.join(seen, list(keys), "left_anti")
+    def read(self, before: int | None = None) -> DataFrame:
+        return self._folders.read(self._folders.newest_first(before))
 
 
 class UpsertSink:

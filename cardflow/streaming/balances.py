@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardflow.functions import rules
 from cardflow.schemas import MONEY, TOTAL
+from cardflow.sources.history import History
 from cardflow.sources.sinks import AppendSink, UpsertSink
 from cardflow.streaming.job import StreamJob
 
@@ -21,6 +22,7 @@ class LiveBalances(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, cards: DataFrame):
         super().__init__(spark, folder)
         self._holds = AppendSink(spark, f"{folder}/holds", _HOLDS)
+        self._history = History(spark, f"{folder}/history", self._holds, _HOLD)
         self._balances = UpsertSink(spark, f"{folder}/balances", _BALANCES, ["card_id"])
         self._balances.seed(
             cards.select(
@@ -34,7 +36,7 @@ class LiveBalances(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         offered = batch.where(rules.is_accepted()).select(*_HOLD).dropna().distinct()
         added = (
-            self._holds.append(batch_id, self._holds.unseen(offered, _HOLD, before=batch_id))
+            self._holds.append(batch_id, self._history.unseen(offered, before=batch_id))
             .groupBy("card_id")
             .agg(F.count("*").alias("holds"), F.sum("amount").alias("amount"))
         )

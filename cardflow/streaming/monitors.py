@@ -1,6 +1,6 @@
 """Running aggregates over streams, kept up to date in a sink.
 
-They use Spark's state store. By default there is no watermark, so a row counts however late it comes.
+They use Spark's state store. There is no watermark, so a row counts however late it comes.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardflow.functions.money import total
-from cardflow.functions.times import DAY, HOUR, MINUTE, day_of, epoch_seconds, time_at
+from cardflow.functions.times import DAY, HOUR, MINUTE, day_of, epoch_seconds
 from cardflow.operators.messages import decode
 from cardflow.operators.selection import on_timeline
 from cardflow.schemas import TOTAL
@@ -79,12 +79,7 @@ class LateMessageMonitor(Monitor):
 
 
 class VelocityMonitor(Monitor):
-    """Raises an alert for each sliding window in which a card has ``threshold`` rows or more.
-
-    Args:
-        max_lateness: a watermark delay such as ``"30 days"``. It bounds the state of an endless
-            stream, at the price of ignoring rows that come later than that.
-    """
+    """Raises an alert for each sliding window in which a card has ``threshold`` rows or more."""
 
     keys = ("card_id", "window_start")
     schema = f"card_id bigint, window_start timestamp_ntz, transaction_count bigint, total_amount {TOTAL}"
@@ -96,23 +91,18 @@ class VelocityMonitor(Monitor):
         threshold: int = 5,
         length: str = "10 minutes",
         slide: str = "5 minutes",
-        max_lateness: str | None = None,
     ):
         super().__init__(spark, folder)
         self._threshold = threshold
-        self._window = F.window("instant", length, slide)
-        self._max_lateness = max_lateness
+        self._window = F.window("timestamp", length, slide)
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
-        # A watermark needs a time with a zone, so times are taken as UTC and turned back afterwards.
-        rows = on_timeline(rows).withColumn("instant", F.timestamp_seconds(epoch_seconds("timestamp")))
-        if self._max_lateness:
-            rows = rows.withWatermark("instant", self._max_lateness)
         return (
-            rows.groupBy("card_id", self._window)
+            on_timeline(rows)
+            .groupBy("card_id", self._window)
             .agg(F.count("*").alias("transaction_count"), total("amount").alias("total_amount"))
             .where(F.col("transaction_count") >= self._threshold)
-            .withColumn("window_start", time_at(F.unix_seconds("window.start")))
+            .withColumn("window_start", F.col("window.start"))
             .drop("window")
         )
 

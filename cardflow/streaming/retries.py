@@ -10,6 +10,7 @@ from cardflow.functions.text import comparable
 from cardflow.functions.times import MINUTE, epoch_seconds
 from cardflow.operators.joins import lookup
 from cardflow.operators.segments import Segments
+from cardflow.sources.history import History
 from cardflow.sources.sinks import AppendSink
 from cardflow.streaming.job import StreamJob, kept
 
@@ -29,6 +30,8 @@ class DeclineRetries(StreamJob):
         super().__init__(spark, folder)
         self._max_gap = max_gap_seconds
         self._attempts = AppendSink(spark, f"{folder}/attempts", _ATTEMPTS)
+        by_time = ("second", *_PLACE, "accepted", "transaction_id")
+        self._history = History(spark, f"{folder}/history", self._attempts, by_time)
         self._pairs = AppendSink(spark, f"{folder}/pairs", _PAIRS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -43,7 +46,7 @@ class DeclineRetries(StreamJob):
 
         slot = F.floor(F.col("second") / self._max_gap)
         touched = new.select(*_PLACE, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-        stored = self._attempts.read_near(new, "second", batch_id, margin=self._max_gap)
+        stored = self._history.near(new, batch_id, margin=self._max_gap)
         nearby = lookup(stored.withColumn("slot", slot), touched.distinct(), [*_PLACE, "slot"], "left_semi")
         with kept(nearby.drop("slot")) as old:
             pairs = next_retries(new.unionByName(old))

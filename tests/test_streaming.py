@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from cardflow.operators.authorization import card_accounts
 from cardflow.plans import authorization_sql, monitoring_sql
 from cardflow.schemas import DECISION_LOG, TRANSACTIONS
 from cardflow.sources.dataset import Dataset
+from cardflow.sources.filesystem import FileSystem
+from cardflow.sources.history import History
 from cardflow.sources.sinks import AppendSink, UpsertSink
 from cardflow.sources.topic import FolderTopic
 from cardflow.streaming.authorizer import Authorizer, DeadLetterRouter
@@ -68,12 +72,13 @@ def test_velocity_alerts_ignore_the_order_of_arrival(data, run_roughly):
     assert_matches_sql(alerts, data.folder, monitoring_sql.VELOCITY_ALERTS)
 
 
-def test_a_watermark_forgets_only_windows_beyond_it(spark, tmp_path):
+def test_a_row_counts_for_an_alert_however_late_it_comes(spark, tmp_path):
     arrivals = [0, 7200, 7200, 7200, 7200, 0]
     rows = [{"transaction_id": n, "card_id": 1, "timestamp": at(second)} for n, second in enumerate(arrivals)]
-    monitor = VelocityMonitor(spark, str(tmp_path), threshold=2, max_lateness="1 hour")
+    monitor = VelocityMonitor(spark, str(tmp_path), threshold=2)
     replay(frame(spark, TRANSACTIONS, rows), "transaction_id", monitor, waves=3)
-    assert rows_of(monitor.figures(), "window_start", "transaction_count") == [(at(6900), 4), (at(7200), 4)]
+    alerts = rows_of(monitor.figures(), "window_start", "transaction_count")
+    assert alerts == [(at(-300), 2), (at(0), 2), (at(6900), 4), (at(7200), 4)]
 
 
 def test_decline_rates_ignore_the_order_of_arrival(data, run_roughly):
@@ -143,6 +148,42 @@ def test_an_append_sink_ignores_unfinished_and_repeated_attempts(spark, tmp_path
     assert rows_of(sink.append(0, spark.range(100))) == rows_of(sink.read()) == [(0,)]
 
 
+def test_a_lookup_opens_as_few_files_after_1000_batches_as_after_10(spark, tmp_path, monkeypatch):
+    def store(batches):
+        """Write as the sink does, but without a Spark job for each batch."""
+        for batch_id in batches:
+            attempt = tmp_path / "a sink" / str(batch_id) / "changes-0"
+            attempt.mkdir(parents=True)
+            pq.write_table(pa.table({"id": range(100 * batch_id, 100 * batch_id + 90)}), attempt / "part.parquet")
+            (attempt / "_SUCCESS").touch()
+
+    def cost_at(batch_id):
+        history.near(spark.range(1), batch_id - 1)
+        offered, listings = numbers(spark, "id", zip([3, 95, 100 * batch_id - 20, 100 * batch_id])), []
+        with monkeypatch.context() as watched:
+            watched.setattr(FileSystem, "glob", lambda files, pattern: listings.append(pattern) or glob(files, pattern))
+            opened = history.near(offered, batch_id).inputFiles()
+        assert rows_of(history.unseen(offered, batch_id)) == [(95,), (100 * batch_id,)]
+        return len(listings), len(opened)
+
+    sink, glob = AppendSink(spark, str(tmp_path / "a sink"), "id bigint"), FileSystem.glob
+    history = History(spark, str(tmp_path / "history"), sink, ["id"])
+    store(range(1000))
+    assert cost_at(10) == cost_at(1000) == (1, 2)
+
+
+def test_merged_history_keeps_every_row_and_each_earlier_state(spark, tmp_path):
+    sink = AppendSink(spark, str(tmp_path / "sink"), "id bigint")
+    history = History(spark, str(tmp_path / "history"), sink, ["id"], fan_in=2)
+    batches = [[5, 2**63 - 1], [], [None, 7], [-(2**63), 6], [9]]
+    everything = numbers(spark, "id", [(key,) for batch in batches for key in batch])
+    for batch_id in [*range(len(batches)), 2]:
+        sink.append(batch_id, numbers(spark, "id", zip(batches[batch_id])))
+        earlier = sorted((key,) for batch in batches[:batch_id] for key in batch if key is not None)
+        assert rows_of(history.near(everything, batch_id)) == earlier
+    assert len(history.near(everything, 4).inputFiles()) == 1
+
+
 def test_an_upsert_sink_keeps_its_history_across_snapshots(spark, tmp_path):
     sink = UpsertSink(spark, str(tmp_path), "key bigint, value bigint", ["key"], snapshot_every=2)
     table = {1: 10, 2: 20, None: 30}
