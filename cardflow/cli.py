@@ -11,26 +11,32 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from cardflow.cycle import Cycle, LoadRefused
+from cardflow.cycle import Cycle, LoadRefused, StaleConsumer
 from cardflow.operators import loading, publishing
 from cardflow.operators.loading import LoadReport
 from cardflow.plans.catalog import all_jobs
 from cardflow.schemas import DELIVERY_TABLES
 from cardflow.session import build_session
 from cardflow.sources.csv_files import CsvFolder
+from cardflow.sources.filesystem import FileSystem
 from cardflow.sources.jdbc import JdbcStore
 from cardflow.sources.store import CatalogStore
 from cardflow.sources.topic import FolderTopic, KafkaTopic, Topic
 
 
 class _Workspace:
-    """The store, files and topic that the command line names."""
+    """The store, files and topic that the command line names.
+
+    Each ``reset`` begins a new period, which has its own folder topic and its own consumer.
+    """
 
     def __init__(self, spark: SparkSession, arguments: argparse.Namespace):
         self._spark = spark
         self._arguments = arguments
         self.results = CsvFolder(spark, f"{arguments.workspace}/results")
-        self.consumer_folder = f"{arguments.workspace}/consumer"
+        self._files = FileSystem(spark, arguments.workspace)
+        # Until the first reset, the workspace itself is the period's folder.
+        self._periods = [arguments.workspace, *self._files.glob(f"{arguments.workspace}/period-*")]
 
     @cached_property
     def cycle(self) -> Cycle:
@@ -52,7 +58,27 @@ class _Workspace:
         given = self._arguments
         if given.kafka_servers:
             return KafkaTopic(self._spark, given.kafka_servers, given.kafka_topic, given.kafka_options)
-        return FolderTopic(self._spark, f"{given.workspace}/topic")
+        return FolderTopic(self._spark, f"{self._periods[-1]}/topic")
+
+    def reset(self) -> None:
+        number = max((int(path.rpartition("-")[2]) for path in self._periods[1:]), default=0) + 1
+        self._files.make_folder(f"{self._arguments.workspace}/period-{number:06}")
+        self.cycle.store.reset()
+
+    def consume(self) -> None:
+        given = self._arguments
+        consumer = self.cycle.consumer(given.state_folder or f"{self._periods[-1]}/consumer", given.drop_resends)
+        if given.follow is None:
+            consumer.drain(self.topic.stream())
+        else:
+            consumer.follow(self.topic.stream(), given.follow, given.until_idle)
+
+    def list_superseded(self) -> None:
+        store = self.cycle.store
+        tables = store.superseded_folders() if isinstance(store, CatalogStore) else []
+        streams = [path for period in self._periods[:-1] for path in self._files.glob(f"{period}/{{topic,consumer}}")]
+        for folder in (*tables, *self.results.superseded_folders(), *streams):
+            print(folder)
 
 
 _Stage = tuple[str, Callable[[_Workspace], object]]
@@ -74,22 +100,20 @@ _STAGES_WITH_DELIVERY: dict[str, _Stage] = {
 
 _STAGES: dict[str, _Stage] = {
     **_STAGES_WITH_DELIVERY,
-    "reset": ("drop the serving tables and create them empty", lambda w: w.cycle.store.reset()),
+    "reset": ("begin a period, with empty serving tables, a new topic and a new consumer", _Workspace.reset),
     "produce": ("send the stored transactions to the topic", lambda w: w.cycle.produce(w.topic)),
-    "consume": (
-        "decide the topic's backlog to the decision file",
-        lambda w: w.cycle.consume(w.topic, w.consumer_folder),
-    ),
+    "consume": ("decide the topic's messages to the decision file", _Workspace.consume),
     "authorize": ("decide the stored transactions to the decision table", lambda w: w.cycle.authorize_in_store()),
     "load-decisions": ("load the decision file into the decision table", lambda w: w.cycle.load_decisions()),
     "settle-tables": ("settle the decision table to result files", lambda w: w.cycle.settle_tables()),
     "settle": ("settle the decision table to result tables", lambda w: w.cycle.settle_in_store()),
     "publish": ("load the result files into the result tables", lambda w: w.cycle.publish_results()),
+    "superseded": ("list the folders that nothing uses any more, for clearing", _Workspace.list_superseded),
 }
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if a load was refused."""
+    """Run a command. The exit status is 1 if a load, a settlement or a consumer's resumption was refused."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     arguments = _parser().parse_args(argv)
     return arguments.run(arguments)
@@ -101,8 +125,11 @@ def _run_stage(arguments: argparse.Namespace) -> int:
         outcome = stage(_Workspace(build_session(), arguments))
     except LoadRefused as refusal:
         outcome = refusal.report
+    except StaleConsumer as refusal:
+        logging.error("%s. Begin a period with reset, or name another --state-folder", refusal)
+        return 1
     if isinstance(outcome, LoadReport) and not outcome.committed:
-        logging.error("The load was refused, and its tables are unchanged")
+        logging.error("The input was refused, and the tables made from it are unchanged")
         return 1
     return 0
 
@@ -140,12 +167,21 @@ def _parser() -> argparse.ArgumentParser:
     delivery = argparse.ArgumentParser(add_help=False)
     delivery.add_argument("--delivery", required=True, help="folder with the four CSV files")
     delivery.add_argument("--file", action="append", default=[], metavar="TABLE=NAME", help="another file name")
-    delivery.add_argument("--no-line-breaks", action="store_true", help="no field spans lines, so split large files")
+    delivery.add_argument("--no-line-breaks", action="store_true", help="no field spans lines, which saves a pass")
+
+    consumer = argparse.ArgumentParser(add_help=False)
+    consumer.add_argument("--state-folder", help="keep the consumer's state here instead of in the period's folder")
+    consumer.add_argument("--drop-resends", action="store_true", help="decide only a transaction's first message")
+    consumer.add_argument("--follow", type=float, metavar="SECONDS", help="go on looking for messages this often")
+    consumer.add_argument(
+        "--until-idle", type=float, default=float("inf"), metavar="SECONDS", help="stop following after such a pause"
+    )
 
     parser = argparse.ArgumentParser(prog="cardflow", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (summary, _) in _STAGES.items():
         parents = [workspace, delivery] if name in _STAGES_WITH_DELIVERY else [workspace]
+        parents += [consumer] if name == "consume" else []
         commands.add_parser(name, help=summary, parents=parents).set_defaults(run=_run_stage)
 
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(run=_list_jobs)

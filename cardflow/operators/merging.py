@@ -34,7 +34,8 @@ def merge_cards(store: ServingStore, delivery: DataFrame) -> DataFrame:
     )
     row = F.struct(*CARDS.columns)
     with Scratch(store.spark) as scratch:
-        triaged = loading.triage(delivery, CARDS, contenders=_distinct_valid(delivery, CARDS))
+        problems = constraints.key_problems(_distinct_valid(delivery, CARDS), CARDS.key)
+        triaged = loading.triage(delivery, CARDS, key_problems=problems)
         triaged = scratch.materialize(triaged)
         accepted = loading.loaded_rows(triaged, CARDS).distinct()
         merged = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from datetime import date
 
@@ -28,9 +29,11 @@ def export_csv(contents: Mapping[Table, DataFrame], scratch: Scratch) -> CsvFold
 
 def result_folder(spark: SparkSession) -> CsvFolder:
     """A fresh folder for result files, kept until the application ends."""
-    return CsvFolder(spark, scratch_path(spark, "results"))
+    folder = scratch_path(spark, "results")
+    logging.getLogger(__name__).info("Result files go to %s", folder)
+    return CsvFolder(spark, folder)
 
 
 def _spread(rows: DataFrame) -> DataFrame:
-    """One task has to read all of a CSV file, so a table that is stored as one is exported as several."""
+    """A table that is stored as one file is exported as several, which are cheaper to read in parallel."""
     return rows.hint("rebalance") if len(rows.inputFiles()) == 1 else rows

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardflow.schemas import SERVING_TABLES, Table
+from cardflow.schemas import ID, SERVING_TABLES, Table
 from cardflow.session import map_concurrently
 from cardflow.sources.scratch import scratch_path
 from cardflow.sources.store import ServingStore, Staged
@@ -15,7 +17,8 @@ from cardflow.sources.store import ServingStore, Staged
 class JdbcStore(ServingStore):
     """Tables behind a JDBC URL. The database's connector must be on Spark's class path.
 
-    The tables declare no keys. The loading jobs check those in parallel before anything is sent.
+    Each table has an index on its key, for lookups and for reading key ranges. It declares no
+    constraints: the loading jobs check those in parallel before anything is sent.
 
     Args:
         options: options of Spark's JDBC source, such as ``user`` and ``password``.
@@ -50,6 +53,10 @@ class JdbcStore(ServingStore):
             properties=self._options,
         )
 
+    def version(self, table: Table) -> str:
+        """The database keeps no versions, so this is a checksum of the rows."""
+        return str(tuple(self.read(table).agg(F.count("*"), F.bit_xor(F.xxhash64(*table.columns))).first()))
+
     def publish(self, group: Sequence[Staged]) -> None:
         """Fill a ``<table>_incoming`` for each table in parallel, then swap in one transaction."""
         map_concurrently(
@@ -59,6 +66,8 @@ class JdbcStore(ServingStore):
             group,
         )
         tables = [staged.table for staged in group]
+        for table in tables:
+            self._create_if_absent(table)
         self._run_in_transaction(
             [f"DELETE FROM {table.name}" for table in reversed(tables)]
             + [self._copy_incoming(table) for table in tables]
@@ -67,15 +76,20 @@ class JdbcStore(ServingStore):
 
     def reset(self, tables: Sequence[Table] = SERVING_TABLES) -> None:
         for table in tables:
-            self._overwrite(table.name, self._empty(table))
+            self._create(table, "overwrite")
 
-    def stage(self, contents: Mapping[Table, DataFrame]) -> list[Staged]:
-        for table in contents:
-            self._empty(table).write.jdbc(self._url, table.name, "ignore", self._options)
-        return super().stage(contents)
-
-    def _empty(self, table: Table) -> DataFrame:
-        return self.spark.createDataFrame([], table.ddl).limit(0)
+    def _create_if_absent(self, table: Table) -> None:
+        try:
+            self._create(table, "errorifexists")
+        except AnalysisException as error:
+            if "already exists" not in str(error):
+                raise
+
+    def _create(self, table: Table, mode: str) -> None:
+        self.spark.createDataFrame([], table.ddl).limit(0).write.jdbc(self._url, table.name, mode, self._options)
+        if table.fields[0].type == ID:
+            key = self._dialect.quoteIdentifier(table.key)
+            self._run_in_transaction([f"CREATE INDEX {table.name}_key ON {table.name} ({key})"])
 
     def _overwrite(self, name: str, rows: DataFrame) -> None:
         writer = rows.write.option("numPartitions", self._connections)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -41,6 +42,20 @@ class StreamJob(ABC):
         """Consume what has arrived so far, and stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
+    def follow(self, stream: DataFrame, every_seconds: float, idle_seconds: float = float("inf")) -> None:
+        """Consume rows as they arrive, until none has come for ``idle_seconds``."""
+        query = self.start(stream, processingTime=f"{round(every_seconds * 1000)} milliseconds")
+        position, since = None, time.monotonic()
+        try:
+            while not query.awaitTermination(1):
+                latest = query.lastProgress and [source.endOffset for source in query.lastProgress.sources]
+                if not latest or latest != position or query.status["isDataAvailable"]:
+                    position, since = latest, time.monotonic()
+                elif time.monotonic() - since > idle_seconds + every_seconds:
+                    break
+        finally:
+            query.stop()
+
 
 @contextmanager
 def kept(rows: DataFrame) -> Iterator[DataFrame]:

@@ -1,12 +1,14 @@
 """The cycle and its stages, run from the command line. The people and cards are made up for the tests."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from uuid import uuid4
 
 import pytest
 
 from cardflow.cli import main
-from cardflow.cycle import SET_ASIDE
+from cardflow.operators.loading import quarantine_of
 from cardflow.plans.catalog import all_jobs
 from cardflow.schemas import (
     BATCH_TRANSACTIONS,
@@ -15,6 +17,8 @@ from cardflow.schemas import (
     CARDS_UPDATED,
     CUSTOMERS,
     CUSTOMERS_UPDATED,
+    DECISIONS,
+    SET_ASIDE,
     TRANSACTIONS,
 )
 from cardflow.sources.csv_files import CsvFolder
@@ -36,11 +40,23 @@ FILES = {
 NEED_DELIVERY = {"run", "run-with-serving", "load", "load-good-rows", "produce-file", "settle-files"}
 
 
+def deliver(folder, files):
+    folder.mkdir(exist_ok=True)
+    for table, lines in files.items():
+        (folder / f"{table.name}.csv").write_text("\r\n".join([",".join(table.columns), *lines]))
+
+
+def one_charge(balance, transaction_id, amount):
+    return {
+        CARDS: [f"7,1,1,0000-0000-0000-0007,06/29,1000,{balance},2024-01-01"],
+        TRANSACTIONS: [f"{transaction_id},7,Shop,2025-04-01 12:00:00,{amount},XB 12000,purchase,"],
+    }
+
+
 @pytest.fixture
 def cardflow(spark, tmp_path):
     """Run a command. Each gets its own catalog database, as if it ran in another application."""
-    for table, lines in FILES.items():
-        (tmp_path / f"{table.name}.csv").write_text("\r\n".join([",".join(table.columns), *lines]))
+    deliver(tmp_path, FILES)
 
     def run(command, *options):
         delivery = ["--delivery", str(tmp_path)] if command in NEED_DELIVERY else []
@@ -71,6 +87,54 @@ def test_every_way_through_the_cycle_gives_the_same_tables(spark, tmp_path, card
     assert rows_of(output.read(SET_ASIDE), "transaction_id", "reason") == [(4, "no_location")]
 
 
+def test_a_second_period_starts_from_its_own_delivery(spark, tmp_path, cardflow, capsys):
+    for delivery in (one_charge(0, 1, 400), one_charge(50, 2, 100)):
+        deliver(tmp_path, delivery)
+        assert {cardflow(command) for command in "reset load produce consume settle-files publish".split()} == {0}
+    store = CatalogStore(spark, str(tmp_path / "store"), f"d{uuid4().hex}")
+    assert rows_of(store.read(CARDS_UPDATED), "current_balance", "credit_limit") == [(150, 1000)]
+    assert rows_of(store.read(CUSTOMERS_UPDATED), "credit_score") == [(710,)]
+
+    assert cardflow("superseded") == 0
+    listed = capsys.readouterr().out.split()
+    assert [path.partition("period-")[2] for path in listed if "period-" in path] == ["000001/consumer", "000001/topic"]
+    assert store.version(CARDS) not in listed
+
+
+def test_a_consumer_does_not_resume_on_another_load(tmp_path, cardflow, caplog):
+    assert [cardflow(command) for command in "load produce consume load consume".split()] == [0, 0, 0, 0, 1]
+    assert "another load" in caplog.text
+    assert cardflow("consume", "--state-folder", str(tmp_path / "fresh")) == 0
+
+
+def test_a_live_consumer_decides_what_arrives_and_drops_resends(spark, tmp_path, cardflow):
+    deliver(tmp_path, one_charge(0, 1, 400))
+    assert [cardflow("load"), cardflow("produce")] == [0, 0]
+    results = CsvFolder(spark, str(tmp_path / "results"))
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        live = pool.submit(cardflow, "consume", "--drop-resends", "--follow", "0.2", "--until-idle", "8")
+        while not (live.done() or any(tmp_path.glob(f"results/{DECISIONS.name}.csv/batch-*"))):
+            time.sleep(0.1)
+        deliver(tmp_path, {TRANSACTIONS: one_charge(0, 1, 400)[TRANSACTIONS] + one_charge(0, 2, 100)[TRANSACTIONS]})
+        assert [cardflow("produce-file"), live.result()] == [0, 0]
+    assert rows_of(results.read(DECISIONS), "transaction_id", "pending_balance") == [(1, 400), (2, 500)]
+
+
+def test_damaged_decisions_refuse_settlement_or_are_quarantined(spark, tmp_path, cardflow, caplog):
+    # The second amount and the length of the third record are corrupted on purpose.
+    log = ["1,7,,,100,,,,pending,0", '2,7,,,"12,50",,,,pending,0', "3,7,,,200,,,,pending,0,surplus"]
+    deliver(tmp_path / "results", {DECISIONS: log})
+    results = CsvFolder(spark, str(tmp_path / "results"))
+    assert cardflow("settle-files") == 1
+    assert "bad_rows=2" in caplog.text
+    assert not any(tmp_path.glob(f"results/{CARDS_UPDATED.name}*"))
+
+    assert cardflow("settle-files", "--lenient") == 0
+    assert rows_of(results.read(CARDS_UPDATED), "current_balance") == [(Decimal("107.20"),)]
+    assert rows_of(results.read(BATCH_TRANSACTIONS), "transaction_id") == [(1,)]
+    assert rows_of(results.read(quarantine_of(DECISIONS)), "amount") == [("12,50",), ("200",)]
+
+
 def test_the_cycle_runs_against_a_database(spark, tmp_path, cardflow):
     url, options = f"jdbc:derby:memory:{uuid4().hex};create=true", tmp_path / "derby.json"
     options.write_text('{"pushDownPredicate": "false"}')

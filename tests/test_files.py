@@ -1,18 +1,23 @@
 """CSV files, the folder topic and scratch space."""
 
 import csv
+import io
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cardflow.operators import publishing
-from cardflow.schemas import ID, TEXT, TRANSACTIONS, Field, Table
+from cardflow.plans import cycle
+from cardflow.schemas import DECISIONS, ID, RESULT_TABLES, SET_ASIDE, TEXT, TRANSACTIONS, Field, Table
 from cardflow.sources import scratch
 from cardflow.sources.csv_files import RAGGED, CsvFolder
+from cardflow.sources.dataset import Dataset
 from cardflow.sources.filesystem import FileSystem
 from cardflow.sources.topic import FolderTopic, from_kafka_records, to_kafka_records
 from tests.support import at, frame, numbers, rows_of, text_frame
@@ -37,6 +42,48 @@ def test_columns_are_found_by_name_and_ragged_records_are_flagged(spark, tmp_pat
     assert records == [("1", 'a, "b"', False), ("2", "d", True), ("3", "e", True)]
 
 
+@pytest.mark.parametrize(("line_end", "split_bytes"), [("\r\n", "128m"), ("\r\n", "401"), ("\n", "401")])
+def test_one_file_is_read_by_many_tasks_and_keeps_its_quoted_line_ends(spark, configure, tmp_path, line_end, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    chance, pieces = random.Random(0), ["\r\n", "\n", "\r", '"', ",", "\\", " ", "é", "a", "#"]
+    rows = [(n, *("".join(chance.choices(pieces, k=chance.randrange(6))) for _ in "lr")) for n in range(400)]
+    # Only line breaks for longer than two splits, so that one of them lies on a split's boundary.
+    rows.insert(200, (400, "\n" * 1000, "\r\n" * 500))
+    content = io.StringIO()
+    csv.writer(content, lineterminator=line_end).writerows([NOTES.columns, *rows])
+    (tmp_path / "notes.csv").write_bytes(f'\ufeff{content.getvalue()}{line_end}401,5" pipe,x{line_end}402,y,z'.encode())
+
+    read = CsvFolder(spark, str(tmp_path)).read(NOTES)
+    expected = sorted((n, left or None, right or None) for n, left, right in rows)
+    assert rows_of(read) == [*expected, (401, '5" pipe', "x"), (402, "y", "z")]
+    assert (read.select(F.spark_partition_id()).distinct().count() > 10) == (split_bytes == "401")
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_part_files_must_agree_in_their_headers(spark, tmp_path, line_end):
+    (tmp_path / "notes.csv").mkdir()
+    for number, header in enumerate(["id,left,right", "id,right,left"]):
+        (tmp_path / "notes.csv" / f"{number}.csv").write_bytes(f"{header}{line_end}1,a,b".encode())
+    with pytest.raises(Exception, match="header"):
+        CsvFolder(spark, str(tmp_path)).read(NOTES).collect()
+
+
+@pytest.mark.parametrize("record", ["one,a,b", "1,a"])
+def test_a_typed_read_fails_at_a_damaged_record(spark, tmp_path, record):
+    (tmp_path / "notes.csv").write_text(f"id,left,right\n{record}\n")
+    with pytest.raises(PySparkException, match="damaged record"):
+        CsvFolder(spark, str(tmp_path)).read(NOTES).collect()
+
+
+def test_the_five_files_of_a_full_cycle_outlast_it(spark, awkward_dir, caplog):
+    caplog.set_level("INFO", "cardflow")
+    cycle.run_full_cycle(spark, awkward_dir)
+    [folder] = [record.args[0] for record in caplog.records if record.msg.startswith("Result files")]
+    counts = [CsvFolder(spark, folder).read(table).count() for table in (DECISIONS, SET_ASIDE, *RESULT_TABLES)]
+    assert all(counts)
+    assert counts[0] + counts[1] == Dataset(spark, awkward_dir).transactions.count()
+
+
 def test_a_missing_column_is_an_error(spark, tmp_path):
     (tmp_path / "notes.csv").write_text("id,left\n1,a\n")
     with pytest.raises(ValueError, match="lacks right"):
@@ -94,8 +141,14 @@ def test_kafka_records_are_keyed_by_card_and_keep_its_order(spark):
     records = to_kafka_records(sent.withColumn("payload", F.col("message_no").cast("string"))).collect()
     assert [int(record.value) for record in records if record.key == "1"] == list(range(1, 30, 3))
 
-    received = spark.sql("SELECT 4L AS offset, TIMESTAMP '2025-01-01' AS timestamp, encode('é', 'UTF-8') AS value")
-    assert rows_of(from_kafka_records(received), "message_offset", "payload") == [(4, "é")]
+
+def test_two_kafka_partitions_give_unique_positions_in_each_ones_order(spark):
+    records = numbers(spark, "partition offset", [(1, 5), (0, 5), (1, 4), (0, 2**40)]).selectExpr(
+        "*", "TIMESTAMP '2025-01-01' AS timestamp", "encode('é' || partition || '/' || offset, 'UTF-8') AS value"
+    )
+    positions, payloads = zip(*rows_of(from_kafka_records(records), "message_offset", "payload"))
+    assert len(set(positions)) == 4
+    assert payloads == ("é1/4", "é0/5", "é1/5", f"é0/{2**40}")
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
