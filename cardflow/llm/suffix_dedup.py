@@ -67,8 +67,8 @@ _LEVEL, _SUFFIXES, _SPANS = range(3)
 _SPAN_COLUMNS = ("doc_id", "variant", "start", "length")
 _CUTS = "n_bytes bigint, n_removed bigint, spans array<struct<start: bigint, length: bigint>>, kept_bytes binary"
 
-_SCAN_BATCH = 200_000
-_SHARD_BATCH = 60_000
+_SCAN_BATCH = 120_000
+_SHARD_BATCH = 30_000
 
 # Seeds beyond this number are matched just the same, only within one shard.
 _MAX_HOT_SEEDS = 100_000
@@ -84,7 +84,7 @@ class Layout:
     hot_seeds: tuple[int, ...] = ()
 
     @staticmethod
-    def fit(docs: DataFrame, min_match: int = 50, shard_bytes: int = 6 << 20) -> Layout:
+    def fit(docs: DataFrame, min_match: int = 50, shard_bytes: int = 3 << 20) -> Layout:
         """A layout for this corpus. A shard's task needs about 25 times ``shard_bytes`` of memory."""
         geometry, tasks = Geometry(min_match), shuffle_partitions(docs.sparkSession)
         size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
