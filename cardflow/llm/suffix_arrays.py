@@ -149,6 +149,17 @@ class Suffixes:
         rows = np.frombuffer(zstandard.decompress(records), np.uint8).reshape(-1, geometry.width)
         return Suffixes(geometry, rows, unpack_places(places))
 
+    @staticmethod
+    def from_arrow(records: pa.BinaryArray, places: pa.BinaryArray, geometry: Geometry) -> Suffixes:
+        """All the parts that ``to_arrow`` made, one after the other."""
+        rows = Texts.of(records).data.reshape(-1, geometry.width)
+        return Suffixes(geometry, rows, Texts.of(places).data.view(np.int64).reshape(len(rows), -1))
+
+    def to_arrow(self, offsets: np.ndarray) -> list[pa.BinaryArray]:
+        """Records and places as they are, cut into parts at these rows."""
+        tables = (self.records, self.places.view(np.uint8))
+        return [Texts(table.ravel(), offsets * table.shape[1]).to_arrow() for table in tables]
+
     def pack(self) -> tuple[bytes, bytes]:
         return zstandard.compress(self.records.tobytes(), 1), pack_places(self.places)
 

@@ -54,6 +54,7 @@ from cardflow.operators.joins import lookup, union_all
 from cardflow.session import shuffle_partitions
 
 # A parcel is what travels to a shard: a stored level, part of a new suffix array, or spans found on the way.
+# With very many shards those parts are too small to compress one by one, and travel loose.
 _PARCELS = "shard int, kind int, position bigint, records binary, places binary"
 _PARCEL_TYPES = {
     "shard": pa.int32(),
@@ -62,7 +63,8 @@ _PARCEL_TYPES = {
     "records": pa.binary(),
     "places": pa.binary(),
 }
-_LEVEL, _SUFFIXES, _SPANS = range(3)
+_LEVEL, _PACKED, _LOOSE, _SPANS = range(4)
+_LEAST_PACKED = 64
 
 _SPAN_COLUMNS = ("doc_id", "variant", "start", "length")
 _CUTS = "n_bytes bigint, n_removed bigint, spans array<struct<start: bigint, length: bigint>>, kept_bytes binary"
@@ -198,10 +200,10 @@ def _index_texts(
                 pending.append(Suffixes.at(anchors.take(chosen), documents, layout.geometry))
                 shards.append(shard[chosen])
             if sum(map(len, shards)) >= _SCAN_BATCH:
-                yield _parcels(_deal(Suffixes.concatenate(pending), np.concatenate(shards)))
+                yield from _deal(Suffixes.concatenate(pending), np.concatenate(shards))
                 pending, shards = [], []
     if sum(map(len, shards)):
-        yield _parcels(_deal(Suffixes.concatenate(pending), np.concatenate(shards)))
+        yield from _deal(Suffixes.concatenate(pending), np.concatenate(shards))
 
 
 def _route(anchors: Anchors, layout: Layout, hot_seeds: pd.Index) -> Iterator[tuple[Anchors, np.ndarray]]:
@@ -217,46 +219,61 @@ def _route(anchors: Anchors, layout: Layout, hot_seeds: pd.Index) -> Iterator[tu
         yield windows, windows.hashes(starts, layout.geometry.match) % layout.shards
 
 
-def _deal(suffixes: Suffixes, shards: np.ndarray) -> Iterator[tuple]:
+def _deal(suffixes: Suffixes, shards: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Sort a batch, settle the copies within it, and split the rest into one parcel per shard."""
     order = suffixes.order()
     suffixes, position = suffixes.take(order), suffixes.places[:, DOC_ID].min()
     firsts, copies = suffixes.drop_copies()
     if len(copies):
-        yield shards[position % len(shards)], _SPANS, position, None, pack_places(unite_spans(copies))
+        yield _parcels([(shards[position % len(shards)], _SPANS, position, None, pack_places(unite_spans(copies)))])
 
     chains, suffixes = suffixes.take(firsts).chain()
     shards = shards[order[firsts[chains]]]
     by_shard = np.argsort(shards, kind="stable")
-    for start, stop in pairwise(run_offsets(shards[by_shard])):
-        yield shards[by_shard[start]], _SUFFIXES, position, *suffixes.take(by_shard[start:stop]).pack()
+    offsets = run_offsets(shards[by_shard])
+    addresses = shards[by_shard[offsets[:-1]]]
+    if len(suffixes) >= _LEAST_PACKED * len(addresses):
+        parts = (suffixes.take(by_shard[start:stop]) for start, stop in pairwise(offsets))
+        yield _parcels((shard, _PACKED, position, *part.pack()) for shard, part in zip(addresses, parts))
+    else:
+        labels = [addresses, np.full_like(addresses, _LOOSE), np.full_like(addresses, position)]
+        yield pa.record_batch([*labels, *suffixes.take(by_shard).to_arrow(offsets)], pa.schema(_PARCEL_TYPES))
 
 
 def _scan_shards(geometry: Geometry, keep_levels: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parcels = (tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns))
-    for shard, own in groupby(parcels, itemgetter(0)):
+    for shard, runs in groupby(_runs_of_a_kind(batches), itemgetter(0)):
         family = Family()
-        for spans in _feed(family, own, geometry):
+        for spans in _feed(family, runs, geometry):
             if len(spans):
                 yield _parcels([(shard, _SPANS, 0, None, pack_places(spans))])
         if keep_levels:
             yield _parcels((shard, _LEVEL, -size_class(level), *level.pack()) for level in family.levels)
 
 
-def _feed(family: Family, parcels: Iterable[tuple], geometry: Geometry) -> Iterator[np.ndarray]:
+def _runs_of_a_kind(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+    for batch in batches:
+        shards, kinds = batch["shard"].to_numpy(), batch["kind"].to_numpy()
+        for start, stop in pairwise(np.union1d(run_offsets(shards), run_offsets(kinds))):
+            yield shards[start], kinds[start], batch[start:stop]
+
+
+def _feed(family: Family, runs: Iterable[tuple[int, int, pa.RecordBatch]], geometry: Geometry) -> Iterator[np.ndarray]:
     """Give a shard's parcels to its family, merged into batches, and pass on all spans."""
     pending, size = [], 0
-    for _, kind, _, records, places in parcels:
+    for _, kind, parcels in runs:
+        records, places = parcels["records"], parcels["places"]
+        unpacked = (Suffixes.unpack(own.as_py(), at.as_py(), geometry) for own, at in zip(records, places))
         if kind == _SPANS:
-            yield unpack_places(places)
+            yield from (unpack_places(spans.as_py()) for spans in places)
         elif kind == _LEVEL:
-            family.levels.append(Suffixes.unpack(records, places, geometry))
+            family.levels += unpacked
         else:
-            pending.append(Suffixes.unpack(records, places, geometry))
-            size += len(pending[-1])
-            if size >= _SHARD_BATCH:
-                yield family.add(Suffixes.merge(pending))
-                pending, size = [], 0
+            for part in unpacked if kind == _PACKED else [Suffixes.from_arrow(records, places, geometry)]:
+                pending.append(part)
+                size += len(part)
+                if size >= _SHARD_BATCH:
+                    yield family.add(Suffixes.merge(pending))
+                    pending, size = [], 0
     if pending:
         yield family.add(Suffixes.merge(pending))
 
