@@ -66,7 +66,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     scratch = Scratch(edges.sparkSession)
     while True:
-        merged = edges.select("high", "low").mapInArrow(_merge_locally, "high bigint, low bigint")
+        # Sorted, so that a task that is run again merges the same chunks.
+        ordered = edges.select("high", "low").sortWithinPartitions("low", "high")
+        merged = ordered.mapInArrow(_merge_locally, "high bigint, low bigint")
         edges = scratch.materialize(merged.distinct())
         if _are_stars(edges):
             return edges.selectExpr("high AS node", "low AS component")
