@@ -154,7 +154,9 @@ def _variants(docs: DataFrame, workspace: Workspace) -> DataFrame:
 def _index(docs: DataFrame, variants: DataFrame, layout: Layout, part: int, passes: int) -> DataFrame:
     named = docs.where(F.isnotnull("doc_id")).select("doc_id", "text")
     texts = attach(named, document_key(), variants).fillna({"variant": 0})
-    return texts.mapInArrow(partial(_index_texts, layout, part, passes), _PARCELS)
+    # Sorted, so that a task that is run again after an executor is lost forms the same batches.
+    ordered = texts.sortWithinPartitions("doc_id", "variant")
+    return ordered.mapInArrow(partial(_index_texts, layout, part, passes), _PARCELS)
 
 
 def _scan(parcels: DataFrame, layout: Layout, passes: int, keep_levels: bool = False) -> DataFrame:
