@@ -20,14 +20,18 @@ from cardflow.sources.filesystem import FileSystem, OwnFolder
 # The batch number of a table's initial contents. Spark's batches count from 0.
 _SEED = -1
 
+# With a batch number after it, the kind of a part that holds all changes since that batch's snapshot.
+_SINCE = "since_"
+
 
 class _Part(NamedTuple):
     path: str
-    is_snapshot: bool
+    batch_id: int
+    kind: str
 
 
 class _BatchFolders:
-    """The folders of a sink: ``<batch number>/<changes or snapshot>-<attempt>``."""
+    """The folders of a sink: ``<batch number>/<kind>-<attempt>``."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.schema = StructType.fromDDL(schema)
@@ -39,7 +43,7 @@ class _BatchFolders:
         """The batch's complete attempt, if it has one."""
         markers = self._files.glob(f"{self._folder}/{batch_id}/*/_SUCCESS")
         paths = [posixpath.dirname(marker) for marker in markers[:1]]
-        return [_Part(path, posixpath.basename(path).startswith("snapshot")) for path in paths]
+        return [_Part(path, batch_id, posixpath.basename(path).rpartition("-")[0]) for path in paths]
 
     def end(self) -> int:
         """The number after that of the last complete batch."""
@@ -57,6 +61,9 @@ class _BatchFolders:
             return self._spark.createDataFrame([], self.schema).limit(0)
         return self._spark.read.schema(self.schema).parquet(*paths)
 
+    def size(self, parts: Iterable[_Part]) -> int:
+        return sum(self._files.size(part.path) for part in parts)
+
     def write_once(self, batch_id: int, rows: DataFrame, kind: str = "changes") -> None:
         if not self.find(batch_id):
             attempt = OwnFolder(self._spark, f"{self._folder}/{batch_id}", kind)
@@ -91,7 +98,8 @@ class UpsertSink:
     """A keyed table in which each batch inserts, replaces or removes rows.
 
     A batch writes only its changes, and readers take the latest row of each key. Every
-    ``snapshot_every`` batches the whole table is written, so readers never merge more than that.
+    ``snapshot_every`` batches the changes are folded together, so readers never merge more parts than
+    that. The whole table is written again only once the changes have grown to a quarter of its size.
     """
 
     def __init__(
@@ -121,8 +129,12 @@ class UpsertSink:
             removals = replacing.select(*self._keys, F.lit(2 * batch_id).alias("_version"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         earlier = self._current_parts(batch_id)
+        base = [part for part in earlier if part.kind == "snapshot"]
         if len(earlier) < self._snapshot_every:
             self._folders.write_once(batch_id, changes)
+        elif 4 * self._folders.size(earlier[:-1]) < self._folders.size(base):
+            folded = self._latest(self._folders.read(earlier[:-1]).unionByName(changes))
+            self._folders.write_once(batch_id, folded, f"{_SINCE}{base[0].batch_id}")
         else:
             table = self._latest(self._folders.read(earlier).unionByName(changes))
             self._folders.write_once(batch_id, self._present(table), "snapshot")
@@ -141,7 +153,9 @@ class UpsertSink:
         parts = []
         for part in self._folders.newest_first(before):
             parts.append(part)
-            if part.is_snapshot:
+            if part.kind.startswith(_SINCE):
+                return parts + self._folders.find(int(part.kind.removeprefix(_SINCE)))
+            if part.kind == "snapshot":
                 break
         return parts
 

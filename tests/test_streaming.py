@@ -196,3 +196,14 @@ def test_an_upsert_sink_keeps_its_history_across_snapshots(spark, tmp_path):
         table = {key: value for key, value in table.items() if key not in removed} | rows
     assert dict(rows_of(sink.read())) == table
     assert len({Path(file).parent for file in sink.read().inputFiles()}) <= 2
+
+
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    sink = UpsertSink(spark, str(tmp_path), "key bigint, value bigint", ["key"], snapshot_every=3)
+    sink.seed(spark.range(20_000).selectExpr("id AS key", "xxhash64(id) AS value"))
+    for batch_id in range(6):
+        sink.upsert(batch_id, numbers(spark, "key value", [(0, batch_id)]), numbers(spark, "key", [(batch_id + 1,)]))
+    assert rows_of(sink.read().where("key < 7")) == [(0, 5)]
+    assert sink.read().count() == 20_000 - 6
+    assert len(list(tmp_path.glob("*/snapshot-*"))) == 1
+    assert len({Path(file).parent for file in sink.read().inputFiles()}) <= 3
