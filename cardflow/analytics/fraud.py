@@ -132,10 +132,11 @@ def decline_streaks(log: DataFrame, min_length: int = 3) -> DataFrame:
 def amount_outliers(transactions: DataFrame, deviations: int = 30, min_charges: int = 10) -> DataFrame:
     """Charges above their card's median by more than ``deviations`` median absolute deviations."""
     rows = charges(transactions).select("transaction_id", "card_id", "amount")
-    counts = materialize(rows.groupBy("card_id").count().where(F.col("count") >= min_charges))
-    medians = materialize(_with_median(counts, "median_amount", rows, F.col("amount")))
+    amounts = materialize(rows.groupBy("card_id", "amount").agg(F.count("*").alias("copies")))
+    counts = amounts.groupBy("card_id").agg(F.sum("copies").alias("count")).where(F.col("count") >= min_charges)
+    medians = materialize(_with_median(materialize(counts), "median_amount", amounts, F.col("amount")))
     deviation = F.abs(F.col("amount") - F.col("median_amount"))
-    medians = _with_median(medians, "median_deviation", rows, deviation)
+    medians = _with_median(medians, "median_deviation", amounts, deviation)
     return (
         lookup(rows, medians, "card_id", "inner")
         .where(F.col("amount") > F.col("median_amount") + deviations * F.col("median_deviation"))
@@ -143,15 +144,15 @@ def amount_outliers(transactions: DataFrame, deviations: int = 30, min_charges:
     )
 
 
-def _with_median(cards: DataFrame, name: str, rows: DataFrame, value: Column) -> DataFrame:
+def _with_median(cards: DataFrame, name: str, amounts: DataFrame, value: Column) -> DataFrame:
     """Add the exact lower median of ``value`` to ``cards``, which hold their ``count`` of rows."""
 
     def valued(charged: DataFrame) -> DataFrame:
         return lookup(charged, cards, "card_id", "inner").withColumn(name, value.cast(MONEY))
 
-    ascending = Segments.sample(rows, ["card_id"], [name, "transaction_id"], valued)
-    numbered = ascending.with_row_number(valued(rows), "position")
-    return numbered.where("position = (count + 1) DIV 2").select(*cards.columns, name)
+    ascending = Segments.sample(amounts, ["card_id"], [name, "amount"], valued)
+    numbered = ascending.with_running_sum(valued(amounts), "position", F.col("copies"))
+    return numbered.where("(count + 1) DIV 2 BETWEEN position - copies + 1 AND position").select(*cards.columns, name)
 
 
 def _soon_after_previous(

@@ -156,10 +156,11 @@ def monthly_cycles(
     )
     with Scratch(cards.sparkSession) as scratch:
         nearby = scratch.materialize(nearby, partition_by="month")
-        segments = Segments.sample(nearby, ["card_id"], EVENT_ORDER)
-        for month in period.month_starts:
+        months = [nearby.where(F.col("month") == month) for month in period.month_starts]
+        cuts = map_concurrently(lambda month: Segments.sample(month, ["card_id"], EVENT_ORDER), months)
+        for month, segments in zip(months, cuts):
             accounts = state.select("card_id", "credit_limit", opening_headroom().alias("opening"))
-            rows = segments.attach(nearby.where(F.col("month") == month), accounts, "inner")
+            rows = segments.attach(month, accounts, "inner")
             rows = rows.where(~rules.is_large_amount(authorization_policy)).drop("month", "credit_limit")
             log = _with_fit(rows, segments).withColumn("status", F.when(F.col("fits"), rules.PENDING))
             posted = materialize(settlement.post_balances(state, log))

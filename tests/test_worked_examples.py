@@ -54,7 +54,8 @@ CASES = {
     reports.monthly_statements: case(
         [row(1, 7, on(12, 31, 2024)), row(2, 20, on(1, 31, last_second=True)), row(3, -5, on(2)), row(4, 0, on(2))]
         + [declined(5, 9, on(2)), row(6, 9, None), row(7, None, on(2))],
-        [(1, JAN, 7, 20, 0, 1, 27), (1, FEB, 27, 0, 5, 2, 22)] + [(1, m, 22, 0, 0, 0, 22) for m in (MAR, APR, MAY, JUN)],
+        [(1, JAN, 7, 20, 0, 1, 27), (1, FEB, 27, 0, 5, 2, 22)]
+        + [(1, m, 22, 0, 0, 0, 22) for m in (MAR, APR, MAY, JUN)],
     ),
     reports.average_daily_balance: case(
         [row(1, 1000, on(6, 28)), row(2, 1, on(6, 29)), row(3, 5000, on(2)), row(4, -5000, on(2, last_second=True))],
@@ -82,7 +83,8 @@ CASES = {
     ),
     reports.region_flows: case(
         [row(1, 30), row(2, 5, where="XJ\xa095907 "), row(3, 5, where="9590"), row(4, 0), row(5, card=None)],
-        [(None, "1", 1, 0, 10, 1.0), ("1", None, 1, 1, 5, 0.125), ("1", "1", 1, 1, 30, 0.75), ("1", "9", 1, 1, 5, 0.125)],
+        [(None, "1", 1, 0, 10, 1.0), ("1", None, 1, 1, 5, 0.125)]
+        + [("1", "1", 1, 1, 30, 0.75), ("1", "9", 1, 1, 5, 0.125)],
     ),
     reports.portfolio_exposure: case(
         [row(1, 1000), row(2, 1, card=2)],
@@ -155,7 +157,8 @@ CASES = {
     ),
     fraud.card_velocity: case(
         [row(1, 1), row(2, -2), row(3, 4, 3599), row(4, None, 3600), row(5, 8, 86_400), row(6, when=None)],
-        [(1, 1, 2, 2, 1, None), (2, 1, 2, 2, 1, 0), (3, 1, 3, 3, 5, 3599), (4, 1, 2, 4, 5, 1), (5, 1, 1, 3, 12, 82_800)],
+        [(1, 1, 2, 2, 1, None), (2, 1, 2, 2, 1, 0), (3, 1, 3, 3, 5, 3599)]
+        + [(4, 1, 2, 4, 5, 1), (5, 1, 1, 3, 12, 82_800)],
     ),
     fraud.region_hops: case(
         [row(1), row(2, card=2, where=FAR), row(3, when=9, where="9"), row(4, when=3600), row(5, when=7201, where=FAR)],
