@@ -43,7 +43,7 @@ def test_columns_are_found_by_name_and_ragged_records_are_flagged(spark, tmp_pat
 
 
 @pytest.mark.parametrize(("line_end", "split_bytes"), [("\r\n", "128m"), ("\r\n", "401"), ("\n", "401")])
-def test_one_file_is_read_by_many_tasks_and_keeps_its_quoted_line_ends(spark, configure, tmp_path, line_end, split_bytes):
+def test_many_tasks_read_one_file_and_keep_its_quoted_line_ends(spark, configure, tmp_path, line_end, split_bytes):
     configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     chance, pieces = random.Random(0), ["\r\n", "\n", "\r", '"', ",", "\\", " ", "é", "a", "#"]
     rows = [(n, *("".join(chance.choices(pieces, k=chance.randrange(6))) for _ in "lr")) for n in range(400)]
