@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from cardflow.llm.arrays import Texts, list_array, list_offsets, owners, ranges,
 LISTS = "node bigint, code binary, neighbors array<bigint>, scores array<double>, fresh array<boolean>"
 OFFERS = "cell int, nodes array<bigint>, neighbors array<bigint>, scores array<double>"
 PROBES = "cell int, node bigint, code binary, floor double, candidates array<bigint>"
+SCORES = "query_id bigint, vec_id bigint, score double"
 
 _PRIME, _MULTIPLIER = 2**31 - 1, 1_583_458_089
 _SCORES_AT_ONCE = 1 << 19
@@ -67,14 +69,25 @@ class Offers(NamedTuple):
 
 def encode_vectors(dimensions: int, batches: Iterator[pa.ListArray]) -> Iterator[pa.BinaryArray]:
     for batch in batches:
-        offsets, vectors = list_offsets(batch), np.zeros((len(batch), dimensions))
-        vectors[owners(offsets), ranges(0, np.diff(offsets))] = batch.flatten()
+        vectors = _matrix(batch, dimensions)
         largest = np.maximum(np.abs(vectors).max(axis=1, keepdims=True), np.finfo(float).tiny)
         parts = (largest / 32767, np.rint(vectors / largest * 32767).astype(np.int16))
         codes = np.hstack([part.view(np.uint8) for part in parts])
         yield Texts(codes.ravel(), np.arange(len(batch) + 1) * codes.shape[1]).to_arrow()
 
 
+def brute_force(queries: pa.Table, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each query, the rows of each block that can be among its ``k`` nearest other rows."""
+    query_ids, asked = queries["vec_id"].to_numpy(), queries["vector"].combine_chunks()
+    dimensions = int(np.diff(list_offsets(asked)).max(initial=1))
+    asked, step = _matrix(asked, dimensions), _SCORES_AT_ONCE // (len(queries) + 1) + k
+    for block in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+        ids, scores = block["vec_id"].to_numpy(), asked @ _matrix(block["vector"], dimensions).T
+        floors = np.sort(scores, axis=1)[:, [-min(k + 1, len(ids))]]
+        query, row = np.nonzero((scores >= floors) & (query_ids[:, None] != ids))
+        yield pa.record_batch({"query_id": query_ids[query], "vec_id": ids[row], "score": scores[query, row]})
+
+
 def join_locally(degree: int, cells: int, members: pa.Table) -> pa.Table:
     """Score the members of each hub against each other, and offer the pairs that reach a member's floor.
 
@@ -172,6 +185,14 @@ def _condense(offers: Iterator[Offers], count: int, cells: int) -> Iterator[pa.R
         yield pending.take(pending.best(count)).by_cell(cells)
 
 
+def _matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
+    """The vectors as rows, cut or padded with zeros."""
+    vectors = pc.list_slice(vectors, 0, dimensions)
+    offsets, matrix = list_offsets(vectors), np.zeros((len(vectors), dimensions))
+    matrix[owners(offsets), ranges(0, np.diff(offsets))] = vectors.flatten()
+    return matrix
+
+
 def _decode(codes: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     rows = Texts.of(codes).data.reshape(len(codes), -1)
     return rows[:, :8].copy().view(np.float64)[:, 0], rows[:, 8:].copy().view(np.int16)

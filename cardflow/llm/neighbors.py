@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cardflow.llm import neighbor_tasks as tasks
-from cardflow.llm.frames import Workspace, stream_udf
+from cardflow.llm.frames import Workspace, bounded_sample, stream_udf
 from cardflow.operators.joins import lookup, union_all
 
 # A cell has about this many members of hubs, or this many candidates of queries.
@@ -69,7 +69,8 @@ class NeighborGraph:
             if renewed <= tolerance * edges:
                 break
             seats = _neighborhoods(lists, degree, number)
-        return NeighborGraph(members, nodes, workspace.materialize(_both_ways(lists, degree)), dimensions, degree, cells)
+        links = workspace.materialize(_both_ways(lists, degree))
+        return NeighborGraph(members, nodes, links, dimensions, degree, cells)
 
     def search(self, queries: DataFrame, k: int, beam: int = 160) -> DataFrame:
         """For rows of ``vec_id`` and ``embedding``, the ``k`` nearest indexed rows found that have another id.
@@ -84,8 +85,8 @@ class NeighborGraph:
 
         entry = F.coalesce("own", self.nodes.agg(F.min("node")).scalar())
         entries = wanted.join(self.nodes.selectExpr("vector", "node AS own"), "vector", "left")
-        beams, reached = _blank_lists(wanted), entries.select("node", F.array_compact(F.array(entry)).alias("neighbors"))
-        finished = []
+        reached = entries.select("node", F.array_compact(F.array(entry)).alias("neighbors"))
+        beams, finished = _blank_lists(wanted), []
         while True:
             beams = workspace.materialize(self._step(beams, reached, width, query_cells))
             finished.append(beams.where(~F.array_contains("fresh", True)))
@@ -130,6 +131,19 @@ class NeighborGraph:
         return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def measure_recall(found: DataFrame, queries: DataFrame, embeddings: DataFrame, k: int, sample: int = 1000) -> float:
+    """The share of the true ``k`` nearest that a search has ``found``, or 1 if there are none.
+
+    At most ``sample`` queries go to the tasks, which compare them with every row.
+    """
+    asked = bounded_sample(_usable(queries), sample).toArrow()
+    scores = _usable(embeddings).mapInArrow(partial(tasks.brute_force, asked, k), tasks.SCORES)
+    nearest = _first(scores, "query_id", [F.desc("score"), F.col("vec_id")], k)
+    marked = nearest.join(found.selectExpr("query_id", "vec_id", "1 AS hit"), ["query_id", "vec_id"], "left")
+    hits, total = marked.agg(F.count("hit"), F.count("*")).first()
+    return hits / total if total else 1.0
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     rows = embeddings.where(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda value: value != 0))
@@ -165,7 +179,8 @@ def _floor(width: int) -> Column:
 
 
 def _edges(lists: DataFrame) -> DataFrame:
-    return lists.select("node", F.inline(F.arrays_zip("neighbors", "scores", "fresh")).alias("neighbor", "score", "fresh"))
+    entries = F.arrays_zip("neighbors", "scores", "fresh")
+    return lists.select("node", F.inline(entries).alias("neighbor", "score", "fresh"))
 
 
 def _count_fresh(lists: DataFrame) -> tuple[int, int]:
