@@ -10,8 +10,11 @@ NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE split AS (SELECT doc_id, {_LOWER_WORDS} AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
-    FROM split WHERE len(words) > 0
+        concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w, lead(word, 4) OVER w)
+            AS shingle
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS position FROM split)
+    WINDOW w AS (PARTITION BY doc_id ORDER BY position)
+    QUALIFY position = 1 OR lead(word, 4) OVER w IS NOT NULL
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 shared AS (
@@ -44,7 +47,8 @@ totals AS (
     SELECT doc_id, count(word) AS n_words, coalesce(sum(length(word)), 0)::BIGINT AS word_chars,
         count(*) FILTER (covered) AS n_repeat_words
     FROM documents LEFT JOIN (
-        SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY position ROWS 2 PRECEDING) AS covered FROM repeats
+        SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY position ROWS 2 PRECEDING) AS covered
+        FROM repeats
     ) USING (doc_id)
     GROUP BY doc_id
 ),

@@ -57,7 +57,7 @@ def test_any_turns_survive_also_when_a_conversation_is_split(spark, configure):
 
 
 def test_nulls_are_empty_or_last_and_ties_are_all_kept(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, None, None)]
     whole = "".join(text for _, text in rows_of(format_chats(turns(spark, rows)), "part", "formatted"))
     assert ChatTemplate().parse(whole) == [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")]
 

@@ -29,7 +29,8 @@ def step_by_step(network, symbols):
     """The textbook recurrence, for one document."""
     layers, state, logs = network.layers(network.weights), np.zeros(network.hidden), []
     for previous, symbol in zip([END, *symbols], symbols):
-        fed, recalled = layers.embedding[previous] @ layers.gate_input + layers.gate_bias[:, 0], state @ layers.gate_state
+        fed = layers.embedding[previous] @ layers.gate_input + layers.gate_bias[:, 0]
+        recalled = state @ layers.gate_state
         update, reset = np.clip((fed[:2] + recalled[:2]) / 4 + 0.5, 0, 1)
         state = (1 - update) * state + update * np.tanh(fed[2] + reset * recalled[2])
         group = np.searchsorted(CLASSES, symbol, "right") - 1

@@ -23,7 +23,8 @@ def test_the_job_meets_held_out_labels(spark, large_corpus):
 def test_pairs_are_learned_that_additive_weights_cannot_express(spark):
     cases = list(product(["zorbs", "soups"], ["vile", "tasty"]))
     rows = [(n, " ".join([*cases[n % 4], prose(n, 3, vocabulary=20)])) for n in range(600)]
-    docs, labels = documents(spark, rows), numbers(spark, "doc_id toxic", [(n, int(n % 4 in (0, 3))) for n in range(400)])
+    docs = documents(spark, rows)
+    labels = numbers(spark, "doc_id toxic", [(n, int(n % 4 in (0, 3))) for n in range(400)])
 
     def accuracy(factors):
         scored = ToxicityModel.fit(docs, labels, factors=factors).score(docs.where("doc_id >= 400"))
