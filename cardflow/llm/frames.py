@@ -89,6 +89,12 @@ def attach(rows: DataFrame, key: Column, facts: DataFrame, how: str = "left", di
     return keyed.join(facts.withColumnRenamed("key", name), name, how).drop(name)
 
 
+def bounded_sample(rows: DataFrame, limit: int, seed: int = 0) -> DataFrame:
+    """At most ``limit`` rows, chosen by their hashes. They are thinned first, so that few more than that meet."""
+    draw = F.pmod(F.xxhash64(*columns_of(rows), F.lit(seed)), 1 << 53) / float(1 << 53)
+    return rows.where(draw * rows.count() < 2 * limit).orderBy(draw).limit(limit)
+
+
 def unused_name(*tables: DataFrame) -> str:
     """A name for a working column."""
     name, taken = "_key", {column.lower() for table in tables for column in table.columns}
