@@ -72,7 +72,7 @@ def _connect(
     nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_rows: int, workspace: Workspace
 ) -> DataFrame:
     """The ``component`` of every linked ``node`` but the smallest."""
-    candidates = workspace.materialize(_candidates(nodes, texts))
+    candidates = _candidates(nodes, texts, workspace)
     members = candidates.select("node", "n_shingles", "centrality", F.inline("shared"))
     pivots = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).node.alias("pivot"))
     members = workspace.materialize(lookup(members, pivots, "bucket").where("node != pivot").drop("centrality"))
@@ -87,7 +87,7 @@ def _connect(
     return components if more_links.isEmpty() else connected_components(first_links.union(more_links))
 
 
-def _candidates(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+def _candidates(nodes: DataFrame, texts: DataFrame, workspace: Workspace) -> DataFrame:
     """The nodes that share a bucket, with those buckets, the number of their members, and the text."""
     entries = nodes.select("node", F.posexplode("buckets").alias("band", "bucket"))
     sizes = entries.groupBy("bucket").count().where("count > 1")
@@ -96,7 +96,9 @@ def _candidates(nodes: DataFrame, texts: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.collect_list(F.struct("band", "bucket")).alias("shared"), F.sum("count").alias("centrality"))
     )
-    return nodes.drop("fingerprint").join(shared, "node").join(texts.dropDuplicates(["key"]), "key").drop("key")
+    # Written first, so that the buckets' shuffle files are gone before the texts' are made.
+    wanted = workspace.materialize(nodes.drop("fingerprint").join(shared, "node"))
+    return workspace.materialize(wanted.join(texts.dropDuplicates(["key"]), "key").drop("key"))
 
 
 def _stars(members: DataFrame) -> DataFrame:
