@@ -73,7 +73,9 @@ def columns_of(rows: DataFrame) -> list[Column]:
 
 def document_key() -> Column:
     """Tells documents apart even if their ids are null or repeated. It sorts by id, with null last."""
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    # With the very type that it has when read from Parquet, a join needs no cast, and so no second shuffle.
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    return key.cast("struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>")
 
 
 def attach(rows: DataFrame, key: Column, facts: DataFrame, how: str = "left", distinct: bool = False) -> DataFrame:

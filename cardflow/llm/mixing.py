@@ -80,7 +80,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
 
 def _row_key(docs: DataFrame) -> Column:
     values = [part for column in columns_of(docs) for part in (column.isNull(), column.cast("string"))]
-    return F.struct("doc_id", F.xxhash64(*values).alias("row_hash"))
+    return F.struct("doc_id", F.xxhash64(*values)).cast("struct<doc_id: bigint, row_hash: bigint>")
 
 
 def _repeat(rows: DataFrame, times: Column) -> tuple[DataFrame, str]:
