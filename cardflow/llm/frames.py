@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from typing import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardflow.llm.arrays import BLOCK_BYTES, Texts
 from cardflow.sources.scratch import Scratch
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Workspace(Scratch):
@@ -20,16 +22,21 @@ class Workspace(Scratch):
 
     Spark would otherwise keep them until some later garbage collection, and those of several
     corpus-sized steps would fill the executors' disks together.
+
+    Args:
+        batch_bytes: a smaller size than the session's for the Arrow batches that Python tasks get meanwhile.
     """
 
+    def __init__(self, spark: SparkSession, batch_bytes: int | None = None):
+        super().__init__(spark)
+        self._settings = {_SHUFFLE_CLEANUP: "true"} | ({_ARROW_BATCH_BYTES: str(batch_bytes)} if batch_bytes else {})
+
     def materialize(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        settings = self.spark.conf
-        before = settings.get(_SHUFFLE_CLEANUP)
-        settings.set(_SHUFFLE_CLEANUP, "true")
-        try:
+        with ExitStack() as restore:
+            for name, value in self._settings.items():
+                restore.callback(self.spark.conf.set, name, self.spark.conf.get(name))
+                self.spark.conf.set(name, value)
             return super().materialize(rows, partition_by)
-        finally:
-            settings.set(_SHUFFLE_CLEANUP, before)
 
     def ranked(self, rows: DataFrame, order: Column) -> DataFrame:
         """Add each row's ``rank`` from 0. The sort is distributed, and only its tasks' counts meet."""
@@ -44,7 +51,9 @@ def stream_udf(transform: Callable[[Iterator], Iterator[pa.Array]], data_type: s
     """A function of one column that runs ``transform`` once per task, over all its Arrow arrays in order."""
 
     def stream(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return transform(arrays)
+        yield from transform(arrays)
+        # The worker outlives its task, and would keep its peak memory from whatever runs next.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(stream, data_type)
 

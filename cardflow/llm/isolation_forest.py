@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ROWS_AT_ONCE = 128
+_ROWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -19,7 +19,7 @@ class IsolationForest:
     """Complete binary trees, indexed by tree and node. The children of node n are 2n + 1 and 2n + 2.
 
     Attributes:
-        low, high: the range of each feature among a node's sample rows.
+        low, high: for each feature, its range among a node's sample rows.
         sizes: the number of those rows.
         feature, split: rows whose feature is above the split go right. A leaf has the feature -1.
     """
@@ -49,7 +49,7 @@ class IsolationForest:
                     split[at] = random.uniform(low[at][chosen], high[at][chosen])
                     right = held[:, chosen] > split[at]
                     growing += [(2 * node + 1, held[~right]), (2 * node + 2, held[right])]
-        return IsolationForest(low, high, sizes, feature, split)
+        return IsolationForest(low.transpose(2, 0, 1).copy(), high.transpose(2, 0, 1).copy(), sizes, feature, split)
 
     def score(self, rows: np.ndarray, least_spread: float) -> np.ndarray:
         """From about 0.5 or less for ordinary rows up to 1 for those that are isolated at once.
@@ -58,24 +58,26 @@ class IsolationForest:
             least_spread: a feature counts as varying by this much even if it is constant in the sample, so
                 that the slightest deviation from it does not isolate a row.
         """
-        spread = np.maximum((self.high - self.low)[:, 0], least_spread)
+        spread = np.maximum(self.high[:, :, 0] - self.low[:, :, 0], least_spread)
         blocks = np.array_split(rows.astype(np.float32), len(rows) // _ROWS_AT_ONCE + 1)
         paths = np.concatenate([self._path_lengths(block, spread).mean(axis=1) for block in blocks])
         return 2 ** (-paths / _average_path(self.sizes[0, 0]))
 
     def _path_lengths(self, rows: np.ndarray, spread: np.ndarray) -> np.ndarray:
         """The expected number of splits until each row is alone, in each tree."""
-        tree, row = np.arange(len(self.sizes)), np.arange(len(rows))[:, None]
-        node = np.zeros((len(rows), len(tree)), np.int64)
+        roots, row = np.arange(0, self.sizes.size, self.sizes.shape[1]), np.arange(len(rows))[:, None]
+        node, remaining = np.zeros((len(rows), len(roots)), np.int64), _average_path(self.sizes)
         length, together = np.zeros(node.shape), np.ones(node.shape)
         while together.any():
-            low, high, feature = self.low[tree, node], self.high[tree, node], self.feature[tree, node]
-            beyond = np.maximum(np.maximum(low - rows[:, None], rows[:, None] - high), 0)
-            apart = (beyond / (beyond + spread)).max(axis=2)
+            at, apart = roots + node, 0
+            for low, high, values, width in zip(self.low, self.high, rows.T[:, :, None], spread):
+                beyond = np.maximum(np.maximum(low.take(at) - values, values - high.take(at)), 0)
+                apart = np.maximum(apart, beyond / (beyond + width))
+            feature = self.feature.take(at)
             is_leaf = feature < 0
-            length += together * np.where(is_leaf, _average_path(self.sizes[tree, node]) * (1 - apart) + apart, 1)
+            length += together * np.where(is_leaf, remaining.take(at) * (1 - apart) + apart, 1)
             together *= (1 - apart) * ~is_leaf
-            node = np.where(is_leaf, node, 2 * node + 1 + (rows[row, feature] > self.split[tree, node]))
+            node = np.where(is_leaf, node, 2 * node + 1 + (rows[row, feature] > self.split.take(at)))
         return length
 
 

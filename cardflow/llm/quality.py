@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.llm.arrays import Spans, Texts, owners, run_sums, starts_character, struct_array
-from cardflow.llm.frames import Workspace, map_texts, stream_udf, with_fields
+from cardflow.llm.frames import Workspace, bounded_sample, map_texts, stream_udf, with_fields
 from cardflow.llm.isolation_forest import IsolationForest
 from cardflow.llm.labels import settled_labels
 from cardflow.operators.joins import lookup
@@ -26,7 +26,7 @@ MAX_REPEAT_PERCENT = 50
 # The score above which a document is rejected if the labels cannot say.
 DEFAULT_THRESHOLD = 0.8
 
-_FEATURES = ("word_chars / n_words", "n_symbols / word_chars", "n_dup_lines / n_lines", "n_repeat_words / n_words")
+_MEASURES = ", ".join(f"{name} bigint" for name in STATISTICS)
 _LEAST_SPREAD = 0.02
 _SCORE_STEPS = 1000
 _MEASURE_BYTES = 1 << 18
@@ -39,8 +39,7 @@ def measure_rules(docs: DataFrame) -> DataFrame:
     ``n_dup_lines``, those equal to an earlier one; and ``n_repeat_words``, the words in runs of three that
     occur more than once. Lines and runs are compared by 64-bit hashes.
     """
-    schema = ", ".join(f"{name} bigint" for name in STATISTICS)
-    return with_fields(docs, map_texts(_measure, schema, _MEASURE_BYTES))
+    return with_fields(docs, map_texts(_measure, _MEASURES, _MEASURE_BYTES))
 
 
 def rule_statistics(docs: DataFrame) -> DataFrame:
@@ -63,43 +62,48 @@ class QualityModel:
         fewer than two documents in all, every score is 0. The threshold is the one that misjudges the
         fewest of all labeled documents, or the default if they are not of both kinds.
         """
-        passing = statistics.where(~_base_failed()).select("doc_id", _features().alias("features"))
+        passing = statistics.where(~_base_failed()).select("doc_id", *STATISTICS)
         labeled = lookup(passing, settled_labels(labels, "quality"), "doc_id", "inner")
         for pool in (labeled.where("label = 1"), passing):
-            sample = pool.orderBy(F.xxhash64("doc_id", "features", F.lit(seed)), "features").limit(sample_rows)
-            rows = np.array([row.features for row in sample.select("features").collect()])
-            if len(rows) > 1:
-                forest = IsolationForest.fit(rows, seed=seed)
-                scored = labeled.select("label", _score(forest, F.col("features")).alias("score"))
+            sample = bounded_sample(pool, sample_rows, seed).toArrow()
+            if len(sample) > 1:
+                forest = IsolationForest.fit(_features(sample.to_struct_array().combine_chunks()), seed=seed)
+                scored = labeled.select("label", _anomaly_column(forest).alias("score"))
                 return QualityModel(forest, _calibrate(scored))
         return QualityModel(None)
 
     def judge(self, measured: DataFrame) -> DataFrame:
         """Add ``base_failed``, ``anomaly`` and ``kept`` to rows with the statistics. Equal texts fare alike."""
-        anomaly = _score(self.forest, _features()) if self.forest else F.lit(0.0)
-        scored = with_fields(measured, F.struct(_base_failed().alias("base_failed"), anomaly.alias("anomaly")))
-        return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= self.threshold))
+        return self._decide(measured.withColumn("anomaly", _anomaly_column(self.forest)))
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that are not rejected, unchanged. This reads the texts once and shuffles nothing."""
-        judged = self.judge(measure_rules(docs.select(F.struct("*").alias("row"), "text")))
-        return judged.where("kept").select("row.*")
+        judged = map_texts(partial(_measure_and_score, self.forest), f"{_MEASURES}, anomaly double", _MEASURE_BYTES)
+        rows = with_fields(docs.select(F.struct("*").alias("row"), "text"), judged)
+        return self._decide(rows).where("kept").select("row.*")
+
+    def _decide(self, scored: DataFrame) -> DataFrame:
+        kept = ~_base_failed() & (F.col("anomaly") <= self.threshold)
+        return with_fields(scored, F.struct(_base_failed().alias("base_failed"), kept.alias("kept")))
 
 
 def _base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
 
 
-def _features() -> Column:
-    return F.array(*(F.when(F.col("n_words") > 0, F.expr(ratio)).otherwise(0.0) for ratio in _FEATURES))
+def _features(statistics: pa.StructArray) -> np.ndarray:
+    """Mean word length, and the shares of symbols, of repeated lines and of repeated words."""
+    words, characters, symbols, lines, dup_lines, repeats = (statistics.field(name).to_numpy() for name in STATISTICS)
+    ratios = ((characters, words), (symbols, characters), (dup_lines, lines), (repeats, words))
+    return np.column_stack([part / np.maximum(whole, 1) for part, whole in ratios])
+
 
+def _anomalies(forest: IsolationForest | None, statistics: pa.StructArray) -> pa.Array:
+    return pa.array(forest.score(_features(statistics), _LEAST_SPREAD) if forest else np.zeros(len(statistics)))
 
-def _score(forest: IsolationForest, features: Column) -> Column:
-    def score_batches(batches: Iterator[pa.ListArray]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array(forest.score(batch.flatten().to_numpy().reshape(len(batch), -1), _LEAST_SPREAD))
 
-    return stream_udf(score_batches, "double")(features)
+def _anomaly_column(forest: IsolationForest | None) -> Column:
+    return stream_udf(partial(map, partial(_anomalies, forest)), "double")(F.struct(*STATISTICS))
 
 
 def _calibrate(scored: DataFrame) -> float:
@@ -114,6 +118,11 @@ def _calibrate(scored: DataFrame) -> float:
     return int(best[len(best) // 2]) / _SCORE_STEPS
 
 
+def _measure_and_score(forest: IsolationForest | None, texts: Texts) -> pa.StructArray:
+    statistics = _measure(texts)
+    return struct_array(**dict(zip(STATISTICS, statistics.flatten())), anomaly=_anomalies(forest, statistics))
+
+
 def _measure(texts: Texts) -> pa.StructArray:
     def count(positions: np.ndarray) -> np.ndarray:
         return np.diff(np.searchsorted(positions, texts.offsets))

@@ -67,8 +67,10 @@ _LEVEL, _PACKED, _LOOSE, _SPANS = range(4)
 _LEAST_PACKED = 64
 
 _SPAN_COLUMNS = ("doc_id", "variant", "start", "length")
+_SPAN_ROWS = ", ".join(f"{name} bigint" for name in _SPAN_COLUMNS)
 _CUTS = "n_bytes bigint, n_removed bigint, spans array<struct<start: bigint, length: bigint>>, kept_bytes binary"
 
+_ARROW_BYTES = 4 << 20
 _SCAN_BATCH = 120_000
 _SHARD_BATCH = 30_000
 
@@ -113,15 +115,14 @@ def remove_repeats(
 
     Args:
         passes: in how many parts the shards are worked off. More passes read the texts more often, and
-            hold less shuffle data at once: about 2.3 times the texts, divided by this number.
+            hold less shuffle data at once: about 2.5 times the texts, divided by this number.
         whole_characters: widen the spans to character boundaries, so that valid UTF-8 remains.
     """
-    layout, workspace = layout or Layout.fit(docs), Workspace(docs.sparkSession)
+    layout, workspace = layout or Layout.fit(docs), Workspace(docs.sparkSession, _ARROW_BYTES)
     variants = _variants(docs, workspace)
-    spans = [
-        workspace.materialize(_spans_in(_scan(_index(docs, variants, layout, part, passes), layout, passes)))
-        for part in range(passes)
-    ]
+    shares = (_by_shard(_index(docs, variants, layout, part, passes), passes) for part in range(passes))
+    find = partial(_find_spans, layout.geometry)
+    spans = [workspace.materialize(share.mapInArrow(find, _SPAN_ROWS)) for share in shares]
     return _cut(docs, variants, union_all(spans), whole_characters)
 
 
@@ -134,13 +135,15 @@ def extend_index(
     the documents as ``remove_repeats`` returns them. Earlier deliveries are not revised, so ids should
     rise from one to the next.
     """
-    workspace = Workspace(docs.sparkSession)
+    workspace = Workspace(docs.sparkSession, _ARROW_BYTES)
     variants = _variants(docs, workspace)
     parcels = _index(docs, variants, layout, part=0, passes=1)
     if levels is not None:
         parcels = parcels.unionByName(levels)
-    scanned = workspace.materialize(_scan(parcels, layout, passes=1, keep_levels=True))
-    return scanned.where(F.col("kind") == _LEVEL), _cut(docs, variants, _spans_in(scanned), whole_characters)
+    scan = partial(_scan_shards, layout.geometry, True)
+    scanned = workspace.materialize(_by_shard(parcels, passes=1).mapInArrow(scan, _PARCELS))
+    spans = scanned.where(F.col("kind") == _SPANS).select("places").mapInArrow(_unpack_spans, _SPAN_ROWS)
+    return scanned.where(F.col("kind") == _LEVEL), _cut(docs, variants, spans, whole_characters)
 
 
 def _variants(docs: DataFrame, workspace: Workspace) -> DataFrame:
@@ -159,16 +162,10 @@ def _index(docs: DataFrame, variants: DataFrame, layout: Layout, part: int, pass
     return ordered.mapInArrow(partial(_index_texts, layout, part, passes), _PARCELS)
 
 
-def _scan(parcels: DataFrame, layout: Layout, passes: int, keep_levels: bool = False) -> DataFrame:
+def _by_shard(parcels: DataFrame, passes: int) -> DataFrame:
     task = F.floor(F.col("shard") / passes).cast("int")
     dealt = parcels.repartitionById(shuffle_partitions(parcels.sparkSession), task)
-    ordered = dealt.sortWithinPartitions("shard", "kind", "position")
-    return ordered.mapInArrow(partial(_scan_shards, layout.geometry, keep_levels), _PARCELS)
-
-
-def _spans_in(parcels: DataFrame) -> DataFrame:
-    schema = ", ".join(f"{name} bigint" for name in _SPAN_COLUMNS)
-    return parcels.where(F.col("kind") == _SPANS).select("places").mapInArrow(_unpack_spans, schema)
+    return dealt.sortWithinPartitions("shard", "kind", "position")
 
 
 def _cut(docs: DataFrame, variants: DataFrame, spans: DataFrame, whole_characters: bool) -> DataFrame:
@@ -242,6 +239,10 @@ def _deal(suffixes: Suffixes, shards: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([*labels, *suffixes.take(by_shard).to_arrow(offsets)], pa.schema(_PARCEL_TYPES))
 
 
+def _find_spans(geometry: Geometry, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _unpack_spans(_scan_shards(geometry, False, batches))
+
+
 def _scan_shards(geometry: Geometry, keep_levels: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard, runs in groupby(_runs_of_a_kind(batches), itemgetter(0)):
         family = Family()
