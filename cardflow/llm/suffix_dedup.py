@@ -87,19 +87,19 @@ class Layout:
     shards: int
     hot_seeds: tuple[int, ...] = ()
 
-    @staticmethod
-    def fit(docs: DataFrame, min_match: int = 50, shard_bytes: int = 3 << 20) -> Layout:
-        """A layout for this corpus. A shard's task needs about 25 times ``shard_bytes`` of memory."""
-        geometry, tasks = Geometry(min_match), shuffle_partitions(docs.sparkSession)
-        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
-        # A seed is hot if it would fill about an eighth of a shard.
-        suffixes_per_shard = 2 * shard_bytes / (geometry.reach + 2)
-        sample = docs.select("text").sample(min(1.0, 8 * _HOT_SIGHTINGS / suffixes_per_shard), seed=0)
-        sightings = sample.mapInArrow(partial(_sight_seeds, geometry), "seed bigint, context bigint")
-        counts = sightings.distinct().groupBy("seed").count().where(F.col("count") >= _HOT_SIGHTINGS)
-        hot = counts.orderBy(F.desc("count"), "seed").limit(_MAX_HOT_SEEDS).collect()
-        return Layout(geometry, max(tasks, -(-size // shard_bytes)), tuple(row.seed for row in hot))
+def plan_layout(docs: DataFrame, min_match: int = 50, shard_bytes: int = 3 << 20) -> Layout:
+    """A layout for this corpus. A shard's task needs about 25 times ``shard_bytes`` of memory."""
+    geometry, tasks = Geometry(min_match), shuffle_partitions(docs.sparkSession)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+    # A seed is hot if it would fill about an eighth of a shard.
+    suffixes_per_shard = 2 * shard_bytes / (geometry.reach + 2)
+    sample = docs.select("text").sample(min(1.0, 8 * _HOT_SIGHTINGS / suffixes_per_shard), seed=0)
+    sightings = sample.mapInArrow(partial(_sight_seeds, geometry), "seed bigint, context bigint")
+    counts = sightings.distinct().groupBy("seed").count().where(F.col("count") >= _HOT_SIGHTINGS)
+    hot = counts.orderBy(F.desc("count"), "seed").limit(_MAX_HOT_SEEDS).collect()
+    return Layout(geometry, max(tasks, -(-size // shard_bytes)), tuple(row.seed for row in hot))
 
 
 def remove_repeats(
@@ -118,7 +118,7 @@ def remove_repeats(
             hold less shuffle data at once: about 2.5 times the texts, divided by this number.
         whole_characters: widen the spans to character boundaries, so that valid UTF-8 remains.
     """
-    layout, workspace = layout or Layout.fit(docs), Workspace(docs.sparkSession, _ARROW_BYTES)
+    layout, workspace = layout or plan_layout(docs), Workspace(docs.sparkSession, _ARROW_BYTES)
     variants = _variants(docs, workspace)
     shares = (_by_shard(_index(docs, variants, layout, part, passes), passes) for part in range(passes))
     find = partial(_find_spans, layout.geometry)

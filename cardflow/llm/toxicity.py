@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardflow.llm.arrays import Texts, list_array, list_offsets, offsets_of, owners, run_sums, scramble, struct_array
 from cardflow.llm.factorization_machine import FactorizationMachine, SparseRows
-from cardflow.llm.frames import Workspace, map_texts, with_fields
+from cardflow.llm.frames import Workspace, bounded_sample, map_texts, with_fields
 from cardflow.llm.labels import settled_labels
 
 _STEM_BYTES = (4, 6)
@@ -59,7 +59,7 @@ class ToxicityModel:
         """Learn from the texts that ``labels`` marks with a ``toxic`` of 0 or 1. Without any, all scores are 0.5."""
         known = settled_labels(labels, "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
         with Workspace(docs.sparkSession) as workspace:
-            sample = workspace.materialize(known.orderBy(F.xxhash64("doc_id")).limit(bounds.labeled_ids))
+            sample = workspace.materialize(bounded_sample(known, bounds.labeled_ids))
             texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
             bags = map_texts(_bags, "terms array<int>, values array<float>", _TEXT_BYTES)
             examples = workspace.materialize(with_fields(texts, bags).drop("text"))
@@ -78,11 +78,8 @@ class ToxicityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, by each row's text alone. A null or empty text gets the model's base rate."""
-        return docs.withColumn("score", map_texts(partial(self._predict, pd.Index(self.terms)), "double", _TEXT_BYTES))
-
-    def _predict(self, index: pd.Index, texts: Texts) -> pa.Array:
-        rows = _known(hash_terms(texts), index)
-        return pa.array(self.machine.predict(replace(rows, values=rows.values * self.scales[rows.features])))
+        predict = partial(_predict, pd.Index(self.terms), self.scales, self.machine)
+        return docs.withColumn("score", map_texts(predict, "double", _TEXT_BYTES))
 
 
 def hash_terms(texts: Texts) -> SparseRows:
@@ -101,6 +98,11 @@ def hash_terms(texts: Texts) -> SparseRows:
     return SparseRows((keys & (1 << _HASH_BITS) - 1).astype(np.int32), values.astype(np.float32), offsets)
 
 
+def _predict(index: pd.Index, scales: np.ndarray, machine: FactorizationMachine, texts: Texts) -> pa.Array:
+    rows = _known(hash_terms(texts), index)
+    return pa.array(machine.predict(replace(rows, values=rows.values * scales[rows.features])))
+
+
 def _bags(texts: Texts) -> pa.StructArray:
     rows = hash_terms(texts)
     return struct_array(terms=list_array(rows.offsets, rows.features), values=list_array(rows.offsets, rows.values))

@@ -1,6 +1,22 @@
-"""The sample corpora."""
+"""The sample corpora, and a check on all code that goes to the executors."""
+
+import re
 
 import pytest
+from pyspark import cloudpickle
+
+
+@pytest.fixture(autouse=True)
+def tasks_need_no_installed_library(monkeypatch):
+    """Only this subpackage travels with the tasks, so they must not refer to the rest of the library."""
+    dumps = cloudpickle.dumps
+
+    def checked(*arguments):
+        pickled = dumps(*arguments)
+        assert not re.findall(rb"cardflow\.(?!llm)\w+", pickled)
+        return pickled
+
+    monkeypatch.setattr(cloudpickle, "dumps", checked)
 
 
 @pytest.fixture(scope="session")
