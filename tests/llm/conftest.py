@@ -1,20 +1,28 @@
 """The sample corpora, and a check on all code that goes to the executors."""
 
-import re
+import inspect
+import io
 
 import pytest
 from pyspark import cloudpickle
 
 
+class _StrictPickler(cloudpickle.Pickler):
+    def reducer_override(self, obj):
+        reduced = super().reducer_override(obj)
+        by_name = reduced is NotImplemented and (inspect.isclass(obj) or inspect.isfunction(obj))
+        assert not (by_name and obj.__module__.startswith("cardflow")), f"{obj} does not travel with the task"
+        return reduced
+
+
 @pytest.fixture(autouse=True)
 def tasks_need_no_installed_library(monkeypatch):
-    """Only this subpackage travels with the tasks, so they must not refer to the rest of the library."""
-    dumps = cloudpickle.dumps
+    """Here the executors could import the library, but on a cluster they need not have it."""
 
-    def checked(*arguments):
-        pickled = dumps(*arguments)
-        assert not re.findall(rb"cardflow\.(?!llm)\w+", pickled)
-        return pickled
+    def checked(obj, protocol=None):
+        pickled = io.BytesIO()
+        _StrictPickler(pickled, protocol).dump(obj)
+        return pickled.getvalue()
 
     monkeypatch.setattr(cloudpickle, "dumps", checked)
 
