@@ -42,7 +42,8 @@ def test_columns_are_found_by_name_and_ragged_records_are_flagged(spark, tmp_pat
     assert records == [("1", 'a, "b"', False), ("2", "d", True), ("3", "e", True)]
 
 
-@pytest.mark.parametrize(("line_end", "split_bytes"), [("\r\n", "128m"), ("\r\n", "401"), ("\n", "401")])
+@pytest.mark.parametrize("split_bytes", ["128m", "401"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_many_tasks_read_one_file_and_keep_its_quoted_line_ends(spark, configure, tmp_path, line_end, split_bytes):
     configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     chance, pieces = random.Random(0), ["\r\n", "\n", "\r", '"', ",", "\\", " ", "é", "a", "#"]
