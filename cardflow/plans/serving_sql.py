@@ -75,7 +75,7 @@ LOADED_DECISIONS = f"""
 SELECT {through_csv(DECISION_LOG)} FROM ({KEYED_LOG}) WHERE NOT ({_is_overlong(DECISION_LOG)})
 """
 
-_TRIAGE = ", ".join(
+TRIAGED_DELIVERY = ", ".join(
     f"""
     triaged_{table.name} AS (
         SELECT *, CASE
@@ -90,7 +90,7 @@ _TRIAGE = ", ".join(
     for table in DELIVERY_TABLES
 )
 
-QUARANTINE_OUTCOMES = f"WITH {_TRIAGE}" + " UNION ALL ".join(
+QUARANTINE_OUTCOMES = f"WITH {TRIAGED_DELIVERY}" + " UNION ALL ".join(
     f"""
     SELECT '{table.name}' AS table_name, outcome, count(*) AS row_count
     FROM triaged_{table.name} GROUP BY outcome"""

@@ -43,8 +43,7 @@ def settle_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     data, results = Dataset(spark, data_dir), result_folder(spark)
     with scratch_store(spark) as store:
         store.serve({table: data.path(table) for table in (CUSTOMERS, CARDS)})
-        # A long merchant name is no reason to leave an amount out of a balance.
-        loading.load_decisions(store, data.decision_log, check_lengths=False)
+        loading.load_decisions(store, data.decision_log)
         Cycle(store, results).settle_tables()
     return results.read(CUSTOMERS_UPDATED)
 

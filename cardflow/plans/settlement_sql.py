@@ -1,6 +1,7 @@
 """The results of settlement, in DuckDB SQL."""
 
-from cardflow.plans.common_sql import KEYED_LOG, settled, through_csv
+from cardflow.plans.common_sql import settled, through_csv
+from cardflow.plans.serving_sql import LOADED_DECISIONS
 from cardflow.schemas import CARDS, CUSTOMERS, DECISION_LOG
 
 _APPROVED = """
@@ -16,7 +17,7 @@ FROM (SELECT * REPLACE (new_limit AS credit_limit, new_balance AS current_balanc
 """
 
 CUSTOMERS_SETTLED_FROM_KEYED_LOG = f"""
-WITH keyed AS ({KEYED_LOG}), {settled("keyed")}
+WITH keyed AS ({LOADED_DECISIONS}), {settled("keyed")}
 SELECT {through_csv(CUSTOMERS)}
 FROM (SELECT * REPLACE (credit_score + score_change AS credit_score) FROM rescored)
 """
