@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardflow.functions.money import or_zero, ratio
+from cardflow.functions.money import or_zero, ratio, total
 from cardflow.functions.times import Period, day_of, month_start
 from cardflow.operators.selection import postings
+from cardflow.policy import STANDARD_SETTLEMENT, SettlementPolicy
 from cardflow.schemas import TOTAL
 
+# Each age band with its least age in days, oldest first.
+_AGE_BANDS = {"days_over_90": 91, "days_61_90": 61, "days_31_60": 31, "days_0_30": 0}
+
 
 def monthly_statements(log: DataFrame, cards: DataFrame, period: Period) -> DataFrame:
     """One statement per card and month of the period, idle months included."""
@@ -81,3 +88,54 @@ def average_daily_balance(log: DataFrame, cards: DataFrame, period: Period) -> D
         F.date_add(first_day, peak_day_no).alias("peak_day"),
         F.sum((balance > F.col("limit")).cast("int") * days).cast("int").alias("days_over_limit"),
     )
+
+
+def balance_aging(log: DataFrame, cards: DataFrame, as_of: date) -> DataFrame:
+    """Split each card's unpaid balance at the end of a day by age. Credits pay off the oldest debts first.
+
+    What is unpaid among the debts of some age and older is their sum less all credits. So a few sums per
+    card suffice, and no card's postings are ever sorted.
+    """
+    amount, opening, age = F.col("amount"), F.col("current_balance"), F.datediff(F.lit(as_of), day_of("timestamp"))
+    debts = (total(F.when((amount > 0) & (age >= least), amount)).alias(band) for band, least in _AGE_BANDS.items())
+    sums = postings(log).where(age >= 0).groupBy("card_id").agg(*debts, total(F.when(amount < 0, amount)).alias("paid"))
+
+    net = [opening + or_zero("paid") + debt for debt in (0, *map(or_zero, _AGE_BANDS))]
+    unpaid = [F.greatest(value, F.lit(0)) for value in net]
+    bands = [(band, newer - older) for band, (older, newer) in zip(_AGE_BANDS, pairwise(unpaid))]
+    rest = {"opening_unpaid": unpaid[0], "unused_credit": unpaid[-1] - net[-1], "balance": net[-1]}
+    columns = (value.cast(TOTAL).alias(name) for name, value in (*reversed(bands), *rest.items()))
+    return cards.where(opening.isNotNull()).join(sums, "card_id", "left").select("card_id", *columns)
+
+
+def utilization_migration(
+    log: DataFrame,
+    cards: DataFrame,
+    customers: DataFrame,
+    period: Period,
+    policy: SettlementPolicy = STANDARD_SETTLEMENT,
+) -> DataFrame:
+    """How many customers go from each utilization tier, counted from 1, to each other in each month."""
+    months = period.month_starts
+    moments = {f"at_{number}": F.add_months(F.lit(months[0]), number) for number in range(len(months) + 1)}
+    earlier = (total(F.when(day_of("timestamp") < day, F.col("amount"))).alias(at) for at, day in moments.items())
+    balances = (F.sum(F.col("current_balance") + or_zero(at)).alias(at) for at in moments)
+    holders = (
+        cards.join(postings(log).groupBy("card_id").agg(*earlier), "card_id", "left")
+        .groupBy("customer_id")
+        .agg(F.sum("credit_limit").alias("total_limit"), *balances)
+        .where("total_limit > 0 AND at_0 IS NOT NULL")
+        .join(customers, "customer_id", "left_semi")
+    )
+
+    def tier(at: str) -> Column:
+        return sum(((100 * F.col(at) > pct * F.col("total_limit")).cast("int") for pct, _ in policy.score_tiers), 1)
+
+    moves = (
+        F.struct(F.lit(month).alias("month_start"), tier(start).alias("from_tier"), tier(end).alias("to_tier"))
+        for month, (start, end) in zip(months, pairwise(moments))
+    )
+    keys = ("month_start", "from_tier", "to_tier")
+    counts = holders.select(F.inline(F.array(*moves))).groupBy(*keys).agg(F.count("*").alias("customer_count"))
+    starting = F.sum("customer_count").over(Window.partitionBy(*keys[:2]))
+    return counts.withColumn("share", ratio("customer_count", starting))

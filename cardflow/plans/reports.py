@@ -21,6 +21,18 @@ def average_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.average_daily_balance(data.decision_log, data.cards, REPORTING_PERIOD)
 
 
+def balance_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's unpaid balance by age, at the end of the reporting period."""
+    data = Dataset(spark, data_dir)
+    return statements.balance_aging(data.decision_log, data.cards, REPORTING_PERIOD.last_day)
+
+
+def utilization_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers move between the utilization tiers that drive rescoring, month by month."""
+    data = Dataset(spark, data_dir)
+    return statements.utilization_migration(data.decision_log, data.cards, data.customers, REPORTING_PERIOD)
+
+
 def merchant_decline_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's decisions, decline rate and lost sales."""
     return merchants.decline_rates(Dataset(spark, data_dir).decision_log)

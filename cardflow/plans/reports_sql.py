@@ -27,6 +27,44 @@ FROM calendar LEFT JOIN ({POSTINGS}) USING (card_id)
 GROUP BY card_id, month_start, current_balance
 """
 
+AGED_BALANCES = f"""
+WITH entries AS (
+    SELECT card_id, amount, DATE '2025-06-30' - timestamp::DATE AS age FROM ({POSTINGS}) WHERE age >= 0
+    UNION ALL SELECT card_id, current_balance, NULL FROM cards
+),
+debts AS (
+    SELECT *, least(greatest(amount, 0), greatest(0,
+        sum(greatest(amount, 0)) OVER (PARTITION BY card_id ORDER BY age DESC NULLS FIRST ROWS UNBOUNDED PRECEDING)
+        + sum(least(amount, 0)) OVER (PARTITION BY card_id))) AS unpaid
+    FROM entries WHERE card_id IN (SELECT card_id FROM cards WHERE current_balance IS NOT NULL)
+)
+SELECT card_id, {total("unpaid", "age <= 30")} AS days_0_30,
+       {total("unpaid", "age BETWEEN 31 AND 60")} AS days_31_60,
+       {total("unpaid", "age BETWEEN 61 AND 90")} AS days_61_90,
+       {total("unpaid", "age > 90")} AS days_over_90, {total("unpaid", "age IS NULL")} AS opening_unpaid,
+       greatest(-sum(amount), 0)::DECIMAL(18, 2) AS unused_credit, {total("amount")} AS balance
+FROM debts GROUP BY card_id
+"""
+
+TIER_MIGRATIONS = f"""
+WITH balances AS (
+    SELECT card_id, customer_id, credit_limit, month_start,
+           current_balance + {total("amount", "timestamp < month_start")} AS balance
+    FROM (SELECT *, make_date(2025, unnest(range(1, 8)), 1) AS month_start FROM cards)
+    LEFT JOIN ({POSTINGS}) USING (card_id)
+    GROUP BY card_id, customer_id, credit_limit, month_start, current_balance
+),
+tiers AS (
+    SELECT customer_id, month_start, 1 + len([pct FOR pct IN [10, 20, 30, 50, 70] IF 100 * owed > pct * lent]) AS tier
+    FROM (SELECT customer_id, month_start, sum(balance) AS owed, sum(credit_limit) AS lent FROM balances GROUP BY ALL)
+    JOIN customers USING (customer_id) WHERE owed IS NOT NULL AND lent > 0
+)
+SELECT a.month_start, a.tier::INT AS from_tier, b.tier::INT AS to_tier, count(*) AS customer_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY a.month_start, a.tier) AS share
+FROM tiers a JOIN tiers b ON a.customer_id = b.customer_id AND b.month_start = a.month_start + INTERVAL 1 MONTH
+GROUP BY a.month_start, a.tier, b.tier
+"""
+
 AVERAGE_DAILY_BALANCES = f"""
 WITH calendar AS (
     SELECT *, DATE '2025-01-01' + unnest(range(181))::INT AS day

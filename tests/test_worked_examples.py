@@ -62,6 +62,19 @@ CASES = {
         [(1, 3002 / 181, 1001, date(2025, 6, 29), 2), (2, 4.0, 4, JAN, None)],
         cards=[card(1), card(2, limit=None, balance=4), card(3, balance=None)],
     ),
+    reports.balance_aging: case(
+        # The ages are 91, 90, 61, 60, 31, 30 and 0 days. The credit clears the opening 5 and 3 of the oldest charge.
+        [row(1, 10, on(*day)) for day in [(3, 31), (4, 1), (4, 30), (5, 1), (5, 30), (5, 31), (6, 30), (7, 1)]]
+        + [row(2, -8, on(1)), row(3, 1, on(6), card=2)],
+        [(1, 20, 20, 20, 7, 0, 0, 67), (2, 0, 0, 0, 0, 0, 3, -3)],
+        cards=[card(1, balance=5), card(2, balance=-4), card(3, balance=None)],
+    ),
+    reports.utilization_migration: case(
+        [row(1, 100, on(12, 31, 2024)), row(2, "0.01", on(6)), row(3, 900, on(7))],
+        [(month, 1, 1, 2, 1.0) for month in (JAN, FEB, MAR, APR, MAY)] + [(JUN, 1, 1, 1, 0.5), (JUN, 1, 2, 1, 0.5)],
+        cards=[card(1), card(2, owner=2), card(3, owner=3, limit=0), card(4, owner=9)],
+        customers=[customer(1), customer(2), customer(3)],
+    ),
     reports.merchant_decline_rates: case(
         [row(1), declined(2, 5, shop=" SHOP "), declined(3, -9), declined(4, 1, card=None), row(5, status="DECLINED")]
         + [declined(6, shop=" ")],
