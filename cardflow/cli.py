@@ -11,32 +11,25 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from cardflow.cycle import Cycle, LoadRefused, StaleConsumer
-from cardflow.operators import loading, publishing
+from cardflow.cycle import Cycle, LoadRefused, Periods, StaleConsumer
+from cardflow.operators import publishing
 from cardflow.operators.loading import LoadReport
 from cardflow.plans.catalog import all_jobs
-from cardflow.schemas import DELIVERY_TABLES
 from cardflow.session import build_session
 from cardflow.sources.csv_files import CsvFolder
-from cardflow.sources.filesystem import FileSystem
 from cardflow.sources.jdbc import JdbcStore
 from cardflow.sources.store import CatalogStore
-from cardflow.sources.topic import FolderTopic, KafkaTopic, Topic
+from cardflow.sources.topic import KafkaTopic, Topic
 
 
 class _Workspace:
-    """The store, files and topic that the command line names.
-
-    Each ``reset`` begins a new period, which has its own folder topic and its own consumer.
-    """
+    """The store, files and topic that the command line names."""
 
     def __init__(self, spark: SparkSession, arguments: argparse.Namespace):
         self._spark = spark
         self._arguments = arguments
         self.results = CsvFolder(spark, f"{arguments.workspace}/results")
-        self._files = FileSystem(spark, arguments.workspace)
-        # Until the first reset, the workspace itself is the period's folder.
-        self._periods = [arguments.workspace, *self._files.glob(f"{arguments.workspace}/period-*")]
+        self.periods = Periods(spark, arguments.workspace)
 
     @cached_property
     def cycle(self) -> Cycle:
@@ -58,16 +51,11 @@ class _Workspace:
         given = self._arguments
         if given.kafka_servers:
             return KafkaTopic(self._spark, given.kafka_servers, given.kafka_topic, given.kafka_options)
-        return FolderTopic(self._spark, f"{self._periods[-1]}/topic")
-
-    def reset(self) -> None:
-        number = max((int(path.rpartition("-")[2]) for path in self._periods[1:]), default=0) + 1
-        self._files.make_folder(f"{self._arguments.workspace}/period-{number:06}")
-        self.cycle.store.reset()
+        return self.periods.topic
 
     def consume(self) -> None:
         given = self._arguments
-        consumer = self.cycle.consumer(given.state_folder or f"{self._periods[-1]}/consumer", given.drop_resends)
+        consumer = self.cycle.consumer(given.state_folder or self.periods.consumer_folder, given.drop_resends)
         if given.follow is None:
             consumer.drain(self.topic.stream())
         else:
@@ -76,8 +64,7 @@ class _Workspace:
     def list_superseded(self) -> None:
         store = self.cycle.store
         tables = store.superseded_folders() if isinstance(store, CatalogStore) else []
-        streams = [path for period in self._periods[:-1] for path in self._files.glob(f"{period}/{{topic,consumer}}")]
-        for folder in (*tables, *self.results.superseded_folders(), *streams):
+        for folder in (*tables, *self.results.superseded_folders(), *self.periods.superseded_folders()):
             print(folder)
 
 
@@ -89,7 +76,7 @@ _STAGES_WITH_DELIVERY: dict[str, _Stage] = {
     "load": ("load the four files, all or nothing", lambda w: w.cycle.load(w.delivery)),
     "load-good-rows": (
         "load the four files, and quarantine their bad rows",
-        lambda w: loading.load_with_quarantine(w.cycle.store, w.delivery.read_texts(DELIVERY_TABLES)),
+        lambda w: w.cycle.load_good_rows(w.delivery),
     ),
     "produce-file": (
         "send the transaction file to the topic",
@@ -100,7 +87,7 @@ _STAGES_WITH_DELIVERY: dict[str, _Stage] = {
 
 _STAGES: dict[str, _Stage] = {
     **_STAGES_WITH_DELIVERY,
-    "reset": ("begin a period, with empty serving tables, a new topic and a new consumer", _Workspace.reset),
+    "reset": ("begin a period, with empty tables, topic and consumer", lambda w: w.cycle.reset(w.periods)),
     "produce": ("send the stored transactions to the topic", lambda w: w.cycle.produce(w.topic)),
     "consume": ("decide the topic's messages to the decision file", _Workspace.consume),
     "authorize": ("decide the stored transactions to the decision table", lambda w: w.cycle.authorize_in_store()),

@@ -1,6 +1,8 @@
 """The results of the whole cycle, in DuckDB SQL."""
 
 from cardflow.plans.common_sql import decided, settled
+from cardflow.plans.serving_sql import TRIAGED_DELIVERY
+from cardflow.schemas import DELIVERY_TABLES
 
 _CYCLE = f"WITH RECURSIVE {decided('decisions', 'card_transactions')}, {settled('decisions')}"
 
@@ -20,3 +22,20 @@ SELECT customer_id,
 FROM rescored LEFT JOIN decisions USING (customer_id)
 GROUP BY ALL
 """
+
+_PUBLISHED_CARDS = f"""
+{_CYCLE}
+SELECT card_id, cut.customer_id,
+       count(*) FILTER (status = 'pending') AS approved_count,
+       count(*) FILTER (status = 'declined') AS declined_count,
+       new_limit AS credit_limit, new_balance AS current_balance, credit_score + score_change AS credit_score
+FROM cut LEFT JOIN decisions USING (card_id)
+GROUP BY ALL
+"""
+_LOADED_TABLES = ", ".join(f"{table.name} AS (SELECT * FROM loaded_{table.name})" for table in DELIVERY_TABLES)
+
+CARDS_OF_TWO_PERIODS = f"""
+SELECT 1 AS period, * FROM ({_PUBLISHED_CARDS})
+UNION ALL
+(WITH {TRIAGED_DELIVERY}, {_LOADED_TABLES} SELECT 2, * FROM ({_PUBLISHED_CARDS}))
+"""

@@ -33,6 +33,7 @@ from tests.support import AS_IF_LARGE, assert_matches_sql, rows_of
 SPECIFIED_JOBS = [
     (cycle.run_full_cycle, cycle_sql.CARDS_AFTER_CYCLE),
     (cycle.run_full_cycle_with_serving, cycle_sql.CUSTOMERS_AFTER_CYCLE),
+    (cycle.run_next_period, cycle_sql.CARDS_OF_TWO_PERIODS),
     (serving.reset_serving_tables, serving_sql.EMPTY_SERVING_COLUMNS),
     (serving.load_initial_data, serving_sql.LOAD_ATTEMPTS),
     (serving.load_stream_results, serving_sql.LOADED_DECISIONS),
@@ -70,6 +71,8 @@ SPECIFIED_JOBS = [
     (monitoring.stream_decline_retries, monitoring_sql.DECLINE_RETRIES),
     (monitoring.stream_live_balances, monitoring_sql.LIVE_BALANCES),
     (reports.monthly_statements, reports_sql.MONTHLY_STATEMENTS),
+    (reports.balance_aging, reports_sql.AGED_BALANCES),
+    (reports.utilization_migration, reports_sql.TIER_MIGRATIONS),
     (reports.average_daily_balance, reports_sql.AVERAGE_DAILY_BALANCES),
     (reports.merchant_decline_rates, reports_sql.MERCHANT_DECLINE_RATES),
     (reports.top_merchants_by_region, reports_sql.TOP_MERCHANTS),
