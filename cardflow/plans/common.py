@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardflow.functions.times import Period
 from cardflow.schemas import Table
 from cardflow.sources.csv_files import CsvFolder
+from cardflow.sources.dataset import spread
 from cardflow.sources.scratch import Scratch, scratch_path
 
 REPORTING_PERIOD = Period(date(2025, 1, 1), date(2025, 6, 30))
@@ -23,7 +24,7 @@ HOLDOUT_PERIOD = Period(date(2025, 6, 1), date(2025, 6, 30))
 def export_csv(contents: Mapping[Table, DataFrame], scratch: Scratch) -> CsvFolder:
     """Write tables unchanged as CSV, for the jobs that take their input from files."""
     folder = CsvFolder(scratch.spark, scratch.new_path("delivery"))
-    folder.write_all({table: _spread(rows) for table, rows in contents.items()})
+    folder.write_all({table: spread(rows) for table, rows in contents.items()})
     return folder
 
 
@@ -32,8 +33,3 @@ def result_folder(spark: SparkSession) -> CsvFolder:
     folder = scratch_path(spark, "results")
     logging.getLogger(__name__).info("Result files go to %s", folder)
     return CsvFolder(spark, folder)
-
-
-def _spread(rows: DataFrame) -> DataFrame:
-    """A table that is stored as one file is exported as several, which are cheaper to read in parallel."""
-    return rows.hint("rebalance") if len(rows.inputFiles()) == 1 else rows

@@ -57,6 +57,11 @@ class Dataset:
         return self.read(schemas.MESSAGES)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Have a table that is stored as one file written as several, which are read in parallel afterwards."""
+    return rows.hint("rebalance") if len(rows.inputFiles()) == 1 else rows
+
+
 def raw_name(table: Table) -> str:
     """The name under which an unchecked delivery of the table is stored."""
     return f"raw_{table.name}"

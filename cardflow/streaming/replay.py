@@ -8,6 +8,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.sources.dataset import spread
 from cardflow.sources.filesystem import FileSystem
 from cardflow.sources.scratch import Scratch
 from cardflow.streaming.job import StreamJob
@@ -51,7 +52,7 @@ def _feed(
     shares = [(wave + 1) / waves for wave in range(waves)]
     ends = rows.agg(F.percentile_approx(arrival, shares, 100 * waves)).first()[0] or []
     wave = sum((F.when(F.col(arrival) > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
-    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(waiting)
+    spread(rows).withColumn("wave", wave).write.partitionBy("wave").parquet(waiting)
 
     def arrivals() -> Iterator[None]:
         for number in range(waves):
