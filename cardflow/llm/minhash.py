@@ -100,6 +100,12 @@ def shingle_sets(texts: Texts, width: int) -> list[np.ndarray]:
     return [values[run_offsets(values)[:-1]] for values in ordered]
 
 
+def shingle_lists(width: int, texts: Texts) -> pa.ListArray:
+    """The shingle sets as lists of signed integers."""
+    sets = shingle_sets(texts, width)
+    return list_array(offsets_of([len(values) for values in sets]), np.concatenate(sets).view(np.int64))
+
+
 def sketch(similarity: Similarity, texts: Texts) -> pa.StructArray:
     """A 128-bit fingerprint of each shingle set, one byte of each of its MinHashes, and its band buckets."""
     sets = shingle_sets(texts, similarity.shingle_words)

@@ -3,7 +3,9 @@
 1. Documents with the same shingle set become one *node*.
 2. Each band bucket's most central node is compared with its other members. That joins a group of near
    copies, however large, in linear time.
-3. Where a bucket still holds several components, all its remaining pairs across components are compared.
+3. A bucket that is still crowded, as boilerplate makes it, is thinned by an exact bound: two texts can have
+   no more in common than the shingles that either shares with any other component.
+4. Where a bucket still holds several components, its remaining pairs across components are compared.
 
 Comparisons happen inside *tiles*: pairs of bounded blocks of a bucket, which spread over the cluster. A
 tile prunes its pairs on their signatures first, fetches texts only for the survivors, and returns fewer
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.llm.frames import Workspace, attach, document_key, map_texts, with_fields
-from cardflow.llm.minhash import SKETCH, Similarity, confirm_tiles, screen_tiles, sketch
+from cardflow.llm.minhash import SKETCH, Similarity, confirm_tiles, screen_tiles, shingle_lists, sketch
 from cardflow.operators.graphs import connected_components
 from cardflow.operators.joins import lookup
 
@@ -78,12 +80,13 @@ def _connect(
     members = workspace.materialize(lookup(members, pivots, "bucket").where("node != pivot").drop("centrality"))
 
     def links_within(groups: DataFrame) -> DataFrame:
-        seats = _seat(workspace.materialize(groups), block_rows)
-        return workspace.materialize(_verify(seats, candidates, similarity))
+        return workspace.materialize(_verify(_seat(groups, block_rows), candidates, similarity))
 
-    first_links = links_within(_stars(members))
+    first_links = links_within(workspace.materialize(_stars(members)))
     components = connected_components(first_links)
-    more_links = links_within(_unsettled_buckets(_with_component(members, components)))
+    buckets = members.selectExpr("bucket AS group", "node", "n_shingles", "band", "false AS aloof")
+    unsettled = workspace.materialize(_unsettled(_with_component(buckets, components)))
+    more_links = links_within(_thin_crowds(unsettled, candidates, similarity, block_rows, workspace))
     return components if more_links.isEmpty() else connected_components(first_links.union(more_links))
 
 
@@ -107,14 +110,52 @@ def _stars(members: DataFrame) -> DataFrame:
     return spokes.distinct().selectExpr("*", "0 AS band", "node AS component", "node != group AS core")
 
 
-def _unsettled_buckets(members: DataFrame) -> DataFrame:
-    """One group for each bucket that has several components. The largest of them is the core."""
-    sizes = members.groupBy("bucket", "component").count()
-    largest = F.max(F.struct("count", "component")).component.alias("largest")
-    unsettled = sizes.groupBy("bucket").agg(largest, F.count("*").alias("components")).where("components > 1")
-    return lookup(members, unsettled, "bucket", "inner").selectExpr(
-        "bucket AS group", "node", "n_shingles", "band", "component", "component = largest AS core"
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The groups that may hold another link, each with a core whose members need not meet.
+
+    The core is the largest component, or the ``aloof`` members if they are more.
+    """
+    parts = members.groupBy("group", "component").agg(F.count("*").alias("size"), F.count_if("aloof").alias("n_aloof"))
+    groups = parts.groupBy("group").agg(
+        F.max(F.struct("size", "component")).alias("largest"),
+        F.sum("n_aloof").alias("n_aloof"),
+        F.sum("size").alias("size"),
     )
+    core = F.expr("if(n_aloof > largest.size, aloof, component = largest.component)")
+    unsettled = lookup(members, groups.where("greatest(largest.size, n_aloof) < size"), "group", "inner")
+    return unsettled.select("group", "node", "n_shingles", "band", "component", core.alias("core"))
+
+
+def _thin_crowds(
+    members: DataFrame, candidates: DataFrame, similarity: Similarity, block_rows: int, workspace: Workspace
+) -> DataFrame:
+    """Spare the groups with more than a block outside their core the pairs that cannot be links.
+
+    At a threshold t, a link has at least t of either set in common, and 2t / (1 + t) of the smaller one. So
+    a member that shares less than the first part leaves the group. One that shares less than the second is
+    *aloof*: it is linked with no other such member.
+    """
+    crowds = members.where("NOT core").groupBy("group").count().where(F.col("count") > block_rows)
+    if crowds.isEmpty():
+        return members
+    crowded = lookup(members, crowds, "group", "left_semi")
+    nodes = workspace.materialize(crowded.select("node", "component").distinct())
+    counts = _count_shared(nodes.join(candidates.select("node", "text"), "node"), similarity, workspace)
+
+    shared, needed = F.col("n_shared"), similarity.percent * F.col("n_shingles")
+    linkable = lookup(crowded, counts, "node", "inner").where(100 * shared >= needed)
+    thinned = _unsettled(linkable.withColumn("aloof", (100 + similarity.percent) * shared < 2 * needed))
+    return workspace.materialize(lookup(members, crowds, "group", "left_anti").unionByName(thinned))
+
+
+def _count_shared(texts: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
+    """For each node with shingles that a node of another component has too, their number ``n_shared``."""
+    sets = map_texts(partial(shingle_lists, similarity.shingle_words), "array<bigint>", _SKETCH_BYTES)
+    shingles = texts.select("node", "component", F.explode(sets).alias("shingle"))
+    spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
+    shared = workspace.materialize(spread.where("is_shared").select("shingle"))
+    found = lookup(shingles, shared, "shingle", "left_semi")
+    return workspace.materialize(found.groupBy("node").agg(F.count("*").alias("n_shared")))
 
 
 def _seat(members: DataFrame, block_rows: int) -> DataFrame:

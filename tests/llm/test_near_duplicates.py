@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from cardflow.llm import jobs, jobs_sql
+from cardflow.llm import jobs, jobs_sql, near_duplicates
 from cardflow.llm.arrays import Texts
 from cardflow.llm.minhash import Similarity, sketch
 from cardflow.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -43,6 +43,38 @@ def test_loose_groups_and_chains_are_joined_across_tiles(spark):
     assert 10 < sum(row.kept for row in found) < 140
 
 
+def pages(own_words):
+    """For each count, a text of 84 shingles of boilerplate and that many of its own."""
+    return [f"{prose('boilerplate', 88)} {prose(page, count, 10**9)}" for page, count in enumerate(own_words)]
+
+
+def test_a_crowd_that_shares_only_boilerplate_needs_no_tiles(spark, monkeypatch):
+    seat, largest = near_duplicates._seat, []
+
+    def watched(members, block_rows):
+        sizes = members.where("NOT core").groupBy("group").count()
+        largest.append(sizes.agg({"count": "max"}).first()[0] or 0)
+        return seat(members, block_rows)
+
+    monkeypatch.setattr(near_duplicates, "_seat", watched)
+    texts = pages([15, 28, 29, 40] * 40)
+    docs = documents(spark, enumerate([*texts, *(f"{text} more" for text in texts[:20])]))
+    found = find_near_duplicates(docs, block_rows=8).collect()
+    assert_exact(found)
+    assert sum(row.kept for row in found) == len(texts)
+    assert largest[-1] <= 8
+
+
+@pytest.mark.parametrize(("own_words", "dropped"), [([14, 14], 1), ([13, 15], 1), ([0, 28, 28], 2)])
+def test_thinning_a_crowd_keeps_the_links_at_its_bounds(spark, own_words, dropped):
+    texts = pages([*own_words, *[29] * 60])
+    # Near copies of one page make it the pivot of most buckets, so that the links are left to the crowd.
+    texts += [f"{texts[-1]} copy{number}" for number in range(100)]
+    found = find_near_duplicates(documents(spark, enumerate(texts)), block_rows=1).collect()
+    assert_exact(found)
+    assert sum(not row.kept for row in found) == 100 + dropped
+
+
 def test_exactly_one_row_of_a_group_stays(spark):
     text = prose("copy", 60)
     rows = [(3, text), (3, text), (3, edited(text, 0)), (4, text), (None, text), (None, "alone"), (5, None), (6, None)]
