@@ -10,7 +10,7 @@ boundary. Where an overlap has none, it is doubled until it has.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -19,11 +19,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cardflow.llm.arrays import Dictionary, Spans, Texts, offsets_of, slices_within, starts_character
 from cardflow.llm.frames import stream_udf, with_fields
-from cardflow.llm.tokenizer_files import read_tokenizer
+from cardflow.llm.tokenizer_files import read_tokenizer, tokenizer_path
 
 _BLOCK_BYTES = 4 << 20
 _LONG_RUN_BYTES = 128
@@ -33,19 +34,27 @@ _REMEMBERED_BYTES = 16 << 20
 # Besides the bytes of a severed special token, a cut can change this many pieces next to it.
 _UNSURE_PIECES = 3
 
+# What SentencePiece writes for a space.
+_SPACE_MARK = "\u2581"
+
 
 def count_tokens(
     docs: DataFrame, tokenizer_file: str, chunk_bytes: int = 1 << 15, overlap_bytes: int = 256
 ) -> DataFrame:
-    """Add ``n_bytes`` and ``n_tokens``, as the ``tokenizers`` library counts the whole text.
+    """Add ``n_bytes`` and ``n_tokens``, as the tokenizer's library counts the whole text.
 
-    No special tokens are added and nothing is truncated or padded. A special token's string in a text
-    counts as that token. A null text is empty, and invalid UTF-8 counts as replacement characters. Each
+    That is ``sentencepiece`` for a ``.model`` file, which reads a special token's string in a text as plain
+    text, and otherwise ``tokenizers``, which counts it as that token. No special tokens are added and nothing
+    is truncated or padded. A null text is empty, and invalid UTF-8 counts as replacement characters. Each
     row is counted on its own, with no shuffle.
     """
     if chunk_bytes < 4 or overlap_bytes < 1:
         raise ValueError("A chunk needs at least 4 bytes, and an overlap 1")
-    count = stream_udf(partial(_count_batches, read_tokenizer(tokenizer_file), chunk_bytes, overlap_bytes), "bigint")
+    if tokenizer_path(tokenizer_file).suffix == ".model":
+        new_encoder = partial(SeamEncoder, tokenizer_path(tokenizer_file).read_bytes())
+    else:
+        new_encoder = partial(OffsetEncoder, read_tokenizer(tokenizer_file))
+    count = stream_udf(partial(_count_batches, new_encoder, chunk_bytes, overlap_bytes), "bigint")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     return with_fields(docs, F.struct(n_bytes.alias("n_bytes"), count(F.make_valid_utf8("text")).alias("n_tokens")))
 
@@ -159,7 +168,43 @@ class OffsetEncoder:
         return starts, np.diff([0, *firsts, len(pieces)])
 
 
-def count_texts(encoder: OffsetEncoder, texts: Texts, chunk_bytes: int, overlap_bytes: int) -> list[int]:
+class SeamEncoder:
+    """Encodes chunks with the ``sentencepiece`` library, which does not split a text before encoding it.
+
+    Its pieces lie between *seams*: two characters that stand side by side in no token of the vocabulary. No
+    token can span a seam, so either side is encoded as it would be alone. A chunk that the model's
+    normalization changes is one piece, since its characters are not those that are encoded.
+    """
+
+    guard = 0
+
+    def __init__(self, model: bytes):
+        self._processor = SentencePieceProcessor(model_proto=model)
+        vocabulary = map(self._processor.id_to_piece, range(len(self._processor)))
+        self._joined = {token[at : at + 2] for token in vocabulary for at in range(len(token) - 1)}
+
+    def encode(self, chunks: list[Chunk]) -> Iterator[Encoded]:
+        for chunk in chunks:
+            data = chunk.text[chunk.start : chunk.stop]
+            text = data.tobytes().decode()
+            offsets = self._processor.encode(text, out_type="offset_mapping")["offsets"]
+            token_starts = [start for start, _ in offsets]
+            seams = self._seams(text, token_starts)
+            starts = np.append(0, np.flatnonzero(starts_character(data))[seams])
+            yield Encoded(chunk, starts, np.concatenate([[0], np.searchsorted(token_starts, seams), [len(offsets)]]))
+
+    def _seams(self, text: str, token_starts: list[int]) -> list[int]:
+        marked = text.replace(" ", _SPACE_MARK)
+        if self._processor.normalize(text) not in (marked, _SPACE_MARK + marked):
+            return []
+        inner = (at for at in dict.fromkeys(token_starts) if 0 < at < len(text))
+        return [at for at in inner if marked[at - 1 : at + 1] not in self._joined]
+
+
+Encoder = OffsetEncoder | SeamEncoder
+
+
+def count_texts(encoder: Encoder, texts: Texts, chunk_bytes: int, overlap_bytes: int) -> list[int]:
     """The number of tokens in each text."""
     chunks, chunk_counts = [], []
     for start, stop in zip(texts.offsets.tolist(), texts.offsets[1:].tolist()):
@@ -170,7 +215,7 @@ def count_texts(encoder: OffsetEncoder, texts: Texts, chunk_bytes: int, overlap_
     return [_splice(encoder, islice(encoded, count), overlap_bytes) for count in chunk_counts]
 
 
-def _splice(encoder: OffsetEncoder, chunks: Iterator[Encoded], overlap_bytes: int) -> int:
+def _splice(encoder: Encoder, chunks: Iterator[Encoded], overlap_bytes: int) -> int:
     """Count one text. ``left`` is known to agree with the whole text's encoding from ``position`` on."""
     left, position, total, overlap = next(chunks), 0, 0, overlap_bytes
     for right in chunks:
@@ -194,9 +239,9 @@ def _next_character(text: np.ndarray, position: int) -> int:
 
 
 def _count_batches(
-    definition: str, chunk_bytes: int, overlap_bytes: int, batches: Iterator[pa.Array]
+    new_encoder: Callable[[], Encoder], chunk_bytes: int, overlap_bytes: int, batches: Iterator[pa.Array]
 ) -> Iterator[pa.Array]:
     encoder = None
     for batch in batches:
-        encoder = encoder or OffsetEncoder(definition)
+        encoder = encoder or new_encoder()
         yield pa.array(count_texts(encoder, Texts.of(batch), chunk_bytes, overlap_bytes), pa.int64())

@@ -8,9 +8,14 @@ from pathlib import Path
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 
-def read_tokenizer(path: str) -> str:
-    """The JSON of a ``tokenizers`` file. A relative path starts in the folder named by ``TOKENIZER_DIR``.
+def tokenizer_path(path: str) -> Path:
+    """Where a tokenizer's file is. A relative path starts in the folder named by ``TOKENIZER_DIR``.
 
     The file is read where the job is submitted and travels with the tasks, so executors need no copy.
     """
-    return Path(os.environ.get(FOLDER_VARIABLE, ""), path).read_text(encoding="utf-8")
+    return Path(os.environ.get(FOLDER_VARIABLE, ""), path)
+
+
+def read_tokenizer(path: str) -> str:
+    """The JSON of a ``tokenizers`` file."""
+    return tokenizer_path(path).read_text(encoding="utf-8")

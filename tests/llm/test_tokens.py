@@ -1,4 +1,4 @@
-"""Token counts and BPE, against the tokenizers library on whole texts. The texts are made up for the tests."""
+"""Token counts and BPE, against the tokenizers' libraries on whole texts. The texts are made up for the tests."""
 
 import hashlib
 
@@ -7,17 +7,19 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cardflow.llm import jobs
 from cardflow.llm.arrays import Texts
 from cardflow.llm.bpe import Vocabulary, audit_round_trip, encode_documents
 from cardflow.llm.jobs import COUNTING_TOKENIZER, TRAINING_TOKENIZER
-from cardflow.llm.token_counts import OffsetEncoder, count_texts, count_tokens
-from cardflow.llm.tokenizer_files import read_tokenizer
+from cardflow.llm.token_counts import OffsetEncoder, SeamEncoder, count_texts, count_tokens
+from cardflow.llm.tokenizer_files import read_tokenizer, tokenizer_path
 from tests.llm.support import CLASHING, collect_whole, documents, odd_texts, sample_texts
 from tests.support import rows_of
 
+PIECE_MODEL = "piece_bpe_32k.model"
 FRAGMENTS = [
     *"'s 't 're 've 'm 'll 'd 'S ' l a the 1 ½ ! . = <| |> <|endoftext|> <|startoftext|> é İ Σ 日本 \U0001f6d2".split(),
     *" \n\t\r\x1c\x85\xa0 　\0̸̣́क़각",
@@ -32,6 +34,18 @@ def library_ids(tokenizer, texts):
     return [encoding.ids for encoding in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
+def watch_chunks(monkeypatch, encoder):
+    """A list that gets the size of every chunk that is encoded from now on."""
+    encode, sizes = encoder.encode, []
+
+    def watched(chunks):
+        sizes.extend(chunk.stop - chunk.start for chunk in chunks)
+        return encode(chunks)
+
+    monkeypatch.setattr(encoder, "encode", watched)
+    return sizes
+
+
 @pytest.fixture(scope="module")
 def libraries():
     return {name: Tokenizer.from_str(read_tokenizer(name)) for name in (COUNTING_TOKENIZER, TRAINING_TOKENIZER)}
@@ -42,6 +56,16 @@ def encoders(libraries):
     return {name: OffsetEncoder(read_tokenizer(name)) for name in libraries}
 
 
+@pytest.fixture(scope="module")
+def piece_library():
+    return SentencePieceProcessor(model_file=str(tokenizer_path(PIECE_MODEL)))
+
+
+@pytest.fixture(scope="module")
+def seam_encoder():
+    return SeamEncoder(tokenizer_path(PIECE_MODEL).read_bytes())
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return Vocabulary.load(TRAINING_TOKENIZER)
@@ -58,19 +82,33 @@ def test_spliced_counts_are_exact_wherever_the_cuts_fall(libraries, encoders, na
 
 @pytest.mark.parametrize(("text", "widens"), [("ab, " * 2000, False), ("日本。" * 2000, False), ("a" * 5000, True)])
 def test_an_overlap_is_widened_only_if_it_has_no_boundary(libraries, encoders, monkeypatch, text, widens):
-    encoder, sizes = encoders[COUNTING_TOKENIZER], []
-    encode = encoder.encode
-
-    def watched(chunks):
-        sizes.extend(chunk.stop - chunk.start for chunk in chunks)
-        return encode(chunks)
-
-    monkeypatch.setattr(encoder, "encode", watched)
+    encoder = encoders[COUNTING_TOKENIZER]
+    sizes = watch_chunks(monkeypatch, encoder)
     [count] = count_texts(encoder, Texts.of([text.encode()]), 500, 100)
     assert count == len(libraries[COUNTING_TOKENIZER].encode(text))
     assert (max(sizes) > 604) == widens
 
 
+@settings(max_examples=60)
+@given(texts=TEXTS, unbroken=UNBROKEN, chunk=st.integers(4, 200), overlap=st.integers(1, 80))
+def test_counts_spliced_at_seams_are_exact(piece_library, seam_encoder, texts, unbroken, chunk, overlap):
+    texts = [*texts, "<s> \u2581</s>".join(texts) * 3, unbroken * 3, " " * 300 + unbroken]
+    counts = count_texts(seam_encoder, Texts.of(pa.array(texts)), chunk, overlap)
+    assert counts == [len(piece_library.encode(text)) for text in texts]
+
+
+def test_prose_has_enough_seams_to_keep_chunks_short(small_corpus, piece_library, seam_encoder, monkeypatch):
+    text, sizes = " ".join(text for _, text in sample_texts(small_corpus)), watch_chunks(monkeypatch, seam_encoder)
+    assert count_texts(seam_encoder, Texts.of([text.encode()]), 4096, 256) == [len(piece_library.encode(text))]
+    assert max(sizes) < 8192 < len(text)
+
+
+def test_odd_rows_are_counted_by_a_sentencepiece_model(spark, piece_library):
+    docs = documents(spark, odd_texts(), (*CLASHING, "n_tokens"))
+    found = collect_whole(count_tokens(docs, PIECE_MODEL), odd_texts())
+    assert all(row.n_tokens == len(piece_library.encode(row.text or "")) for row in found)
+
+
 @settings(max_examples=150)
 @given(texts=TEXTS)
 @example(texts=["a'", "s", " 's", "\n's", "!'s", "''ll'll", "a \xa0b", "a  <|endoftext|>  's", "." * 99, "0" * 33])
