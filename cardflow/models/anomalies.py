@@ -11,8 +11,9 @@ from cardflow.operators.segments import Segments
 from cardflow.sources.scratch import Scratch, materialize
 
 _SIDES = {"charge": "amount >= 0", "credit": "amount < 0"}
-_HABITS = ("time", "place", "merchant")
-_SURPRISES = {aspect: f"{aspect}_surprise" for aspect in ("amount", *_HABITS)}
+# There are few parts of the day and few regions, so these habits ride along with the card's profile.
+_ROUTINES = ("time", "place")
+_SURPRISES = {aspect: f"{aspect}_surprise" for aspect in ("amount", *_ROUTINES, "merchant")}
 _HOURS_PER_DAYPART = 4
 # A card's own history counts as much as its peers' once it has this many other transactions.
 _PRIOR_ROWS = 10
@@ -36,75 +37,103 @@ def score_unusual(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
         "transaction_id",
         "card_id",
         "amount",
-        F.floor(F.hour("timestamp") / _HOURS_PER_DAYPART).cast("string").alias("time"),
+        F.floor(F.hour("timestamp") / _HOURS_PER_DAYPART).alias("time"),
         region("location").alias("place"),
         comparable("merchant_name").alias("merchant"),
     )
     with Scratch(rows.sparkSession) as scratch:
-        rows = scratch.materialize(rows)
-        profiles = scratch.materialize(_card_profiles(rows, accounts))
-        habits = scratch.materialize(_habit_surprises(rows, profiles))
-        scored = materialize(_with_surprises(rows, profiles, habits))
+        cards = scratch.materialize(_card_totals(rows, accounts))
+        profiles = scratch.materialize(_card_profiles(cards))
+        scored = materialize(_with_surprises(rows, profiles))
 
     averages = scored.agg(*map(F.avg, _SURPRISES.values())).first()
     excesses = (
         F.struct((F.col(column) - (average or 0.0)).alias("excess"), F.lit(aspect).alias("aspect"))
         for (aspect, column), average in zip(_SURPRISES.items(), averages)
     )
-    score = sum(map(F.col, _SURPRISES.values()))
-    scored = scored.withColumns({"score": score, "main_reason": F.greatest(*excesses)["aspect"], "_order": -score})
-    ranking = Segments.sample(scored, [], ["_order", "transaction_id"])
-    return ranking.with_row_number(scored, "rank_no").drop("_order")
+    scored = scored.withColumn("_order", -sum(map(F.col, _SURPRISES.values())))
+    ranked = Segments.sample(scored, [], ["_order", "transaction_id"]).with_row_number(scored, "rank_no")
+    return ranked.select(
+        *scored.drop("_order").columns,
+        (-F.col("_order")).alias("score"),
+        F.greatest(*excesses)["aspect"].alias("main_reason"),
+        "rank_no",
+    )
 
 
-def _card_profiles(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per card, its rows and each side's count, sum and sum of squares of sizes; the same for its peers."""
+def _card_totals(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per card, its rows, each side's count, sum and sum of squares of sizes, and its ``routine``: rows by habit."""
     sums = {"rows": F.count("*")}
     for side, is_on_side in _SIDES.items():
         size = F.when(F.expr(is_on_side), _size())
         moments = {"rows": F.count(size), "sizes": F.sum(size), "squares": F.sum(size * size)}
         sums |= {f"{side}_{name}": F.zeroifnull(value) for name, value in moments.items()}
-    cards = (
+    habits = rows.select("card_id", F.explode(F.array(*map(_habit, _ROUTINES))).alias("habit")).dropna()
+    return (
         rows.groupBy("card_id")
         .agg(*(value.alias(name) for name, value in sums.items()))
+        .join(_routines(habits, "card_id", F.count("*"), "routine"), "card_id", "left")
         .join(accounts, "card_id", "left")
-        .select("card_id", "customer_id", F.coalesce(region("home_zip"), F.lit("")).alias("peers"), *sums)
+        .select("card_id", "customer_id", F.coalesce(region("home_zip"), F.lit("")).alias("peers"), "routine", *sums)
     )
-    peers = cards.groupBy("peers").agg(*(F.sum(name).alias(f"peer_{name}") for name in sums))
-    return lookup(cards, peers, "peers")
-
-
-def _habit_surprises(rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The ``surprise`` of each ``value`` that a card has shown for a ``habit``."""
-    own = rows.unpivot("card_id", list(_HABITS), "habit", "value").dropna().groupBy("card_id", "habit", "value").count()
-    own = lookup(own, profiles, "card_id", "inner")
-    common = own.groupBy("value", "habit", "peers").agg(F.sum("count").alias("peer_count"))
-    chance = _blend(F.col("count") - 1, "peer_count", "rows")
-    return lookup(own, common, ["value", "habit", "peers"]).select(
-        "card_id", "habit", "value", (-F.log(chance)).alias("surprise")
+
+
+def _card_profiles(cards: DataFrame) -> DataFrame:
+    """Add the totals of each card's peers, and turn the counts of its ``routine`` into surprises."""
+    sums = cards.drop("card_id", "customer_id", "peers", "routine").columns
+    habits = cards.select("peers", F.explode("routine").alias("habit", "count"))
+    peers = (
+        cards.groupBy("peers")
+        .agg(*(F.sum(name).alias(f"peer_{name}") for name in sums))
+        .join(_routines(habits, "peers", F.sum("count"), "peer_routine"), "peers", "left")
     )
+    surprises = F.transform_values("routine", lambda habit, count: _surprise(count, F.col("peer_routine")[habit]))
+    return lookup(cards, peers, "peers").withColumn("routine", surprises).drop("peer_routine")
+
+
+def _habit(aspect: str) -> Column:
+    """A row's key in a routine; null if it has no value for the aspect."""
+    return F.concat(F.lit(aspect), F.col(aspect).cast("string"))
+
+
+def _routines(habits: DataFrame, key: str, count: Column, name: str) -> DataFrame:
+    """Per key, a map from each ``habit`` to the aggregate ``count``."""
+    counts = habits.groupBy(key, "habit").agg(count.alias("count"))
+    return counts.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("habit", "count"))).alias(name))
+
 
+def _merchant_counts(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For each merchant of a card, the card's ``count`` of rows there, and the ``peer_count``."""
+    own = rows.where("merchant IS NOT NULL").groupBy("card_id", "merchant").count()
+    own = lookup(own, profiles.select("card_id", "peers"), "card_id", "inner")
+    common = own.groupBy("merchant", "peers").agg(F.sum("count").alias("peer_count"))
+    return lookup(own, common, ["peers", "merchant"]).drop("peers")
 
-def _with_surprises(rows: DataFrame, profiles: DataFrame, habits: DataFrame) -> DataFrame:
-    # There are few parts of the day and few regions, so they ride along with the card's profile.
-    entries = F.collect_list(F.struct(F.concat("habit", "value"), "surprise"))
-    routines = habits.where("habit <> 'merchant'").groupBy("card_id").agg(F.map_from_entries(entries).alias("routine"))
-    merchants = habits.where("habit = 'merchant'").selectExpr("card_id", "value AS merchant", "surprise")
-    profiled = lookup(rows, profiles.join(routines, "card_id", "left"), "card_id").select(
-        *rows.columns,
+
+def _with_surprises(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    # Names and fractions hardly compress. In this order a row is shuffled once with its merchant's name,
+    # once with two small counts instead, and never with a surprise.
+    counted = lookup(rows, _merchant_counts(rows, profiles), ["card_id", "merchant"]).drop("merchant")
+    surprises = {
+        "amount": F.coalesce(*map(_amount_surprise, _SIDES)),
+        **{aspect: F.col("routine")[_habit(aspect)] for aspect in _ROUTINES},
+        "merchant": _surprise(F.col("count"), F.col("peer_count")),
+    }
+    return lookup(counted, profiles, "card_id").select(
+        "transaction_id",
+        "card_id",
         "customer_id",
-        F.coalesce(*map(_amount_surprise, _SIDES), F.lit(0.0)).alias("amount_surprise"),
-        F.expr("zeroifnull(routine['time' || time]) AS time_surprise"),
-        F.expr("zeroifnull(routine['place' || place]) AS place_surprise"),
-    )
-    return (
-        lookup(profiled, merchants, ["card_id", "merchant"])
-        .withColumn("merchant_surprise", F.zeroifnull("surprise"))
-        .select("transaction_id", "card_id", "customer_id", "amount", *_SURPRISES.values())
+        "amount",
+        *(F.zeroifnull(surprises[aspect]).alias(column) for aspect, column in _SURPRISES.items()),
     )
 
 
-def _blend(own_sum: Column, peer_sum: str, rows: str) -> Column:
+def _surprise(count: Column, peer_count: Column) -> Column:
+    """The surprise of a value that a card has shown ``count`` times, this one included."""
+    return -F.log(_blend(count - 1, peer_count, "rows"))
+
+
+def _blend(own_sum: Column, peer_sum: Column | str, rows: str) -> Column:
     """A mean over the card's other rows, filled up with some of its peers'."""
     peer_mean = F.try_divide(peer_sum, f"peer_{rows}")
     return (own_sum + _PRIOR_ROWS * peer_mean) / (F.col(rows) - 1 + _PRIOR_ROWS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,8 +51,11 @@ def predict_declines(log: DataFrame, accounts: DataFrame, cutoff: date) -> DataF
     if decline_rate in (0, 1):
         return later.select("transaction_id", "declined", F.lit(decline_rate).alias("probability"))
     model = LogisticRegression(regParam=1e-4, maxIter=40, tol=1e-4).fit(training)
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(later).select("transaction_id", "declined", probability.alias("probability"))
+    # Only the weights go to the executors. The model's training summary holds the session, which cannot be
+    # serialized once any job in it has observed metrics.
+    terms = (F.col("values")[index] * float(weight) for index, weight in enumerate(model.coefficients.toArray()))
+    probability = 1 / (1 + F.exp(-(sum(terms) + model.intercept)))
+    return later.select("transaction_id", "declined", probability.alias("probability"))
 
 
 def _card_history(examples: DataFrame) -> DataFrame:

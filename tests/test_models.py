@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cardflow.models import anomalies, declines, forecast, limits
@@ -12,7 +13,7 @@ from cardflow.operators.authorization import card_accounts
 from cardflow.plans import learning
 from cardflow.plans.common import HOLDOUT_PERIOD, TRAINING_PERIOD
 from cardflow.plans.common_sql import DECIDED, KEYED_LOG, MERCHANT, region_of
-from cardflow.schemas import CARDS, CUSTOMERS, TRANSACTIONS
+from cardflow.schemas import CARDS, CUSTOMERS, DECISION_LOG, TRANSACTIONS
 from cardflow.sources.dataset import Dataset
 from tests.support import assert_matches_sql, at, frame, rows_of, run_sql, write_tables
 
@@ -31,6 +32,17 @@ def test_decline_chances_beat_the_average_rate(spark, sample_dir):
     assert ((scored.probability - scored.declined) ** 2).mean() <= 0.7 * ((rate - scored.declined) ** 2).mean()
 
 
+def test_declines_are_predicted_in_a_session_that_has_observed_metrics(spark):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    outcomes = [{"amount": 20, "status": "approved"}, {"amount": 900, "status": "declined"}]
+    log = [{"transaction_id": n, "card_id": 1, "timestamp": at(n * 86_400)} | outcomes[n % 2] for n in range(90)]
+    cards = frame(session, CARDS, [{"card_id": 1, "credit_limit": 1000, "current_balance": 0}])
+    accounts = card_accounts(cards, frame(session, CUSTOMERS, []))
+    scored = declines.predict_declines(frame(session, DECISION_LOG, log), accounts, HOLDOUT_PERIOD.first_day)
+    assert rows_of(scored) == [(n, n % 2 == 1, pytest.approx(n % 2, abs=0.01)) for n in range(84, 90)]
+
+
 def test_later_decisions_and_balances_move_no_chance(spark, awkward_dir):
     data, later = Dataset(spark, awkward_dir), "timestamp >= TIMESTAMP_NTZ '2025-06-01'"
     flipped = data.decision_log.withColumns(

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cardflow.operators.authorization import screen, set_aside_reason
 from cardflow.operators.joins import lookup, salted_lookup
 from cardflow.operators.segments import SEGMENT, Segments
 from tests.support import final_plan, numbers, rows_of
@@ -84,3 +85,18 @@ def test_a_salted_lookup_spreads_identical_copies_and_loses_no_match(spark, conf
     by_key = joined.withColumn("task", F.spark_partition_id()).groupBy(F.sign("key"))
     nulls, copies, singles = rows_of(by_key.agg(F.count("*"), F.count("label"), F.count_distinct("task") > 2))
     assert (nulls[1:], copies[1:], singles[1:]) == ((30_000, 0, True), (30_000, 30_000, True), (30_000, 20_000, True))
+
+
+@pytest.mark.parametrize(("card", "reason"), [("0", None), ("-1", "unknown_card"), ("NULL", "bad_card_id")])
+def test_screening_gives_no_task_most_of_a_busy_card(spark, configure, card, reason):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(90_000, numPartitions=8).selectExpr(
+        "id", f"if(id % 3 = 0, {card}, id % 500) AS card_id", "5 AS amount", "'XB 11513' AS location"
+    )
+    accounts = spark.range(500).selectExpr(
+        "id AS card_id", "100 AS credit_limit", "0 AS current_balance", "'11513' AS home_zip"
+    )
+    screened = screen(rows, accounts).withColumns({"reason": set_aside_reason(), "task": F.spark_partition_id()})
+    reasons, _, sizes = zip(*rows_of(screened.where("id % 3 = 0").groupBy("reason", "task").count()))
+    assert (set(reasons), sum(sizes)) == ({reason}, 30_000)
+    assert max(sizes) <= 15_000
