@@ -240,7 +240,8 @@ CASES = {
 @pytest.fixture(scope="module")
 def results(request, spark, tmp_path_factory):
     """Start the selected jobs, a few at a time."""
-    selected = [item.callspec.params["job"] for item in request.session.items if "results" in item.fixturenames]
+    own = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params["job"] for item in own if "results" in item.fixturenames]
     folders = {job: write_tables(tmp_path_factory.mktemp("case"), CASES[job][0]) for job in selected}
     with ThreadPoolExecutor(max_workers=4) as pool:
         yield {job: pool.submit(lambda job: rows_of(job(spark, folders[job])), job) for job in selected}
