@@ -9,16 +9,18 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cardflow.operators import publishing
+from cardflow.operators import loading, publishing
 from cardflow.plans import cycle
 from cardflow.schemas import DECISIONS, ID, RESULT_TABLES, SET_ASIDE, TEXT, TRANSACTIONS, Field, Table
 from cardflow.sources import scratch
 from cardflow.sources.csv_files import RAGGED, CsvFolder
 from cardflow.sources.dataset import Dataset
 from cardflow.sources.filesystem import FileSystem
+from cardflow.sources.store import scratch_store
 from cardflow.sources.topic import FolderTopic, from_kafka_records, to_kafka_records
 from tests.support import at, frame, numbers, rows_of, text_frame
 
@@ -60,6 +62,29 @@ def test_many_tasks_read_one_file_and_keep_its_quoted_line_ends(spark, configure
     assert (read.select(F.spark_partition_id()).distinct().count() > 10) == (split_bytes == "401")
 
 
+@pytest.mark.parametrize("count", [0, 40])
+def test_a_single_file_is_formatted_by_many_tasks(spark, tmp_path, count):
+    files, text = CsvFolder(spark, str(tmp_path)), ' é,"\r\n\n'
+    task = F.udf(lambda _: str(TaskContext.get().partitionId()))("id")
+    rows = spark.range(count, numPartitions=4).withColumns({"left": task, "right": F.lit(text)})
+    files.create_single_file(NOTES, rows)
+    assert len(list(tmp_path.glob("notes.csv/part-*"))) == 1
+    assert rows_of(files.read(NOTES)) == [(n, str(n // 10), text) for n in range(count)]
+
+
+def test_a_decision_file_is_read_a_second_time_only_for_refused_rows(spark, tmp_path):
+    files, reads = CsvFolder(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()(DECISIONS.key)
+    with scratch_store(spark) as store:
+        for ids, loaded, refused, passes in [((1, 2, 2), [1], ["2", "2"], 2), ((1, 2, 3), [1, 2, 3], [], 1)]:
+            reads.value = 0
+            files.write(DECISIONS, frame(spark, DECISIONS, [{"transaction_id": n} for n in ids]))
+            loading.load_decisions(store, files.read_text(DECISIONS).withColumn(DECISIONS.key, counted))
+            assert rows_of(store.read(DECISIONS), DECISIONS.key) == list(zip(loaded))
+            assert rows_of(store.read(loading.quarantine_of(DECISIONS)), DECISIONS.key) == list(zip(refused))
+            assert reads.value == passes * len(ids)
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_part_files_must_agree_in_their_headers(spark, tmp_path, line_end):
     (tmp_path / "notes.csv").mkdir()
