@@ -1,10 +1,12 @@
 """CSV files, the folder topic and scratch space."""
 
 import csv
+import gzip
 import io
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import example, given, settings
@@ -15,14 +17,27 @@ from pyspark.sql import functions as F
 
 from cardflow.operators import loading, publishing
 from cardflow.plans import cycle
-from cardflow.schemas import DECISIONS, ID, RESULT_TABLES, SET_ASIDE, TEXT, TRANSACTIONS, Field, Table
+from cardflow.plans.common import export_csv
+from cardflow.schemas import (
+    BATCH_TRANSACTIONS,
+    CARDS,
+    CUSTOMERS,
+    DECISIONS,
+    ID,
+    RESULT_TABLES,
+    SET_ASIDE,
+    TEXT,
+    TRANSACTIONS,
+    Field,
+    Table,
+)
 from cardflow.sources import scratch
 from cardflow.sources.csv_files import RAGGED, CsvFolder
 from cardflow.sources.dataset import Dataset
 from cardflow.sources.filesystem import FileSystem
 from cardflow.sources.store import scratch_store
 from cardflow.sources.topic import FolderTopic, from_kafka_records, to_kafka_records
-from tests.support import at, frame, numbers, rows_of, text_frame
+from tests.support import at, final_plan, frame, numbers, rows_of, text_frame, write_tables
 
 NOTES = Table("notes", (Field("id", ID), Field("left", TEXT), Field("right", TEXT)))
 
@@ -110,6 +125,34 @@ def test_the_five_files_of_a_full_cycle_outlast_it(spark, awkward_dir, caplog):
     assert counts[0] + counts[1] == Dataset(spark, awkward_dir).transactions.count()
 
 
+def test_a_full_cycle_compresses_its_result_files(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "cardflow")
+    charge = {"card_id": 1, "timestamp": at(0), "amount": 1, "location": "XB 11513"}
+    tables = {
+        CUSTOMERS: [{"customer_id": 1, "address": "XB 11513"}],
+        CARDS: [{"card_id": 1, "customer_id": 1, "credit_limit": 1000, "current_balance": 0}],
+        TRANSACTIONS: [{"transaction_id": n, **charge} for n in range(50)],
+    }
+    cycle.run_full_cycle(spark, write_tables(tmp_path, tables))
+    [folder] = [record.args[0] for record in caplog.records if record.msg.startswith("Result files")]
+    for table in (DECISIONS, BATCH_TRANSACTIONS):
+        parts = Path(urlparse(folder).path, f"{table.name}.csv").rglob("part-*")
+        texts = [gzip.decompress(part.read_bytes()).decode() for part in parts]
+        balances = [record["pending_balance"] for text in texts for record in csv.DictReader(text.splitlines())]
+        assert sorted(map(float, balances)) == list(range(1, 51))
+
+
+def test_an_export_is_compressed_and_read_back_in_one_pass(spark, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "401"})
+    text = ' é,"\r\n\n' * 5
+    rows = spark.range(2000, numPartitions=2).withColumns({"left": F.lit(text), "right": F.lit("b")})
+    with scratch.Scratch(spark) as space:
+        files = export_csv({NOTES: rows}, space)
+        assert FileSystem(spark, files.folder).size(files.folder) < 2000 * len(text) / 3
+        assert rows_of(files.read(NOTES)) == [(n, text, "b") for n in range(2000)]
+        assert "MapInArrow" not in final_plan(files.read_text(NOTES))
+
+
 def test_a_missing_column_is_an_error(spark, tmp_path):
     (tmp_path / "notes.csv").write_text("id,left\n1,a\n")
     with pytest.raises(ValueError, match="lacks right"):
