@@ -15,6 +15,7 @@ from cardflow.plans.common import HOLDOUT_PERIOD, TRAINING_PERIOD
 from cardflow.plans.common_sql import DECIDED, KEYED_LOG, MERCHANT, region_of
 from cardflow.schemas import CARDS, CUSTOMERS, DECISION_LOG, TRANSACTIONS
 from cardflow.sources.dataset import Dataset
+from cardflow.sources.scratch import Scratch
 from tests.support import assert_matches_sql, at, frame, rows_of, run_sql, write_tables
 
 LABELED = f"SELECT *, status = 'declined' AS declined FROM ({KEYED_LOG}) WHERE {DECIDED}"
@@ -201,3 +202,18 @@ def test_every_row_with_a_card_is_ranked_and_planted_ones_come_early(spark, data
     ranks = dict(rows_of(learning.score_unusual_transactions(spark, data_dir), "transaction_id", "rank_no"))
     assert set(ranks) == {row["transaction_id"] for row in given + added if row["card_id"] is not None}
     assert max(ranks[-1], ranks[-2]) < len(ranks) / 100
+
+
+def test_scoring_stores_each_transaction_only_once(spark, monkeypatch):
+    sizes, materialize = [], Scratch.materialize
+
+    def counting(scratch, rows):
+        stored = materialize(scratch, rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "materialize", counting)
+    rows = [{"transaction_id": n, "card_id": n % 3, "merchant_name": f"shop {n}", "amount": n} for n in range(60)]
+    accounts = card_accounts(frame(spark, CARDS, []), frame(spark, CUSTOMERS, []))
+    assert anomalies.score_unusual(frame(spark, TRANSACTIONS, rows), accounts).count() == 60
+    assert [size for size in sizes if size > 3] == [60]
