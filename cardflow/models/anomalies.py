@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.functions.text import comparable, region
@@ -11,10 +11,9 @@ from cardflow.operators.segments import Segments
 from cardflow.sources.scratch import Scratch, materialize
 
 _SIDES = {"charge": "amount >= 0", "credit": "amount < 0"}
-# There are few parts of the day and few regions, so these habits ride along with the card's profile.
-_ROUTINES = ("time", "place")
-_SURPRISES = {aspect: f"{aspect}_surprise" for aspect in ("amount", *_ROUTINES, "merchant")}
+_SURPRISES = {aspect: f"{aspect}_surprise" for aspect in ("amount", "time", "place", "merchant")}
 _HOURS_PER_DAYPART = 4
+_DAYPARTS = range(24 // _HOURS_PER_DAYPART)
 # A card's own history counts as much as its peers' once it has this many other transactions.
 _PRIOR_ROWS = 10
 # Keeps a card that is always charged one amount from raising an alarm over a cent.
@@ -37,14 +36,13 @@ def score_unusual(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
         "transaction_id",
         "card_id",
         "amount",
-        F.floor(F.hour("timestamp") / _HOURS_PER_DAYPART).alias("time"),
+        F.floor(F.hour("timestamp") / _HOURS_PER_DAYPART).cast("int").alias("time"),
         region("location").alias("place"),
         comparable("merchant_name").alias("merchant"),
     )
     with Scratch(rows.sparkSession) as scratch:
         cards = scratch.materialize(_card_totals(rows, accounts))
-        profiles = scratch.materialize(_card_profiles(cards))
-        scored = materialize(_with_surprises(rows, profiles))
+        scored = materialize(_with_surprises(rows, cards))
 
     averages = scored.agg(*map(F.avg, _SURPRISES.values())).first()
     excesses = (
@@ -62,64 +60,97 @@ def score_unusual(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def _card_totals(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per card, its rows, each side's count, sum and sum of squares of sizes, and its ``routine``: rows by habit."""
-    sums = {"rows": F.count("*")}
+    """Per card, its rows in all, by part of the day and by region, and each side's moments of sizes."""
+    sums = {"rows": F.count("*"), "times": F.array(*(F.count_if(F.col("time") == part) for part in _DAYPARTS))}
     for side, is_on_side in _SIDES.items():
-        size = F.when(F.expr(is_on_side), _size())
+        size = F.when(F.expr(is_on_side), F.col("size"))
         moments = {"rows": F.count(size), "sizes": F.sum(size), "squares": F.sum(size * size)}
         sums |= {f"{side}_{name}": F.zeroifnull(value) for name, value in moments.items()}
-    habits = rows.select("card_id", F.explode(F.array(*map(_habit, _ROUTINES))).alias("habit")).dropna()
     return (
-        rows.groupBy("card_id")
+        rows.withColumn("size", _size())
+        .groupBy("card_id", "place")
         .agg(*(value.alias(name) for name, value in sums.items()))
-        .join(_routines(habits, "card_id", F.count("*"), "routine"), "card_id", "left")
+        .groupBy("card_id")
+        .agg(_rows_by_place().alias("places"), *(_add_up(name).alias(name) for name in sums))
         .join(accounts, "card_id", "left")
-        .select("card_id", "customer_id", F.coalesce(region("home_zip"), F.lit("")).alias("peers"), "routine", *sums)
+        .select("card_id", "customer_id", F.coalesce(region("home_zip"), F.lit("")).alias("peers"), "places", *sums)
     )
 
 
-def _card_profiles(cards: DataFrame) -> DataFrame:
-    """Add the totals of each card's peers, and turn the counts of its ``routine`` into surprises."""
-    sums = cards.drop("card_id", "customer_id", "peers", "routine").columns
-    habits = cards.select("peers", F.explode("routine").alias("habit", "count"))
-    peers = (
-        cards.groupBy("peers")
-        .agg(*(F.sum(name).alias(f"peer_{name}") for name in sums))
-        .join(_routines(habits, "peers", F.sum("count"), "peer_routine"), "peers", "left")
+def _peer_totals(cards: DataFrame) -> DataFrame:
+    """The cards' totals, added up to one row per home region."""
+    sums = cards.drop("card_id", "customer_id", "peers", "places").columns
+    places = (
+        cards.select("peers", F.explode("places").alias("place", "rows"))
+        .groupBy("peers", "place")
+        .agg(F.sum("rows").alias("rows"))
+        .groupBy("peers")
+        .agg(_rows_by_place().alias("peer_places"))
     )
-    surprises = F.transform_values("routine", lambda habit, count: _surprise(count, F.col("peer_routine")[habit]))
-    return lookup(cards, peers, "peers").withColumn("routine", surprises).drop("peer_routine")
+    totals = cards.groupBy("peers").agg(*(_add_up(name).alias(f"peer_{name}") for name in sums))
+    return totals.join(places, "peers", "left")
 
 
-def _habit(aspect: str) -> Column:
-    """A row's key in a routine; null if it has no value for the aspect."""
-    return F.concat(F.lit(aspect), F.col(aspect).cast("string"))
+def _add_up(name: str) -> Column:
+    """The sum of a column of totals. ``times`` has one for each part of the day."""
+    return F.array(*(F.sum(F.col(name)[part]) for part in _DAYPARTS)) if name == "times" else F.sum(name)
 
 
-def _routines(habits: DataFrame, key: str, count: Column, name: str) -> DataFrame:
-    """Per key, a map from each ``habit`` to the aggregate ``count``."""
-    counts = habits.groupBy(key, "habit").agg(count.alias("count"))
-    return counts.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("habit", "count"))).alias(name))
+def _rows_by_place() -> Column:
+    """Aggregates to a map from each ``place`` to its ``rows``. A region is one character, so there are few."""
+    return F.map_from_entries(F.collect_list(F.when(F.isnotnull("place"), F.struct("place", "rows"))))
 
 
-def _merchant_counts(rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """For each merchant of a card, the card's ``count`` of rows there, and the ``peer_count``."""
-    own = rows.where("merchant IS NOT NULL").groupBy("card_id", "merchant").count()
-    own = lookup(own, profiles.select("card_id", "peers"), "card_id", "inner")
-    common = own.groupBy("merchant", "peers").agg(F.sum("count").alias("peer_count"))
-    return lookup(own, common, ["peers", "merchant"]).drop("peers")
+def _merchant_counts(rows: DataFrame, cards: DataFrame, segments: Segments) -> DataFrame:
+    """For each merchant of a card's segment, the whole card's ``count`` of rows there, and the ``peer_count``."""
+    peers = cards.select("card_id", "peers").hint("shuffle_hash")
+    visits = segments.attach(rows.where("merchant IS NOT NULL"), peers, "inner")
+    # A card that is cut gets a subtotal of its own, over its segments. All other cards share one.
+    own = (
+        visits.groupBy(*segments.partition_columns, "peers", "merchant")
+        .count()
+        .withColumn("cut_card", F.when(segments.is_hot(), F.col("card_id").cast("string")).otherwise(""))
+    )
+    common = (
+        own.groupBy("peers", "merchant", "cut_card")
+        .agg(F.sum("count").alias("subtotal"))
+        .withColumn("peer_count", F.sum("subtotal").over(Window.partitionBy("peers", "merchant")))
+    )
+    count = F.when(segments.is_hot(), F.col("subtotal")).otherwise(F.col("count"))
+    return lookup(own, common, ["peers", "merchant", "cut_card"]).select(
+        *segments.partition_columns, "merchant", count.alias("count"), "peer_count"
+    )
+
+
+def _with_merchant_counts(rows: DataFrame, cards: DataFrame, segments: Segments) -> DataFrame:
+    """Add ``count`` and ``peer_count``, and leave the rows partitioned by segment.
+
+    A join would partition them by merchant too, and the card's totals would need another shuffle. So the
+    counts travel as rows of their own, and a window copies them to the transactions.
+    """
+    same_merchant = Window.partitionBy(*segments.partition_columns, "merchant")
+    return (
+        segments.assign(rows)
+        .unionByName(_merchant_counts(rows, cards, segments), allowMissingColumns=True)
+        .repartition(*segments.partition_columns)
+        .withColumn("is_transaction", F.isnull("count"))
+        .withColumns({name: F.max(name).over(same_merchant) for name in ("count", "peer_count")})
+        .where("is_transaction")
+    )
 
 
-def _with_surprises(rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    # Names and fractions hardly compress. In this order a row is shuffled once with its merchant's name,
-    # once with two small counts instead, and never with a surprise.
-    counted = lookup(rows, _merchant_counts(rows, profiles), ["card_id", "merchant"]).drop("merchant")
+def _with_surprises(rows: DataFrame, cards: DataFrame) -> DataFrame:
+    segments = Segments.sample(rows, ["card_id"], ["transaction_id"])
+    counted = segments.attach(_with_merchant_counts(rows, cards, segments), cards)
+    profiled = counted.join(F.broadcast(_peer_totals(cards)), "peers", "left")
+    time, place = F.col("time"), F.col("place")
     surprises = {
         "amount": F.coalesce(*map(_amount_surprise, _SIDES)),
-        **{aspect: F.col("routine")[_habit(aspect)] for aspect in _ROUTINES},
+        "time": _surprise(F.col("times")[time], F.col("peer_times")[time]),
+        "place": _surprise(F.col("places")[place], F.col("peer_places")[place]),
         "merchant": _surprise(F.col("count"), F.col("peer_count")),
     }
-    return lookup(counted, profiles, "card_id").select(
+    return profiled.withColumn("size", _size()).select(
         "transaction_id",
         "card_id",
         "customer_id",
@@ -145,7 +176,7 @@ def _size() -> Column:
 
 def _amount_surprise(side: str) -> Column:
     """How far the size is from the usual, on a Student's t scale; null unless the amount is on this side."""
-    size = _size()
+    size = F.col("size")
     mean = _blend(F.col(f"{side}_sizes") - size, f"peer_{side}_sizes", f"{side}_rows")
     square = _blend(F.col(f"{side}_squares") - size * size, f"peer_{side}_squares", f"{side}_rows")
     variance = F.greatest(square - mean * mean, F.lit(_MIN_LOG_VARIANCE))

@@ -16,7 +16,7 @@ from cardflow.plans.common_sql import DECIDED, KEYED_LOG, MERCHANT, region_of
 from cardflow.schemas import CARDS, CUSTOMERS, DECISION_LOG, TRANSACTIONS
 from cardflow.sources.dataset import Dataset
 from cardflow.sources.scratch import Scratch
-from tests.support import assert_matches_sql, at, frame, rows_of, run_sql, write_tables
+from tests.support import assert_matches_sql, at, frame, rows_of, run_sql, stages_of, write_tables
 
 LABELED = f"SELECT *, status = 'declined' AS declined FROM ({KEYED_LOG}) WHERE {DECIDED}"
 
@@ -217,3 +217,44 @@ def test_scoring_stores_each_transaction_only_once(spark, monkeypatch):
     accounts = card_accounts(frame(spark, CARDS, []), frame(spark, CUSTOMERS, []))
     assert anomalies.score_unusual(frame(spark, TRANSACTIONS, rows), accounts).count() == 60
     assert [size for size in sizes if size > 3] == [60]
+
+
+def test_scoring_shuffles_five_records_per_transaction(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # No card visits a merchant twice, so counting the visits saves nothing.
+    rows = [{"transaction_id": n, "card_id": n % 200, "merchant_name": f"shop {n // 200}"} for n in range(40_000)]
+    transactions = frame(spark, TRANSACTIONS, rows).localCheckpoint()
+    accounts = card_accounts(frame(spark, CARDS, []), frame(spark, CUSTOMERS, []))
+    stages = stages_of(spark, lambda: anomalies.score_unusual(transactions, accounts).collect())
+    assert len(rows) < sum(stage.shuffleWriteRecords() for stage in stages) < 5.5 * len(rows)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_busy_cards_habits_are_counted_over_all_its_segments(spark):
+    cards = [0 if n % 3 else n % 60 for n in range(300)]
+    habits = {
+        "time": [None if n % 7 == 0 else n * n % 6 for n in range(300)],
+        "place": [None if n % 11 == 0 else n % 4 for n in range(300)],
+        "merchant": [None if n % 13 == 0 else n * n % 17 for n in range(300)],
+    }
+    rows = [
+        {
+            "transaction_id": n,
+            "card_id": card,
+            "timestamp": None if time is None else at(86_400 + time * 4 * 3600),
+            "location": None if place is None else f"XB {place}1513",
+            "merchant_name": None if merchant is None else f"shop {merchant}",
+        }
+        for n, (card, time, place, merchant) in enumerate(zip(cards, *habits.values()))
+    ]
+    accounts = spark.range(0, 60, 2).selectExpr("id AS card_id", "id AS customer_id", "'11513' AS home_zip")
+    scored = anomalies.score_unusual(frame(spark, TRANSACTIONS, rows), accounts)
+
+    def surprise(values, n):
+        own = [value for card, value in zip(cards, values) if card == cards[n]]
+        peers = [value for card, value in zip(cards, values) if card % 2 == cards[n] % 2]
+        chance = (own.count(values[n]) - 1 + 10 * peers.count(values[n]) / len(peers)) / (len(own) - 1 + 10)
+        return pytest.approx(0 if values[n] is None else -np.log(chance))
+
+    expected = [(n, *(surprise(values, n) for values in habits.values())) for n in range(300)]
+    assert rows_of(scored, "transaction_id", *(f"{habit}_surprise" for habit in habits)) == expected
