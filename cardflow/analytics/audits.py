@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from cardflow.functions import rules
 from cardflow.functions.money import or_zero, ratio, total
 from cardflow.functions.times import month_start
 from cardflow.operators.authorization import screen
-from cardflow.operators.joins import lookup, salted_lookup
+from cardflow.operators.joins import lookup
 from cardflow.policy import STANDARD_AUTHORIZATION, AuthorizationPolicy
 from cardflow.schemas import TOTAL
 
@@ -29,7 +27,7 @@ def suspect_decisions(
     )
     not_declined = log.where(F.isnull("status") | ~rules.is_declined())
     return (
-        screen(not_declined, accounts, policy, partial(salted_lookup, on="card_id"))
+        screen(not_declined, accounts, policy)
         .select("transaction_id", "card_id", "amount", finding.alias("finding"))
         .where("finding IS NOT NULL")
     )

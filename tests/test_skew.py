@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardflow.operators.authorization import screen, set_aside_reason
 from cardflow.operators.joins import lookup, salted_lookup
 from cardflow.operators.segments import SEGMENT, Segments
-from tests.support import final_plan, numbers, rows_of
+from tests.support import final_plan, numbers, rows_of, stages_of
 
 ORDER = ["time", "id"]
 
@@ -100,3 +100,17 @@ def test_screening_gives_no_task_most_of_a_busy_card(spark, configure, card, rea
     reasons, _, sizes = zip(*rows_of(screened.where("id % 3 = 0").groupBy("reason", "task").count()))
     assert (set(reasons), sum(sizes)) == ({reason}, 30_000)
     assert max(sizes) <= 15_000
+
+
+def test_screening_needs_no_more_memory_for_more_transactions(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    accounts = spark.range(500).selectExpr("id AS card_id", "100 AS credit_limit", "'11513' AS home_zip")
+
+    def memory(row_count):
+        rows = spark.range(row_count, numPartitions=8).selectExpr(
+            "id % 500 AS card_id", "id AS amount", "id || ' Mill Row, XB 11513' AS location"
+        )
+        stages = stages_of(spark, screen(rows, accounts).write.format("noop").mode("append").save)
+        return max(stage.peakExecutionMemory() for stage in stages)
+
+    assert 0 < memory(400_000) <= 1.1 * memory(40_000)
