@@ -5,15 +5,19 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cardflow.models import anomalies, declines, forecast, limits
 from cardflow.operators.authorization import card_accounts
+from cardflow.operators.loading import Violations, parse_file
 from cardflow.plans import learning
 from cardflow.plans.common import HOLDOUT_PERIOD, TRAINING_PERIOD
 from cardflow.plans.common_sql import DECIDED, KEYED_LOG, MERCHANT, region_of
-from cardflow.schemas import CARDS, CUSTOMERS, DECISION_LOG, TRANSACTIONS
+from cardflow.schemas import CARDS, CUSTOMERS, DECISION_LOG, ID, TRANSACTIONS, Field, Table
+from cardflow.sources.csv_files import CsvFolder
 from cardflow.sources.dataset import Dataset
 from cardflow.sources.scratch import Scratch
 from tests.support import assert_matches_sql, at, frame, rows_of, run_sql, stages_of, write_tables
@@ -44,6 +48,22 @@ def test_declines_are_predicted_in_a_session_that_has_observed_metrics(spark):
     assert rows_of(scored) == [(n, n % 2 == 1, pytest.approx(n % 2, abs=0.01)) for n in range(84, 90)]
 
 
+@pytest.mark.parametrize(("records", "total", "bad"), [("", 0, 0), ("1\n2\n", 2, 0), ("1\nx\n3,4\n", 3, 2)])
+def test_a_classifier_can_be_applied_after_a_file_is_parsed(spark, tmp_path, records, total, bad):
+    # The damaged records are made up for the test.
+    (tmp_path / "ids.csv").write_text(f"id\n{records}")
+    session = spark.newSession()
+    files = CsvFolder(session, str(tmp_path))
+    with Scratch(session) as scratch:
+        _, found = parse_file(files, Table("ids", (Field("id", ID),)), files, scratch)
+    assert found == Violations(rows=total, bad_values=bad, bad_keys=0, orphans=0, bad_rows=bad)
+
+    labels = session.range(2).selectExpr("double(id) AS label")
+    examples = labels.withColumn("features", array_to_vector(F.array("label")))
+    scored = LogisticRegression(maxIter=2).fit(examples).transform(examples)
+    assert rows_of(scored, "label", "prediction") == [(0, 0), (1, 1)]
+
+
 def test_later_decisions_and_balances_move_no_chance(spark, awkward_dir):
     data, later = Dataset(spark, awkward_dir), "timestamp >= TIMESTAMP_NTZ '2025-06-01'"
     flipped = data.decision_log.withColumns(
