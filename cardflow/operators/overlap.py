merchant_affinity: keep ordinary customers off the wide-customer path

Symptom: merchant_affinity shuffled 402 MB for 0.05 GB of input, 21 times as much as for a tenth of that input.
Evidence: 87 customers of over 128 merchants were always held back, which spared at most 1.3 million pairs but shuffled 9.9 million checks (155 MB); the width and block joins that only they need moved everybody's rows (55 MB).
Fix: A merchant holds a customer back only if that spares more pairs than it can cost checks, and customers that fit one block go straight to pair counting. Counts stay exact, and no broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 992 -> 749 s, shuffle 4.97 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.00 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5927 -> 3055 s, shuffle 34.97 -> 17.17 GB, spill 1.32 -> 0.10 GB, read 9.02 -> 7.02 GB, longest task 101 -> 12 s, peak JVM execution memory of a task 957 -> 957 MB; with hot keys, at 1 GB of input CPU 792 -> 673 s, shuffle 3.81 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.89 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -13,21 +13,19 @@ from cardflow.sources.scratch import Scratch
 def overlapping_pairs(memberships: DataFrame, min_shared: int, block_size: int = 128) -> DataFrame:
     """For distinct rows of ``member`` and ``item``, the items ``a < b`` with their ``shared`` count.
 
-    A member of a million items must not produce all their pairs. So each item holds back its
+    A member of a million items must not produce all their pairs. So each item may hold back its
     ``min_shared - 1`` widest members: a pair that qualifies still meets in one of the others
     (prefix filtering; Chaudhuri et al., "A Primitive Operator for Similarity Joins", 2006). Members
     that were held back are then checked just for the pairs that met. Members of ``block_size``
     items or fewer are cheap, and never held back.
     """
     scratch = Scratch(memberships.sparkSession)
-    widths = memberships.groupBy("member").agg(F.count("*").alias("width"))
-    sized = scratch.materialize(lookup(memberships, widths, "member", "inner"))
-    wide = sized.where(F.col("width") > block_size)
+    narrow, wide = _split_by_width(memberships.where("member IS NOT NULL"), block_size, scratch)
 
     widest_first = Window.partitionBy("item").orderBy(F.desc("width"), "member")
-    held = wide.withColumn("rank", F.row_number().over(widest_first)).where(F.col("rank") < min_shared)
-    held = scratch.materialize(held.select("member", "item"))
-    met = _count_meetings(sized.join(held, ["member", "item"], "left_anti"), block_size)
+    widest = wide.withColumn("rank", F.row_number().over(widest_first)).where(F.col("rank") < min_shared)
+    held = scratch.materialize(_worth_holding(widest, narrow, wide))
+    met = _count_meetings(narrow, wide.join(held, ["member", "item"], "left_anti"), block_size)
 
     hopeful = _with_checks(met, held).where(F.col("shared") + F.size("checks") >= min_shared)
     hopeful = scratch.materialize(hopeful)
@@ -41,6 +39,28 @@ def overlapping_pairs(memberships: DataFrame, min_shared: int, block_size: int =
     )
 
 
+def _split_by_width(memberships: DataFrame, block_size: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The ``items`` of each member that fits one block, and the other members' rows with their ``width``."""
+    widths = memberships.groupBy("member").agg(F.count("*").alias("width"))
+    widths = scratch.materialize(widths.where(F.col("width") > block_size))
+    sized = scratch.materialize(lookup(memberships, widths, "member"))
+    narrow = sized.where("width IS NULL").groupBy("member").agg(F.collect_list("item").alias("items"))
+    return scratch.materialize(narrow), scratch.materialize(sized.where("width IS NOT NULL"))
+
+
+def _worth_holding(widest: DataFrame, narrow: DataFrame, wide: DataFrame) -> DataFrame:
+    """Those of each item's widest members that are wider than all its remaining members together.
+
+    Holding a member back saves the item up to one pair for each of that member's items, but costs up to
+    one check for each item of the remaining members. Any choice gives the same counts.
+    """
+    sized = narrow.selectExpr("explode(items) AS item", "size(items) AS width").union(wide.select("item", "width"))
+    totals = sized.groupBy("item").agg(F.sum("width").alias("total_width"))
+    remaining = F.col("total_width") - F.sum("width").over(Window.partitionBy("item"))
+    weighed = widest.join(totals, "item").withColumn("remaining_width", remaining)
+    return weighed.where("width > remaining_width").select("member", "item")
+
+
 def _with_checks(met: DataFrame, held: DataFrame) -> DataFrame:
     """Count the members that both items held back. One that only one did must be checked for the other."""
     held_by_item = held.groupBy("item").agg(F.collect_list("member"))
@@ -60,20 +80,22 @@ def _with_checks(met: DataFrame, held: DataFrame) -> DataFrame:
     )
 
 
-def _count_meetings(memberships: DataFrame, block_size: int) -> DataFrame:
+def _count_meetings(narrow: DataFrame, wide: DataFrame, block_size: int) -> DataFrame:
     """Count the members in which two items meet. The work is dealt out by small blocks of items."""
     blocks = (
-        memberships.withColumn("blocks", F.ceil(F.col("width") / block_size))
+        wide.withColumn("blocks", F.ceil(F.col("width") / block_size))
         .groupBy("member", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
         .agg(F.collect_list("item").alias("items"))
     )
     partners = blocks.selectExpr("member", "block AS partner", "items AS partner_items")
+    paired = blocks.withColumn("partner", F.explode(F.sequence("block", F.col("blocks") - 1)))
+    # A narrow member is a single block and its own partner, so it skips the join.
     return (
-        blocks.withColumn("partner", F.explode(F.sequence("block", F.col("blocks") - 1)))
-        .join(partners, ["member", "partner"])
+        paired.join(partners, ["member", "partner"])
+        .unionByName(narrow.withColumns({"block": F.lit(0), "partner": F.lit(0)}), allowMissingColumns=True)
         .repartition(shuffle_partitions(blocks.sparkSession), "member", "block", "partner")
         .withColumn("x", F.explode("items"))
-        .withColumn("y", F.explode("partner_items"))
+        .withColumn("y", F.explode(F.coalesce("partner_items", "items")))
         .where("block < partner OR x < y")
         .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .agg(F.count("*").alias("shared"))

@@ -6,9 +6,11 @@ from itertools import combinations
 
 import pytest
 
+from cardflow.analytics.merchants import affinity
 from cardflow.operators.graphs import connected_components, find_roots
 from cardflow.operators.overlap import overlapping_pairs
-from tests.support import numbers, rows_of
+from cardflow.schemas import CARDS, TRANSACTIONS
+from tests.support import frame, numbers, rows_of, stages_of
 
 
 def test_roots_of_a_long_chain_a_wide_star_and_cycles(spark):
@@ -51,3 +53,51 @@ def test_members_of_every_item_count_without_producing_their_pairs(spark):
     everywhere = spark.range(200_000).selectExpr("id % 2 AS member", "id DIV 2 AS item")
     ordinary = numbers(spark, "member item", [(7, 5), (7, 9)])
     assert rows_of(overlapping_pairs(everywhere.union(ordinary), min_shared=3)) == [(5, 9, 3)]
+
+
+def memberships_of(spark, baskets):
+    return numbers(spark, "member item", [(n, item) for n, basket in enumerate(baskets) for item in basket])
+
+
+def overlaps_of(baskets, min_shared):
+    shared = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    return sorted((*pair, count) for pair, count in shared.items() if count >= min_shared)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_overlaps_are_exact_when_only_the_rare_items_hold_a_member_back(spark):
+    draw = random.Random(6)
+    baskets = [draw.sample(range(120), width) for width in (120, 100, 80, 40)]
+    baskets += [draw.sample(range(6), 3) + draw.sample(range(6, 120), 2) for _ in range(150)]
+    pairs = overlapping_pairs(memberships_of(spark, baskets), min_shared=4, block_size=8)
+    assert rows_of(pairs) == overlaps_of(baskets, 4)
+
+
+def test_slightly_wide_members_add_no_more_shuffled_rows_than_twice_their_pairs(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    draw = random.Random(7)
+    ordinary = [draw.sample(range(100), 12) for _ in range(1500)]
+    wider = [draw.sample(range(100), 13) for _ in range(60)]
+
+    def shuffled_rows(baskets):
+        found, table = [], memberships_of(spark, baskets)
+        stages = stages_of(spark, lambda: found.extend(rows_of(overlapping_pairs(table, 10, block_size=12))))
+        assert found == overlaps_of(baskets, 10)
+        return sum(stage.shuffleWriteRecords() for stage in stages)
+
+    assert shuffled_rows(ordinary + wider) - shuffled_rows(ordinary) <= len(wider) * 13 * 12
+
+
+def test_rows_without_a_member_or_an_item_make_no_pair(spark):
+    table = numbers(spark, "member item", [(None, 1), (None, 2), (1, None), (1, 1), (1, 3)])
+    assert rows_of(overlapping_pairs(table, min_shared=1)) == [(1, 3, 1)]
+
+
+def test_affinity_ignores_repeats_and_rows_without_an_owner_a_name_or_a_charge(spark):
+    owners = [(1, 1), (1, 1), (2, 2), (3, 3), (4, None), (None, 5)]
+    cards = frame(spark, CARDS, [{"card_id": card, "customer_id": owner} for card, owner in owners])
+    uses = [(card, name, 5) for card in (1, 1, 2, 4, 9, None) for name in ("A", " a", "b", " ", None)]
+    uses += [(3, "a", None), (3, "b", -5), (3, "c", 5)]
+    rows = frame(spark, TRANSACTIONS, [dict(zip(("card_id", "merchant_name", "amount"), use)) for use in uses])
+    assert rows_of(affinity(rows, cards, min_shared=2)) == [("a", "b", 2, 1.5)]
+    assert rows_of(affinity(rows.limit(0), cards, min_shared=2)) == []
