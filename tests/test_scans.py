@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cardflow.cycle import LoadRefused
 from cardflow.operators import settlement
 from cardflow.plans import cycle
 from cardflow.schemas import CARDS, CARDS_UPDATED, CUSTOMERS, CUSTOMERS_UPDATED, TRANSACTIONS
@@ -39,6 +40,22 @@ def test_the_cycle_through_the_topic_makes_no_more_than_eighteen_passes(spark, m
     assert 0 < passes <= 18
 
 
+def test_the_cycle_through_serving_tables_makes_no_more_than_eight_passes(spark, many_transactions):
+    result, passes = result_and_passes(spark, cycle.run_full_cycle_with_serving, many_transactions)
+    assert result == [(1, 1000, 980, 1000, 675)]
+    assert 0 < passes <= 8
+
+
+def test_an_empty_delivery_gives_empty_serving_tables(spark, tmp_path):
+    assert rows_of(cycle.run_full_cycle_with_serving(spark, write_tables(tmp_path, {}))) == []
+
+
+def test_null_and_repeated_ids_are_counted_and_stop_the_cycle(spark, tmp_path):
+    folder = write_tables(tmp_path, {TRANSACTIONS: [{"transaction_id": n, "amount": 1} for n in (1, 1, None, 2)]})
+    with pytest.raises(LoadRefused, match="rows=4, bad_values=0, bad_keys=3"):
+        cycle.run_full_cycle_with_serving(spark, folder)
+
+
 def test_stored_settlement_results_do_not_total_the_cards_again(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     inputs = (data.decision_log, data.cards, data.customers)
